@@ -107,3 +107,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         f"{path}/_PUBLISHED"
     )
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

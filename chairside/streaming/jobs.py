@@ -24,7 +24,7 @@ from chairside.operators import linking as K
 from chairside.operators import notifications as N
 from chairside.operators import payments as P
 from chairside.sources import schemas
-from chairside.sources.tables import load_bookings, read_table, table_path
+from chairside.sources.tables import load_bookings, path_exists, read_table, table_path
 
 MESSAGE_SCHEMA = "seq long, kind string, booking_id string, recipient_id string"
 
@@ -47,18 +47,14 @@ def _batch_dir(out: str, part: str, batch_id: int) -> str:
 def _earlier(spark: SparkSession, out: str, part: str, batch_id: int, schema) -> DataFrame:
     """State rows written by batches before ``batch_id`` (none on the first)."""
     base = f"{out}/{part}"
-    if not os.path.isdir(base) and base.startswith("/"):
+    if not path_exists(spark, base):
         return spark.createDataFrame([], schema)
-    try:
-        df = spark.read.parquet(base)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.filter(F.col("batch") < batch_id).drop("batch")
+    return spark.read.parquet(base).filter(F.col("batch") < batch_id).drop("batch")
 
 
 def _read_output(spark: SparkSession, out: str, part: str, schema: str) -> DataFrame:
     base = f"{out}/{part}"
-    if base.startswith("/") and not os.path.isdir(base):
+    if not path_exists(spark, base):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(base).drop("batch")
 
