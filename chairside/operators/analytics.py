@@ -321,7 +321,9 @@ def checkin_streaks(commands: DataFrame, clients: DataFrame, zone: str = LOCAL_Z
 
 def approve_backlog(barbers: DataFrame) -> DataFrame:
     """Approve barbers waiting for approval unless rejected; nulls stay null."""
-    change = (F.col("is_approved") == F.lit(False)) & ~F.coalesce("is_rejected", F.lit(False))
+    change = F.coalesce(F.col("is_approved") == F.lit(False), F.lit(False)) & ~F.coalesce(
+        "is_rejected", F.lit(False)
+    )
     return barbers.select(
         F.col("id").alias("barber_id"),
         F.when(change, F.lit(True)).otherwise(F.col("is_approved")).alias("is_approved"),
