@@ -270,23 +270,33 @@ def cancellation_notices(changes: DataFrame, barbers: DataFrame, clients: DataFr
 def review_broadcast(
     reviews: DataFrame, barbers: DataFrame, clients: DataFrame, day_start: dt.datetime, day_end: dt.datetime
 ) -> DataFrame:
-    """Send each review of a window to every chat-linked client but its author.
-
-    The fan-out is reviews times linked clients. The review side is bounded
-    by the time window, which is what keeps it small enough to broadcast;
-    the linked clients stay partitioned, so the product is spread over all
-    tasks rather than held by any single one.
-    """
+    """Send each review of a time window to every chat-linked client but its author."""
     window_reviews = reviews.filter(
-        (F.col("created_at") >= ts_lit(day_start))
-        & (F.col("created_at") < ts_lit(day_end))
+        (F.col("created_at") >= ts_lit(day_start)) & (F.col("created_at") < ts_lit(day_end))
     )
     return broadcast_reviews(window_reviews, barbers, clients)
 
 
-def broadcast_reviews(reviews: DataFrame, barbers: DataFrame, clients: DataFrame) -> DataFrame:
-    """Render review messages for every linked client except each author."""
-    names = barbers.select(F.col("id").alias("barber_id"), F.col("full_name").alias("barber_name"))
+# Reviews that may be shipped whole to every task; beyond this the fan-out
+# is spread by buckets instead.
+BROADCAST_REVIEW_LIMIT = 50_000
+
+
+def broadcast_reviews(
+    reviews: DataFrame, barbers: DataFrame, clients: DataFrame, limit: int = BROADCAST_REVIEW_LIMIT
+) -> DataFrame:
+    """Render review messages for every linked client except each author.
+
+    The result is reviews times linked clients by nature. The reviews are
+    counted first: up to ``limit`` they are broadcast and the linked clients
+    stay partitioned, so every task builds its share of the product. Above
+    it, each review is copied into every bucket of a hash split of the
+    clients and the two meet in an equi-join on the bucket, so no side has to
+    fit in memory and the product still spreads over all tasks.
+    """
+    names = barbers.select(F.col("id").alias("barber_id"), F.col("full_name").alias("barber_name")).dropDuplicates(
+        ["barber_id"]
+    )
     rendered = reviews.join(names, "barber_id", "left").select(
         F.col("id").alias("review_id"),
         F.col("client_id").alias("author_id"),
@@ -298,9 +308,13 @@ def broadcast_reviews(reviews: DataFrame, barbers: DataFrame, clients: DataFrame
         F.col("id").alias("recipient_id"), F.col("telegram_chat_id").alias("chat_id")
     )
     cond = F.col("author_id").isNull() | (F.col("author_id") != F.col("recipient_id"))
-    return linked.join(F.broadcast(rendered), cond, "inner").select(
-        "review_id", "recipient_id", "chat_id", "barber_name", "rating", "comment_html"
-    )
+    cols = ["review_id", "recipient_id", "chat_id", "barber_name", "rating", "comment_html"]
+    if rendered.count() <= limit:
+        return linked.join(F.broadcast(rendered), cond, "inner").select(*cols)
+    buckets = max(int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    spread = rendered.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    split = linked.withColumn("_b", F.pmod(F.xxhash64("recipient_id"), F.lit(buckets)).cast("int"))
+    return split.join(spread, "_b").filter(cond).select(*cols)
 
 
 def stars(rating):

@@ -226,3 +226,14 @@ def test_owner_link_sequence(spark):
     assert got == {1: "ok", 2: "already_linked", 3: "ok", 5: "ok", 6: "unauthorised"}
     roster = O.owner_roster(cmds, barbers, owners).collect()
     assert [(r.barber_id, r.owner_id, r.changed) for r in roster] == [("b", "o2", True)]
+
+
+def test_review_fanout_same_with_and_without_broadcast(spark, sf_dir):
+    from chairside.sources.tables import read_table
+
+    reviews, barbers, clients = (read_table(spark, sf_dir, t) for t in ["reviews", "barbers", "client_profiles"])
+    small = reviews.filter("created_at >= '2026-02-10'")
+    wide = N.broadcast_reviews(small, barbers, clients, limit=0).collect()
+    narrow = N.broadcast_reviews(small, barbers, clients).collect()
+    assert sorted(map(tuple, wide)) == sorted(map(tuple, narrow))
+    assert len(wide) > 0
