@@ -64,7 +64,7 @@ def available_slots(
     held = bookings.filter(F.col("status").isin(ACTIVE_STATUSES)).select(
         "barber_id", F.col("start_time").alias("slot_start")
     )
-    return free.join(held, ["barber_id", "slot_start"], "left_anti")
+    return free.join(held, ["barber_id", "slot_start"], "left_anti").select("barber_id", "slot_date", "slot_start")
 
 
 def available_now(barbers: DataFrame, bookings: DataFrame, as_of: dt.datetime, zone: str = LOCAL_ZONE) -> DataFrame:

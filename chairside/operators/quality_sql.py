@@ -50,3 +50,58 @@ select s.id as user_id, n.id as notification_id,
 from (select distinct id from signups) s join notifications n on n.barber_id = s.id or n.client_id = s.id
 group by s.id, n.id
 """
+
+CONSTRAINT_VIOLATIONS_SQL = """
+select distinct * from (
+  select 'bookings' as table_name, id as row_id, unnest(list_filter([
+    case when status not in ('pending','confirmed','cancelled','completed','no_show') then 'status' end,
+    case when deposit_status not in ('not_required','pending','paid','refund_due','refunded','forfeited')
+      then 'deposit_status' end,
+    case when barber_id is null then 'not_null:barber_id' end,
+    case when client_name is null then 'not_null:client_name' end,
+    case when start_time is null then 'not_null:start_time' end,
+    case when status is null then 'not_null:status' end,
+    case when deposit_status is null then 'not_null:deposit_status' end], lambda x: x is not null)) as rule
+  from bookings
+  union all
+  select 'booking_versions', cast(seq as varchar), unnest(list_filter([
+    case when status not in ('pending','confirmed','cancelled','completed','no_show') then 'status' end,
+    case when deposit_status not in ('not_required','pending','paid','refund_due','refunded','forfeited')
+      then 'deposit_status' end,
+    case when barber_id is null then 'not_null:barber_id' end,
+    case when client_name is null then 'not_null:client_name' end,
+    case when start_time is null then 'not_null:start_time' end,
+    case when status is null then 'not_null:status' end,
+    case when deposit_status is null then 'not_null:deposit_status' end], lambda x: x is not null))
+  from booking_versions
+  union all
+  select 'services', id, unnest(list_filter([
+    case when not (service_key in ('haircut','beard_trim','haircut_beard','kids_haircut','lineup','coloring')
+                   or service_key like 'custom_%') then 'service_key' end,
+    case when barber_id is null then 'not_null:barber_id' end,
+    case when service_key is null then 'not_null:service_key' end,
+    case when duration_minutes is null then 'not_null:duration_minutes' end], lambda x: x is not null))
+  from services
+  union all
+  select 'notifications', id, 'one_recipient' from notifications
+    where (client_id is not null) = (barber_id is not null)
+  union all
+  select 'barbers', id, unnest(list_filter([
+    case when full_name is null then 'not_null:full_name' end,
+    case when phone is null then 'not_null:phone' end], lambda x: x is not null)) from barbers
+  union all
+  select 'client_profiles', id, 'not_null:full_name' from client_profiles where full_name is null
+  union all
+  select 'owners', id, 'not_null:full_name' from owners where full_name is null)
+"""
+
+VISIBLE_BOOKINGS_SQL = """
+with s as (select distinct id from signups),
+r as (
+  select barber_id as user_id, id as booking_id, 1 as k from bookings
+  union all select client_id, id, 2 from bookings where client_id is not null
+  union all select br.owner_id, b.id, 4 from bookings b join barbers br on br.id = b.barber_id
+    where br.owner_id is not null)
+select user_id, booking_id, bool_or(k = 1) as as_barber, bool_or(k = 2) as as_client, bool_or(k = 4) as as_owner
+from r where user_id in (select id from s) group by user_id, booking_id
+"""

@@ -58,3 +58,50 @@ where op = 'update' and client_id is not null and (
   (status = 'cancelled' and old_status is distinct from 'cancelled'
    and cancelled_by is distinct from 'client'))
 """
+
+UPCOMING_REMINDERS_SQL = """
+with t as (select unnest(generate_series(timestamp '2026-02-15 00:00:00', timestamp '2026-02-15 23:50:00',
+                                          interval 10 minute)) as tick),
+due as (
+  select b.id, b.barber_id, b.client_id, b.start_time, min(t.tick) as tick
+  from bookings b join t on b.start_time between t.tick + interval 165 minute and t.tick + interval 180 minute
+  where b.status = 'confirmed' and not b.reminded_3h
+  group by all)
+select d.tick, d.id as booking_id, 'barber' as recipient_role, d.barber_id as recipient_id,
+       br.telegram_chat_id as chat_id, d.start_time
+from due d join barbers br on br.id = d.barber_id where br.telegram_chat_id is not null
+union all
+select d.tick, d.id, 'client', d.client_id, c.telegram_chat_id, d.start_time
+from due d join client_profiles c on c.id = d.client_id where c.telegram_chat_id is not null
+"""
+
+REVIEW_BROADCAST_SQL = """
+select r.id as review_id, c.id as recipient_id, c.telegram_chat_id as chat_id, b.full_name as barber_name, r.rating,
+  case when r.comment is null or regexp_matches(r.comment, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]*$') then null
+       else replace(replace(replace(
+         regexp_replace(r.comment, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+|[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+$', '', 'g'),
+         '&', '&amp;'), '<', '&lt;'), '>', '&gt;') end as comment_html
+from reviews r
+join client_profiles c on c.telegram_chat_id is not null and (r.client_id is null or c.id <> r.client_id)
+left join barbers b on b.id = r.barber_id
+where r.created_at >= timestamp '2026-02-14 00:00:00' and r.created_at < timestamp '2026-02-15 00:00:00'
+"""
+
+ISSUE_LINK_CODES_SQL = """
+select user_id, code, role, created_at from (
+  select actor_id as user_id, code, role, ts as created_at,
+         row_number() over (partition by actor_id order by ts desc, seq desc) as rn
+  from commands where action = 'link_code' and actor_id is not null and role in ('client', 'barber')
+    and code is not null)
+where rn = 1
+"""
+
+PUSH_FANOUT_SQL = """
+with s as (select * from commands where action = 'subscribe' and actor_id is not null and endpoint is not null),
+h as (select endpoint, arg_min(actor_id, (ts, seq)) as user_id from s group by endpoint),
+n as (select id, coalesce(barber_id, client_id) as recipient_id from notifications)
+select n.id as notification_id, n.recipient_id, h.endpoint,
+  case when n.recipient_id is null then 'no_recipient' when h.endpoint is null then 'no_device' else 'payload' end
+    as status
+from n left join h on h.user_id = n.recipient_id
+"""

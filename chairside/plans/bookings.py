@@ -113,9 +113,9 @@ def run_conform_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_apply_booking_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return C.apply_booking_versions(load_bookings(spark, data_dir), read_table(spark, data_dir, "booking_versions"))
+    return C.apply_booking_versions(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "booking_versions"))
 
 
 def run_insert_missing_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return C.insert_missing_bookings(load_bookings(spark, data_dir), read_table(spark, data_dir, "booking_versions"))
+    return C.insert_missing_bookings(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "booking_versions"))

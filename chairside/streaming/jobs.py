@@ -13,10 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chairside.functions.expressions import ts_lit
 from chairside.operators import accounts as A
@@ -25,6 +24,7 @@ from chairside.operators import notifications as N
 from chairside.operators import payments as P
 from chairside.sources import schemas
 from chairside.sources.tables import load_bookings, path_exists, read_table, table_path
+from chairside.streaming.booking_state import booking_write_replay
 
 MESSAGE_SCHEMA = "seq long, kind string, booking_id string, recipient_id string"
 
@@ -69,47 +69,6 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # Booking writes -------------------------------------------------------------
 
-def _booking_write_replay(key, frames, state: GroupState):
-    """Per booking: drop repeated seqs, divert late writes, emit messages.
-
-    State holds the kept write's ``(written_at, seq)``, its status and
-    cancelling party, and the seqs already seen for this booking.
-    """
-    if state.exists:
-        k_at, k_seq, k_status, k_by, seen_txt = state.get
-        seen = set(int(x) for x in seen_txt.split(",") if x)
-    else:
-        k_at = k_seq = k_status = k_by = None
-        seen = set()
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-    out = []
-    for r in rows.itertuples(index=False):
-        seq = int(r.seq)
-        if seq in seen:
-            continue
-        seen.add(seq)
-        at = int(pd.Timestamp(r.written_at).value // 1000)
-        if k_seq is not None and (at, seq) <= (k_at, k_seq):
-            out.append((seq, "late", r.id, None))
-            continue
-        if r.op == "insert":
-            out.append((seq, "booking_inquiry", r.id, r.barber_id))
-        elif r.op == "update":
-            if r.status == "confirmed" and k_status != "confirmed":
-                if r.client_id is not None:
-                    out.append((seq, "booking_confirmed", r.id, r.client_id))
-            elif r.status == "cancelled" and k_status != "cancelled":
-                if r.cancelled_by == "client":
-                    out.append((seq, "cancellation_notice", r.id, r.barber_id))
-                    if k_status == "confirmed" and r.client_id is not None:
-                        out.append((seq, "late_cancel_penalty", r.id, r.client_id))
-                elif r.client_id is not None:
-                    out.append((seq, "booking_cancelled_by_barber", r.id, r.client_id))
-        k_at, k_seq, k_status, k_by = at, seq, r.status, r.cancelled_by
-    state.update((k_at, k_seq, k_status, k_by, ",".join(str(s) for s in sorted(seen))))
-    yield pd.DataFrame(out, columns=["seq", "kind", "booking_id", "recipient_id"])
-
-
 def stream_booking_events(spark: SparkSession, data_dir: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Booking writes as a stream: keep each booking's last write, emit messages.
 
@@ -118,7 +77,7 @@ def stream_booking_events(spark: SparkSession, data_dir: str, out: str, files_pe
     """
     versions = table_stream(spark, data_dir, "booking_versions", files_per_batch)
     replayed = versions.groupBy("id").applyInPandasWithState(
-        _booking_write_replay,
+        booking_write_replay,
         MESSAGE_SCHEMA,
         "kept_at long, kept_seq long, kept_status string, kept_by string, seen string",
         "append",
