@@ -27,6 +27,21 @@ BOOKING_DEFAULTS: dict[str, object] = {
 }
 
 
+# Column defaults of the other tables, used when an older file lacks a column
+# or holds a null where the table declares a default.
+TABLE_DEFAULTS: dict[str, dict[str, object]] = {
+    "bookings": BOOKING_DEFAULTS,
+    "barbers": {
+        "is_published": False, "work_start": 540, "work_end": 1200, "slot_duration_minutes": 30,
+        "is_approved": True, "is_rejected": False, "is_location_verified": False,
+        "auto_reminders_enabled": False, "auto_reminder_days": 21,
+    },
+    "client_profiles": {"checkin_streak": 0, "checkin_bonus_points": 0, "penalty_points": 0},
+    "services": {"duration_minutes": 30, "is_active": True},
+}
+EMPTY_LIST_DEFAULTS = {"barbers": ["specialties", "work_days"]}
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on: UTC clock and adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -65,6 +80,29 @@ def conform_bookings(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def conform_table(df: DataFrame, table: str) -> DataFrame:
+    """Project any scan of ``table`` onto its declared columns, filling defaults.
+
+    Columns missing from older files are added; nulls in columns with a
+    declared default take that default. Bookings follow
+    :func:`conform_bookings`.
+    """
+    if table == "bookings":
+        return conform_bookings(df)
+    defaults = TABLE_DEFAULTS.get(table, {})
+    lists = EMPTY_LIST_DEFAULTS.get(table, [])
+    present = set(df.columns)
+    cols: list[Column] = []
+    for field in schemas.TABLES[table].fields:
+        value = F.col(field.name) if field.name in present else F.lit(None).cast(field.dataType)
+        if field.name in defaults:
+            value = F.coalesce(value, F.lit(defaults[field.name]))
+        elif field.name in lists:
+            value = F.coalesce(value, F.array().cast(field.dataType))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_bookings(read_table(spark, data_dir, "bookings"))
 

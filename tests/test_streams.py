@@ -120,3 +120,24 @@ def test_booking_events_stream_matches_batch_rules(spark, sf_dir, scratch):
     assert inserts <= batch
     again = S.stream_booking_events(spark, sf_dir, out)
     assert again.count() == got.count()
+
+
+def test_reminder_ticks_in_one_or_many_batches(spark, sf_dir, scratch):
+    day = dt.date(2026, 2, 15)
+    ticks = S.write_ticks(spark, f"{scratch}/ticks", day)
+    cols = ["tick", "kind", "booking_id", "recipient_id", "recipient_role"]
+    one = rows(S.stream_reminders(spark, sf_dir, f"{scratch}/rem-one", ticks), cols)
+    many = rows(S.stream_reminders(spark, sf_dir, f"{scratch}/rem-many", ticks, files_per_batch=5), cols)
+    assert one == many
+    bks = load_bookings(spark, sf_dir)
+    barbers, clients, notes = (read_table(spark, sf_dir, t) for t in ["barbers", "client_profiles", "notifications"])
+    start = dt.datetime.combine(day, dt.time(0, 0))
+    upcoming = N.upcoming_reminders(bks, barbers, clients, start, start + dt.timedelta(minutes=1430))
+    want = {("upcoming", r.booking_id, r.recipient_id, r.recipient_role) for r in upcoming.collect()}
+    daily = N.daily_reminders(bks, clients, start + dt.timedelta(hours=4)).filter("sent")
+    want |= {("daily", r.booking_id, r.client_id, "client") for r in daily.collect()}
+    rebook = N.rebook_reminders(bks, barbers, notes, start + dt.timedelta(hours=9))
+    want |= {("rebook", r.booking_id, r.client_id, "client") for r in rebook.collect()}
+    assert {r[1:] for r in one} == want
+    again = rows(S.stream_reminders(spark, sf_dir, f"{scratch}/rem-one", ticks), cols)
+    assert again == one
