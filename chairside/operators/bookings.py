@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.expressions import ts_lit, utc_midnight
+from chairside.functions.prefix import prefix_max_before
 from chairside.sources.schemas import ACTIVE_STATUSES
 
 DEFAULT_FLAT_FEE = 1000
@@ -87,7 +88,12 @@ def authorize_booking_inserts(commands: DataFrame, bookings: DataFrame) -> DataF
     return req.select("seq", reason.isin("ok", "walk_in").alias("allowed"), reason.alias("reason"))
 
 
-def admit_bookings(commands: DataFrame, bookings: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+HOT_KEY_ROWS = 100_000
+
+
+def admit_bookings(
+    commands: DataFrame, bookings: DataFrame, checkpoint_every: int = 1, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Decide booking requests one at a time in (ts, seq) order.
 
     Outcome, first match: ``unauthorised``, ``invalid``, ``client_active``,
@@ -100,8 +106,9 @@ def admit_bookings(commands: DataFrame, bookings: DataFrame, checkpoint_every: i
     client starting on or after its day). Every round settles at least the
     earliest undecided request, and usually all requests of a group at once,
     so the number of rounds follows the longest chain of true conflicts.
-    Each round is two windowed running aggregates per key: no pairs of rows
-    are formed within a client or a slot.
+    Each round is a running maximum per client and per slot, computed in
+    hour chunks so that a hot client or slot is never sorted in one task; no
+    pairs of rows are formed within a client or a slot.
     """
     spark = commands.sparkSession
     req = book_requests(commands).select(
@@ -143,32 +150,50 @@ def admit_bookings(commands: DataFrame, bookings: DataFrame, checkpoint_every: i
         "seq", "ts", "client_id", "ckey", "barber_id", "start_time", "day0"
     )
 
+    # A request that shares neither its client nor its slot with any other
+    # open request cannot be affected by, or affect, another: accept it now.
+    # Only the requests in real conflict groups go through the rounds.
+    per_client = open_.groupBy("ckey").agg(F.count("*").alias("_nc"))
+    per_slot = open_.groupBy("barber_id", "start_time").agg(F.count("*").alias("_ns"))
+    sized = open_.join(per_client, "ckey").join(per_slot, ["barber_id", "start_time"]).checkpoint()
+    alone = (F.col("_nc") == 1) & (F.col("_ns") == 1)
+    free = sized.filter(alone).select(*open_.columns)
+    # Running maxima are split into hour chunks only when some client or
+    # slot is large enough to be worth spreading; the sizes are known here.
+    biggest = sized.agg(F.max("_nc").alias("c"), F.max("_ns").alias("s")).first()
+    chunked = max(biggest.c or 0, biggest.s or 0) > hot_key_rows
+
     accepted = spark.createDataFrame([], open_.schema)
-    undecided = open_.checkpoint()
+    undecided = sized.filter(~alone).select(*open_.columns)
+    order = ["ts", "seq"]
+    hour = F.date_trunc("hour", F.col("ts"))
     rounds = 0
     while not undecided.isEmpty():
         rounds += 1
         both = undecided.withColumn("_acc", F.lit(False)).unionByName(
             accepted.withColumn("_acc", F.lit(True))
         )
-        by_client = Window.partitionBy("ckey").orderBy("ts", "seq").rowsBetween(
-            Window.unboundedPreceding, -1
+        both = prefix_max_before(
+            both, ["ckey"], order, hour,
+            {
+                "_acc_start": F.when(F.col("_acc"), F.col("start_time")),
+                "_und_start": F.when(~F.col("_acc"), F.col("start_time")),
+            },
+            chunked,
         )
-        by_slot = Window.partitionBy("barber_id", "start_time").orderBy("ts", "seq").rowsBetween(
-            Window.unboundedPreceding, -1
+        both = prefix_max_before(
+            both, ["barber_id", "start_time"], order, hour,
+            {"_acc_slot": F.col("_acc").cast("int"), "_und_slot": (~F.col("_acc")).cast("int")},
+            chunked,
         )
-        acc_start = F.max(F.when(F.col("_acc"), F.col("start_time"))).over(by_client)
-        und_start = F.max(F.when(~F.col("_acc"), F.col("start_time"))).over(by_client)
-        acc_slot = F.max(F.col("_acc").cast("int")).over(by_slot)
-        und_slot = F.max((~F.col("_acc")).cast("int")).over(by_slot)
         is_reg = F.col("client_id").isNotNull()
-        scored = both.select(
-            "*",
-            (is_reg & F.coalesce(acc_start >= F.col("day0"), F.lit(False))).alias("_cblock"),
-            (is_reg & F.coalesce(und_start >= F.col("day0"), F.lit(False))).alias("_cwait"),
-            F.coalesce(acc_slot == 1, F.lit(False)).alias("_sblock"),
-            F.coalesce(und_slot == 1, F.lit(False)).alias("_swait"),
-        ).filter(~F.col("_acc"))
+        scored = both.filter(~F.col("_acc")).select(
+            *open_.columns,
+            (is_reg & F.coalesce(F.col("_acc_start") >= F.col("day0"), F.lit(False))).alias("_cblock"),
+            (is_reg & F.coalesce(F.col("_und_start") >= F.col("day0"), F.lit(False))).alias("_cwait"),
+            F.coalesce(F.col("_acc_slot") == 1, F.lit(False)).alias("_sblock"),
+            F.coalesce(F.col("_und_slot") == 1, F.lit(False)).alias("_swait"),
+        )
         rejected_now = F.col("_cblock") | F.col("_sblock")
         accept_now = ~rejected_now & ~F.col("_cwait") & ~F.col("_swait")
         scored = scored.withColumn(
@@ -182,24 +207,23 @@ def admit_bookings(commands: DataFrame, bookings: DataFrame, checkpoint_every: i
 
     # Label every request that did not get in: the client rule is checked
     # before the slot rule, against the bookings accepted before it.
+    accepted = accepted.unionByName(free)
     losers = open_.join(accepted.select("seq"), "seq", "left_anti").unionByName(
         doomed.select(*open_.columns)
     )
     marked = losers.withColumn("_acc", F.lit(False)).unionByName(accepted.withColumn("_acc", F.lit(True)))
-    by_client = Window.partitionBy("ckey").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    acc_start = F.max(F.when(F.col("_acc"), F.col("start_time"))).over(by_client)
-    labelled = (
-        marked.withColumn(
-            "outcome",
-            F.when(F.col("_acc"), F.lit("accepted"))
-            .when(
-                F.col("client_id").isNotNull() & F.coalesce(acc_start >= F.col("day0"), F.lit(False)),
-                F.lit("client_active"),
-            )
-            .otherwise(F.lit("slot_taken")),
-        )
-        .select("seq", "outcome")
+    marked = prefix_max_before(
+        marked, ["ckey"], order, hour, {"_acc_start": F.when(F.col("_acc"), F.col("start_time"))}, chunked
     )
+    labelled = marked.withColumn(
+        "outcome",
+        F.when(F.col("_acc"), F.lit("accepted"))
+        .when(
+            F.col("client_id").isNotNull() & F.coalesce(F.col("_acc_start") >= F.col("day0"), F.lit(False)),
+            F.lit("client_active"),
+        )
+        .otherwise(F.lit("slot_taken")),
+    ).select("seq", "outcome")
     result = settled.select("seq", F.col("static").alias("outcome")).unionByName(labelled)
     return result.select("seq", "outcome", (F.col("outcome") == "accepted").alias("accepted"))
 

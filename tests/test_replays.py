@@ -297,3 +297,11 @@ def test_upcoming_reminders_match_tick_loop(spark, sf_dir):
                 flagged.add(b["id"])
                 want.add((t, b["id"]))
     assert got == want
+
+
+def test_admission_same_with_chunked_running_maxima(spark, sf_dir):
+    cmds = read_table(spark, sf_dir, "commands")
+    bks = conform_bookings(read_table(spark, sf_dir, "bookings"))
+    plain = as_set(B.admit_bookings(cmds, bks), ["seq", "outcome"])
+    chunked = as_set(B.admit_bookings(cmds, bks, hot_key_rows=0), ["seq", "outcome"])
+    assert plain == chunked
