@@ -41,6 +41,11 @@ def booking_write_replay(key, frames, state: GroupState):
         if r.op == "insert":
             out.append((seq, "booking_inquiry", r.id, r.barber_id))
         elif r.op == "update":
+            raises = r.status != k_status and (
+                r.status == "confirmed" or (r.status == "cancelled" and r.cancelled_by != "client")
+            )
+            if raises:
+                out.append((seq, "ack_raise", r.id, r.client_id))
             if r.status == "confirmed" and k_status != "confirmed":
                 if r.client_id is not None:
                     out.append((seq, "booking_confirmed", r.id, r.client_id))

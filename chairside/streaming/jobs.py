@@ -73,7 +73,8 @@ def stream_booking_events(spark: SparkSession, data_dir: str, out: str, files_pe
     """Booking writes as a stream: keep each booking's last write, emit messages.
 
     Late writes go to ``late``; client penalties for late cancellations go to
-    ``penalties``. Chat notices are kept only for chat-linked barbers.
+    ``penalties``; writes that raise the client's acknowledgement flag go to
+    ``ack_raises``. Chat notices are kept only for chat-linked barbers.
     """
     versions = table_stream(spark, data_dir, "booking_versions", files_per_batch)
     replayed = versions.groupBy("id").applyInPandasWithState(
@@ -89,7 +90,7 @@ def stream_booking_events(spark: SparkSession, data_dir: str, out: str, files_pe
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        msgs = batch.filter(~F.col("kind").isin("late", "late_cancel_penalty"))
+        msgs = batch.filter(~F.col("kind").isin("late", "late_cancel_penalty", "ack_raise"))
         notices = msgs.filter(F.col("kind") == "cancellation_notice").join(linked, "recipient_id", "left_semi")
         msgs = msgs.filter(F.col("kind") != "cancellation_notice").unionByName(notices)
         msgs.write.mode("overwrite").parquet(_batch_dir(out, "messages", batch_id))
@@ -97,6 +98,9 @@ def stream_booking_events(spark: SparkSession, data_dir: str, out: str, files_pe
         batch.filter(F.col("kind") == "late_cancel_penalty").groupBy(F.col("recipient_id").alias("client_id")).agg(
             (F.count("*") * F.lit(500)).alias("penalty_added")
         ).write.mode("overwrite").parquet(_batch_dir(out, "penalties", batch_id))
+        batch.filter(F.col("kind") == "ack_raise").select(
+            "seq", "booking_id", F.col("recipient_id").alias("client_id")
+        ).write.mode("overwrite").parquet(_batch_dir(out, "ack_raises", batch_id))
         batch.unpersist()
 
     run_until_caught_up(replayed, handle, f"{out}/_checkpoint")

@@ -141,3 +141,21 @@ def test_reminder_ticks_in_one_or_many_batches(spark, sf_dir, scratch):
     assert {r[1:] for r in one} == want
     again = rows(S.stream_reminders(spark, sf_dir, f"{scratch}/rem-one", ticks), cols)
     assert again == one
+
+
+def test_booking_stream_raises_acknowledgements(spark, sf_dir, scratch):
+    out = f"{scratch}/events-acks"
+    S.stream_booking_events(spark, sf_dir, out)
+    from chairside.sources.changes import change_records
+
+    touched = {r.booking_id for r in spark.read.parquet(f"{out}/late").collect()}
+    raised = {(r.booking_id, r.seq) for r in spark.read.parquet(f"{out}/ack_raises").collect()}
+    ch = change_records(read_table(spark, sf_dir, "booking_versions")).filter(
+        "op = 'update' and is_transition and (status = 'confirmed' or "
+        "(status = 'cancelled' and (cancelled_by is null or cancelled_by <> 'client')))"
+    )
+    batch = {(r.booking_id, r.seq) for r in ch.collect()}
+    # Bookings without late writes see the same order in the stream as in
+    # the batch rule, so they raise the flag at the same writes.
+    assert {x for x in raised if x[0] not in touched} == {x for x in batch if x[0] not in touched}
+    assert spark.read.parquet(f"{out}/penalties").count() > 0
