@@ -24,8 +24,28 @@ def _payload() -> Column:
     return F.try_parse_json(F.col("payload"))
 
 
+_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+
+
+def _json_integer(v: Column, path: str) -> Column:
+    """A JSON integer at ``path``; strings and fractions give null."""
+    is_int = F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")).rlike(_INTEGER_TYPES), F.lit(False))
+    return F.when(is_int, F.try_variant_get(v, path, "bigint"))
+
+
+def _json_string(v: Column, path: str) -> Column:
+    """A JSON string at ``path``; other types give null."""
+    is_text = F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")) == "STRING", F.lit(False))
+    return F.when(is_text, F.try_variant_get(v, path, "string"))
+
+
+def update_id_of(payload: Column) -> Column:
+    """The update id of a raw payload: a JSON integer, else null."""
+    return _json_integer(F.try_parse_json(payload), "$.update_id")
+
+
 def _update_id(v: Column) -> Column:
-    return F.try_variant_get(v, "$.update_id", "bigint")
+    return _json_integer(v, "$.update_id")
 
 
 def parse_chat_updates(updates: DataFrame) -> DataFrame:
@@ -41,8 +61,8 @@ def parse_chat_updates(updates: DataFrame) -> DataFrame:
         "seq",
         "received_at",
         _update_id(v).alias("update_id"),
-        F.try_variant_get(v, "$.message.chat.id", "bigint").alias("chat_id"),
-        F.try_variant_get(v, "$.message.text", "string").alias("text"),
+        _json_integer(v, "$.message.chat.id").alias("chat_id"),
+        _json_string(v, "$.message.text").alias("text"),
     ).filter(F.col("text").isNotNull() & (F.col("text") != "") & F.col("chat_id").isNotNull() & (F.col("chat_id") != 0))
     code = F.regexp_extract(F.col("text"), START_PATTERN, 1)
     kind = (

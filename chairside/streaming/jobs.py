@@ -312,8 +312,7 @@ def stream_chat_updates(spark: SparkSession, data_dir: str, out: str, files_per_
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = _earlier(spark, out, "processed", batch_id, CHAT_OUT_SCHEMA).select("update_id")
         history = _earlier(spark, out, "history", batch_id, raw_schema)
-        v = F.try_parse_json(F.col("payload"))
-        keyed = batch.withColumn("update_id", F.try_variant_get(v, "$.update_id", "bigint"))
+        keyed = batch.withColumn("update_id", K.update_id_of(F.col("payload")))
         firsts = (
             keyed.filter(F.col("update_id").isNotNull())
             .join(done, "update_id", "left_anti")

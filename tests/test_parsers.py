@@ -219,3 +219,20 @@ def test_signups(spark, sf_dir, odd_dir, which):
     assert got == {signup_model(r) for r in rows}
     got_n = {tuple(r) for r in A.normalize_signups(su).collect()}
     assert got_n == {normalized_model(r) for r in rows}
+
+
+def test_chat_fields_need_json_types(spark):
+    # Made-up chat updates with wrongly typed fields.
+    rows = [
+        (1, "2026-01-01 00:00:00", "webhook", '{"update_id": "7", "message": {"chat": {"id": 5}, "text": "hi"}}'),
+        (2, "2026-01-01 00:00:01", "webhook", '{"update_id": 8, "message": {"chat": {"id": "5"}, "text": "hi"}}'),
+        (3, "2026-01-01 00:00:02", "webhook", '{"update_id": 9, "message": {"chat": {"id": 5}, "text": 12}}'),
+        (4, "2026-01-01 00:00:03", "webhook", '{"update_id": 10, "message": {"chat": {"id": 5}, "text": "/start  ab12"}}'),
+        (5, "2026-01-01 00:00:04", "webhook", '{"update_id": 11, "edited_message": {"chat": {"id": 5}, "text": "x"}}'),
+    ]
+    df = spark.createDataFrame(rows, "seq long, received_at string, source string, payload string").selectExpr(
+        "seq", "cast(received_at as timestamp) as received_at", "source", "payload"
+    )
+    got = {r.seq: (r.update_id, r.kind, r.code) for r in K.parse_chat_updates(df).collect()}
+    assert got == {1: (None, "name_reply", None), 4: (10, "start", "AB12")}
+    assert {r.update_id for r in K.new_chat_updates(df, 0).collect()} == {8, 9, 10, 11}
