@@ -49,3 +49,73 @@ def visible_notifications(signups: DataFrame, notifications: DataFrame) -> DataF
     return seen.groupBy("user_id", "notification_id").agg(
         F.max(F.col("r") == 1).alias("as_barber"), F.max(F.col("r") == 2).alias("as_client")
     )
+
+
+# Read rules per table: 'public' (anyone), 'public_if_listed' and
+# 'public_if_active' (anyone, for rows meeting the condition), 'signed_in'
+# (any principal), 'admin', 'self' (the row id is the principal), 'own:<col>'
+# (the column names the principal) and 'owner' (the barber's linked owner).
+READ_RULES: dict[str, list[str]] = {
+    "barbers": ["public_if_listed", "self", "admin", "owner"],
+    "client_profiles": ["self"],
+    "owners": ["self"],
+    "services": ["public_if_active", "own:barber_id"],
+    "portfolio_photos": ["public"],
+    "payment_proofs": ["own:barber_id", "admin"],
+    "platform_settings": ["signed_in"],
+    "waitlist": ["admin"],
+    "push_subscriptions": ["own:user_id"],
+    "favorites": ["own:client_id"],
+}
+
+
+def _public_condition(rule: str):
+    if rule == "public":
+        return F.lit(True)
+    if rule == "public_if_listed":
+        return F.coalesce(F.col("is_published"), F.lit(False)) & F.coalesce(F.col("is_approved"), F.lit(False))
+    if rule == "public_if_active":
+        return F.coalesce(F.col("is_active"), F.lit(False))
+    return None
+
+
+def visible_rows(table: str, rows: DataFrame, principals: DataFrame, key: str = "id") -> DataFrame:
+    """Who may read which row of ``table``: ``(user_id, row_id, rule)``.
+
+    ``principals`` holds the ``user_id`` of signed-in accounts. Rows
+    that a whole class of readers may see (everyone, every signed-in account,
+    every admin) appear once with a null ``user_id`` and the rule naming the
+    class, instead of once per principal, so the result never grows as rows
+    times principals. Each personal rule is one equi-join.
+    """
+    users = principals.select(F.col("user_id").alias("_pid")).distinct()
+    parts = []
+    for rule in READ_RULES[table]:
+        cond = _public_condition(rule)
+        if cond is not None:
+            parts.append(rows.filter(cond).select(
+                F.lit(None).cast("string").alias("user_id"), F.col(key).cast("string").alias("row_id"), F.lit(rule).alias("rule")
+            ))
+        elif rule in ("signed_in", "admin"):
+            parts.append(rows.select(
+                F.lit(None).cast("string").alias("user_id"), F.col(key).cast("string").alias("row_id"), F.lit(rule).alias("rule")
+            ))
+        elif rule == "self":
+            parts.append(rows.join(users, rows[key] == users["_pid"], "inner").select(
+                F.col("_pid").alias("user_id"), F.col(key).cast("string").alias("row_id"), F.lit(rule).alias("rule")
+            ))
+        elif rule == "owner":
+            linked = rows.filter(F.col("owner_id").isNotNull())
+            parts.append(linked.join(users, linked["owner_id"] == users["_pid"], "inner").select(
+                F.col("_pid").alias("user_id"), F.col(key).cast("string").alias("row_id"), F.lit(rule).alias("rule")
+            ))
+        elif rule.startswith("own:"):
+            col = rule[4:]
+            owned = rows.filter(F.col(col).isNotNull())
+            parts.append(owned.join(users, owned[col] == users["_pid"], "inner").select(
+                F.col("_pid").alias("user_id"), F.col(key).cast("string").alias("row_id"), F.lit(rule).alias("rule")
+            ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()

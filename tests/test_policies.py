@@ -166,3 +166,24 @@ def test_receipts_prune_gone_devices(spark):
     assert (c.sent, c.pruned) == (1, 2)
     assert sorted(r.endpoint for r in kept.collect()) == ["e1", "e4"]
     assert schemas.NOTIFICATION_TYPES[0] == "booking_inquiry"
+
+
+def test_visible_rows_classes_and_personal_rules(spark, sf_dir):
+    from chairside.operators.access import visible_rows
+    from chairside.sources.tables import read_table
+
+    barbers = read_table(spark, sf_dir, "barbers")
+    principals = read_table(spark, sf_dir, "signups").selectExpr("id as user_id", "false as is_admin")
+    got = visible_rows("barbers", barbers, principals)
+    rules = {r.rule for r in got.collect()}
+    assert {"public_if_listed", "self", "admin"} <= rules
+    listed = barbers.filter("is_published and is_approved").count()
+    assert got.filter("rule = 'public_if_listed' and user_id is null").count() == listed
+    assert got.filter("rule = 'admin'").count() == barbers.select("id").distinct().count()
+    own = got.filter("rule = 'owner'").collect()
+    linked = {(r.owner_id, r.id) for r in barbers.filter("owner_id is not null").collect()}
+    signed = {r.user_id for r in principals.collect()}
+    assert {(r.user_id, r.row_id) for r in own} == {x for x in linked if x[0] in signed}
+    subs = spark.createDataFrame([("e1", "u1"), ("e2", "u2")], "id string, user_id string")
+    p = spark.createDataFrame([("u1", False)], "user_id string, is_admin boolean")
+    assert [(r.user_id, r.row_id) for r in visible_rows("push_subscriptions", subs, p).collect()] == [("u1", "e1")]
