@@ -21,3 +21,24 @@ select id as user_id, email, role from r
 where role in ('barber', 'client', 'owner')
   and id not in (select id from barbers union select id from client_profiles union select id from owners)
 """
+
+ERASE_ACCOUNTS_SQL = """
+with e as (select distinct actor_id as uid from commands where action = 'delete_account' and actor_id is not null),
+gone_bookings as (
+  select distinct id from bookings where barber_id in (select uid from e) or client_id in (select uid from e))
+select distinct * from (
+  select 'signups' as table_name, id as row_id, 'deleted' as action from signups where id in (select uid from e)
+  union all select 'barbers', id, 'deleted' from barbers where id in (select uid from e)
+  union all select 'client_profiles', id, 'deleted' from client_profiles where id in (select uid from e)
+  union all select 'owners', id, 'deleted' from owners where id in (select uid from e)
+  union all select 'reviews', id, 'deleted' from reviews
+    where client_id in (select uid from e) or barber_id in (select uid from e)
+  union all select 'notifications', id, 'deleted' from notifications
+    where client_id in (select uid from e) or barber_id in (select uid from e)
+  union all select 'services', id, 'deleted' from services where barber_id in (select uid from e)
+  union all select 'bookings', id, 'deleted' from gone_bookings
+  union all select 'booking_versions', cast(seq as varchar), 'deleted' from booking_versions
+    where id in (select id from gone_bookings)
+  union all select 'barbers', id, 'owner_cleared' from barbers
+    where id not in (select uid from e) and owner_id in (select uid from e))
+"""

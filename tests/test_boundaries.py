@@ -237,3 +237,26 @@ def test_review_fanout_same_with_and_without_broadcast(spark, sf_dir):
     narrow = N.broadcast_reviews(small, barbers, clients).collect()
     assert sorted(map(tuple, wide)) == sorted(map(tuple, narrow))
     assert len(wide) > 0
+
+
+def test_owner_codes_unique_and_stable(spark, sf_dir):
+    from chairside.sources.tables import read_table
+
+    barbers = read_table(spark, sf_dir, "barbers")
+    # Made-up clash: two more barbers without codes, one already holding a code.
+    extra = frame(spark, schemas.BARBERS, [
+        {"id": "new-1", "full_name": "N", "phone": ""},
+        {"id": "new-2", "full_name": "M", "phone": "", "owner_link_code": "ABCDEF12"},
+    ])
+    df = barbers.unionByName(extra)
+    first = {r.barber_id: (r.owner_link_code, r.assigned) for r in A.assign_owner_codes(df, "salt").collect()}
+    again = {r.barber_id: (r.owner_link_code, r.assigned) for r in A.assign_owner_codes(df, "salt").collect()}
+    assert first == again
+    codes = [c for c, _ in first.values()]
+    assert len(codes) == len(set(codes))
+    import re
+
+    assert all(re.fullmatch(r"[0-9A-F]{8}", c) for c in codes)
+    stored = {r.id: r.owner_link_code for r in df.collect()}
+    assert all(first[b] == (stored[b], False) for b in stored if stored[b] is not None)
+    assert first["new-1"][1] is True
