@@ -77,10 +77,15 @@ def parse_chat_updates(updates: DataFrame) -> DataFrame:
 
 
 def first_copies(parsed: DataFrame) -> DataFrame:
-    """One row per update id: the copy with the lowest seq."""
+    """One row per update id: the copy with the lowest seq.
+
+    A grouped ``min_by`` combines map-side, so even an update delivered very
+    many times is reduced before the shuffle, and each row is read once.
+    """
     keyed = parsed.filter(F.col("update_id").isNotNull())
-    first = keyed.groupBy("update_id").agg(F.min("seq").alias("seq"))
-    return keyed.join(first, ["update_id", "seq"], "left_semi")
+    rest = [c for c in keyed.columns if c != "update_id"]
+    first = keyed.groupBy("update_id").agg(F.min_by(F.struct(*rest), F.col("seq")).alias("_r"))
+    return first.select("update_id", *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*keyed.columns)
 
 
 def new_chat_updates(updates: DataFrame, offset: int) -> DataFrame:
