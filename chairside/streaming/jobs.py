@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chairside.functions.expressions import ts_lit
 from chairside.operators import accounts as A
+from chairside.operators import chat_text as CT
 from chairside.operators import linking as K
 from chairside.operators import notifications as N
 from chairside.operators import payments as P
@@ -163,9 +164,12 @@ BROADCAST_SCHEMA = (
 
 def stream_review_broadcast(
     spark: SparkSession, data_dir: str, out: str, day_start: dt.datetime, day_end: dt.datetime,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, site_url: str = "",
 ) -> DataFrame:
-    """Broadcast the window's reviews as they arrive, each pair once."""
+    """Broadcast the window's reviews as they arrive, each pair once.
+
+    Rendered chat texts go to ``outbox``, one folder per micro-batch.
+    """
     reviews = table_stream(spark, data_dir, "reviews", files_per_batch)
     barbers = read_table(spark, data_dir, "barbers")
     clients = read_table(spark, data_dir, "client_profiles")
@@ -173,9 +177,12 @@ def stream_review_broadcast(
     def handle(batch: DataFrame, batch_id: int) -> None:
         sent = _earlier(spark, out, "messages", batch_id, BROADCAST_SCHEMA).select("review_id", "recipient_id")
         msgs = N.review_broadcast(batch, barbers, clients, day_start, day_end)
-        msgs.join(sent, ["review_id", "recipient_id"], "left_anti").write.mode("overwrite").parquet(
-            _batch_dir(out, "messages", batch_id)
+        fresh = msgs.join(sent, ["review_id", "recipient_id"], "left_anti").persist()
+        fresh.write.mode("overwrite").parquet(_batch_dir(out, "messages", batch_id))
+        CT.render_review(fresh, batch, clients, site_url).write.mode("overwrite").parquet(
+            _batch_dir(out, "outbox", batch_id)
         )
+        fresh.unpersist()
 
     run_until_caught_up(reviews, handle, f"{out}/_checkpoint")
     return _read_output(spark, out, "messages", BROADCAST_SCHEMA)
@@ -235,12 +242,15 @@ def write_ticks(spark: SparkSession, path: str, day: dt.date, step_minutes: int
 def stream_reminders(
     spark: SparkSession, data_dir: str, out: str, ticks_path: str,
     daily_at: dt.time = dt.time(4, 0), rebook_at: dt.time = dt.time(9, 0), files_per_batch: int | None = None,
+    site_url: str = "",
 ) -> DataFrame:
     """Run the reminder jobs on each batch of ticks, carrying flags across batches.
 
     Within a batch the three-hour reminder runs over all of the batch's ticks
     at once (each booking at its first due tick). Flags and stored rebook
     reminders written by earlier batches are applied before a batch runs.
+    Rendered chat texts go to ``outbox``; rebook reminders are stored as
+    inbox rows in ``rebooks``.
     """
     reader = spark.readStream.schema("tick timestamp, hour int")
     if files_per_batch:
@@ -257,14 +267,22 @@ def stream_reminders(
             return
         flagged = _earlier(spark, out, "flags", batch_id, "id string, flag string")
         b = N.flag_reminded(bookings, flagged.filter(F.col("flag") == "3h").select("id"))
-        due = N.upcoming_due(b, got[0], got[-1])
+        due = N.upcoming_due(b, got[0], got[-1]).persist()
         msgs = N.upcoming_messages(due, barbers, clients).select(
             "tick", F.lit("upcoming").alias("kind"), "booking_id", "recipient_id", "recipient_role"
         )
+        texts = CT.render_upcoming(due, barbers, clients, site_url).select(
+            "booking_id", "recipient_role", "recipient_id", "chat_id", "text", "buttons"
+        )
         flags = due.select("id", F.lit("3h").alias("flag"))
         for t in got:
             if t.time() == daily_at:
                 daily = N.daily_reminders(bookings, clients, t).filter(F.col("sent"))
+                texts = texts.unionByName(
+                    CT.render_daily(daily, clients, site_url).select(
+                        "booking_id", F.lit("client").alias("recipient_role"), "recipient_id", "chat_id", "text", "buttons"
+                    )
+                )
                 msgs = msgs.unionByName(
                     daily.select(
                         ts_lit(t).alias("tick"), F.lit("daily").alias("kind"), "booking_id",
@@ -285,6 +303,8 @@ def stream_reminders(
                 )
         flags.write.mode("overwrite").parquet(_batch_dir(out, "flags", batch_id))
         msgs.write.mode("overwrite").parquet(_batch_dir(out, "messages", batch_id))
+        texts.write.mode("overwrite").parquet(_batch_dir(out, "outbox", batch_id))
+        due.unpersist()
 
     run_until_caught_up(ticks, handle, f"{out}/_checkpoint")
     return _read_output(spark, out, "messages", REMINDER_SCHEMA)

@@ -159,3 +159,18 @@ def test_booking_stream_raises_acknowledgements(spark, sf_dir, scratch):
     # the batch rule, so they raise the flag at the same writes.
     assert {x for x in raised if x[0] not in touched} == {x for x in batch if x[0] not in touched}
     assert spark.read.parquet(f"{out}/penalties").count() > 0
+
+
+def test_stream_outboxes_hold_rendered_texts(spark, sf_dir, scratch):
+    day = dt.date(2026, 2, 15)
+    ticks = S.write_ticks(spark, f"{scratch}/ticks-outbox", day)
+    out = f"{scratch}/rem-outbox"
+    msgs = S.stream_reminders(spark, sf_dir, out, ticks)
+    box = spark.read.parquet(f"{out}/outbox")
+    chat_kinds = msgs.filter("kind in ('upcoming', 'daily')")
+    assert box.count() == chat_kinds.count()
+    assert box.filter("text is null or text = ''").count() == 0
+    start = dt.datetime(2026, 2, 14)
+    rout = f"{scratch}/rev-outbox"
+    sent = S.stream_review_broadcast(spark, sf_dir, rout, start, start + dt.timedelta(days=1))
+    assert spark.read.parquet(f"{rout}/outbox").count() == sent.count()
