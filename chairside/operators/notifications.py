@@ -327,15 +327,29 @@ def recipient(notifications: DataFrame) -> DataFrame:
     return notifications.withColumn("recipient_id", F.coalesce(F.col("barber_id"), F.col("client_id")))
 
 
-def latest_notifications(notifications: DataFrame, k: int = 5) -> DataFrame:
-    """Each recipient's k newest inbox rows (newest first, then larger id)."""
-    w = Window.partitionBy("recipient_id").orderBy(
-        F.col("created_at").desc_nulls_last(), F.col("id").desc()
-    )
+def latest_notifications(
+    notifications: DataFrame, k: int = 5, type_filter: str | None = None, per_recipient: bool = True
+) -> DataFrame:
+    """The k newest inbox rows per recipient (or overall), newest first.
+
+    Rows rank by creation time, nulls last, then by larger id. Per recipient
+    the ranking is a window with a group limit that Spark applies before the
+    shuffle too, so a busy recipient is cut down map-side. Overall it is a
+    plain top-k, which Spark also computes per partition first.
+    """
+    rows = recipient(notifications).filter(F.col("recipient_id").isNotNull())
+    if type_filter is not None:
+        rows = rows.filter(F.col("type") == type_filter)
+    order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+    if not per_recipient:
+        top = rows.orderBy(*order).limit(k)
+        w = Window.orderBy(*order)
+        return top.withColumn("rank", F.row_number().over(w)).select(
+            "recipient_id", "rank", F.col("id").alias("notification_id"), "type", "created_at"
+        )
+    w = Window.partitionBy("recipient_id").orderBy(*order)
     return (
-        recipient(notifications)
-        .filter(F.col("recipient_id").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
+        rows.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("recipient_id", "rank", F.col("id").alias("notification_id"), "type", "created_at")
     )

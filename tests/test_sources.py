@@ -49,3 +49,23 @@ def test_patch_and_delete_latest_wins(spark):
     assert got == {"s1": ("haircut", 130, T(2026, 2, 2)), "s3": (None, 70, T(2026, 2, 3))}
     again = apply_changes(apply_changes(target, changes), changes)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, apply_changes(target, changes).collect()))
+
+
+def test_insert_missing_ignores_present_keys(spark):
+    from chairside.sources.changes import insert_missing
+
+    target = spark.createDataFrame([("a", 1)], "id string, v int")
+    rows = spark.createDataFrame([("a", 9), ("b", 3), ("b", 2)], "id string, v int")
+    once = insert_missing(target, rows, "id", order=["v"])
+    assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 2)]
+    assert sorted(map(tuple, insert_missing(once, rows, "id", order=["v"]).collect())) == [("a", 1), ("b", 2)]
+
+
+def test_latest_notifications_overall_and_by_type(spark, sf_dir):
+    from chairside.operators import notifications as N
+
+    notes = read_table(spark, sf_dir, "notifications")
+    top = N.latest_notifications(notes, 3, per_recipient=False).collect()
+    assert [r.rank for r in top] == [1, 2, 3]
+    typed = N.latest_notifications(notes, 2, type_filter="rebook_reminder").collect()
+    assert typed and all(r.type == "rebook_reminder" and r.rank <= 2 for r in typed)
