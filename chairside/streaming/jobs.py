@@ -60,17 +60,37 @@ def _read_output(spark: SparkSession, out: str, part: str, schema: str) -> DataF
     return spark.read.parquet(base).drop("batch")
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now, then stop; resumable from the checkpoint."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; resumable from the checkpoint.
+
+    ``state_partitions`` sets how many partitions a stateful stream keeps its
+    state in. Spark fixes that number in the checkpoint when the stream
+    first starts, so it is applied only while the query starts.
+    """
+    spark = stream.sparkSession
+    prior = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
+            availableNow=True
+        ).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prior)
     q.awaitTermination()
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core the cluster offers by default."""
+    return max(int(spark.sparkContext.defaultParallelism), 1)
+
+
 # Booking writes -------------------------------------------------------------
 
-def stream_booking_events(spark: SparkSession, data_dir: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_booking_events(
+    spark: SparkSession, data_dir: str, out: str, files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Booking writes as a stream: keep each booking's last write, emit messages.
 
     Late writes go to ``late``; client penalties for late cancellations go to
@@ -104,7 +124,9 @@ def stream_booking_events(spark: SparkSession, data_dir: str, out: str, files_pe
         ).write.mode("overwrite").parquet(_batch_dir(out, "ack_raises", batch_id))
         batch.unpersist()
 
-    run_until_caught_up(replayed, handle, f"{out}/_checkpoint")
+    run_until_caught_up(
+        replayed, handle, f"{out}/_checkpoint", state_partitions or default_state_partitions(spark)
+    )
     return _read_output(spark, out, "messages", MESSAGE_SCHEMA).select(
         "seq", "kind", "booking_id", "recipient_id"
     )
