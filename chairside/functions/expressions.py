@@ -27,11 +27,6 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | (utrim(col) == F.lit(""))
 
 
-def nonempty(col: Column) -> Column:
-    """The value, or null when it is null or the empty string."""
-    return F.when(col != F.lit(""), col)
-
-
 def html_escape(col: Column) -> Column:
     """Escape ``&``, ``<`` and ``>`` for chat HTML, ampersand first."""
     return F.replace(

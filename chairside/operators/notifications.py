@@ -317,11 +317,6 @@ def broadcast_reviews(
     return split.join(spread, "_b").filter(cond).select(*cols)
 
 
-def stars(rating):
-    """One star per rating point, as the chat message shows it."""
-    return F.repeat(F.lit("⭐"), F.coalesce(rating, F.lit(0)))
-
-
 def recipient(notifications: DataFrame) -> DataFrame:
     """Add ``recipient_id``: the barber when set, else the client."""
     return notifications.withColumn("recipient_id", F.coalesce(F.col("barber_id"), F.col("client_id")))
