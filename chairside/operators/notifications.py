@@ -277,18 +277,21 @@ def review_broadcast(
     return broadcast_reviews(window_reviews, barbers, clients)
 
 
-# Reviews that may be shipped whole to every task; beyond this the fan-out
-# is spread by buckets instead.
+# Reviews that may be shipped whole to every task: at most this many rows
+# and this many bytes of text; beyond either the fan-out is spread by buckets.
 BROADCAST_REVIEW_LIMIT = 50_000
+BROADCAST_REVIEW_BYTES = 32 * 1024 * 1024
 
 
 def broadcast_reviews(
-    reviews: DataFrame, barbers: DataFrame, clients: DataFrame, limit: int = BROADCAST_REVIEW_LIMIT
+    reviews: DataFrame, barbers: DataFrame, clients: DataFrame, limit: int = BROADCAST_REVIEW_LIMIT,
+    byte_limit: int = BROADCAST_REVIEW_BYTES,
 ) -> DataFrame:
     """Render review messages for every linked client except each author.
 
     The result is reviews times linked clients by nature. The reviews are
-    counted first: up to ``limit`` they are broadcast and the linked clients
+    measured first, in rows and text bytes: within both limits they are
+    broadcast and the linked clients
     stay partitioned, so every task builds its share of the product. Above
     it, each review is copied into every bucket of a hash split of the
     clients and the two meet in an equi-join on the bucket, so no side has to
@@ -309,7 +312,11 @@ def broadcast_reviews(
     )
     cond = F.col("author_id").isNull() | (F.col("author_id") != F.col("recipient_id"))
     cols = ["review_id", "recipient_id", "chat_id", "barber_name", "rating", "comment_html"]
-    if rendered.count() <= limit:
+    text_bytes = F.coalesce(F.octet_length("comment_html"), F.lit(0)) + F.coalesce(
+        F.octet_length("barber_name"), F.lit(0)
+    ) + F.octet_length("review_id") + F.lit(32)
+    size = rendered.agg(F.count("*").alias("n"), F.sum(text_bytes).alias("bytes")).first()
+    if size.n <= limit and (size.bytes or 0) <= byte_limit:
         return linked.join(F.broadcast(rendered), cond, "inner").select(*cols)
     buckets = max(int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     spread = rendered.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
