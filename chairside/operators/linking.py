@@ -137,22 +137,22 @@ def _starts(updates: DataFrame) -> DataFrame:
     return first_copies(parse_chat_updates(updates)).filter(F.col("kind") == "start")
 
 
-def link_chats(updates: DataFrame, commands: DataFrame, barbers: DataFrame, clients: DataFrame) -> DataFrame:
-    """Replay start messages: the first use of a current code links the chat.
+def link_starts(starts: DataFrame, codes: DataFrame, used_codes: DataFrame | None = None) -> DataFrame:
+    """Decide start messages against issued codes: first use of a current code links.
 
-    The chat leaves any profile it had and joins the code's user in the
-    table named by the code's role. ``active_at_end`` says the link still
-    stands after the replay: the profile exists and no later link took the
-    chat or the profile.
+    ``starts`` holds ``(seq, update_id, chat_id, code, received_at)``;
+    ``codes`` is :func:`issued_codes`; ``used_codes`` lists codes consumed
+    before these starts. Adds ``user_id``, ``role``, ``outcome`` and ``_pos``.
     """
-    starts = _starts(updates).select("seq", "update_id", "chat_id", "code", "received_at")
-    codes = issued_codes(commands).select(
+    c = codes.select(
         "code", F.col("user_id").alias("_user"), F.col("role").alias("_role"),
         F.col("ts").alias("_from"), F.col("until").alias("_until"), F.col("seq").alias("_cseq"),
     )
-    live = starts.join(codes, "code").filter(
+    live = starts.join(c, "code").filter(
         (F.col("_from") <= F.col("received_at")) & (F.col("_until").isNull() | (F.col("received_at") < F.col("_until")))
     )
+    if used_codes is not None:
+        live = live.join(used_codes.select("code").distinct(), "code", "left_anti")
     # If one code text is current for two issues at once, the later issue wins.
     live = live.groupBy("seq").agg(
         F.max_by(F.struct("_user", "_role"), F.struct("_from", "_cseq")).alias("i"),
@@ -163,7 +163,10 @@ def link_chats(updates: DataFrame, commands: DataFrame, barbers: DataFrame, clie
     linked = (
         live.join(first_use, "code")
         .filter(F.struct("received_at", "seq") == F.col("_first"))
-        .select("seq", F.col("i._user").alias("user_id"), F.when(F.col("i._role") == "barber", "barber").otherwise("client").alias("role"))
+        .select(
+            "seq", F.col("i._user").alias("user_id"),
+            F.when(F.col("i._role") == "barber", "barber").otherwise("client").alias("role"),
+        )
     )
     out = starts.join(linked, "seq", "left").withColumn(
         "outcome", F.when(F.col("user_id").isNotNull(), F.lit("linked")).otherwise(F.lit("expired"))
@@ -171,6 +174,33 @@ def link_chats(updates: DataFrame, commands: DataFrame, barbers: DataFrame, clie
     return out.withColumn("_pos", F.struct("received_at", "seq"))
 
 
+def link_chats(updates: DataFrame, commands: DataFrame, barbers: DataFrame, clients: DataFrame) -> DataFrame:
+    """Replay start messages: the first use of a current code links the chat.
+
+    The chat leaves any profile it had and joins the code's user in the
+    table named by the code's role. ``active_at_end`` (see
+    :func:`link_chat_outcomes`) says the link still stands after the replay:
+    the profile exists and no later link took the chat or the profile.
+    """
+    starts = _starts(updates).select("seq", "update_id", "chat_id", "code", "received_at")
+    return link_starts(starts, issued_codes(commands))
+
+
+def current_holders(links: DataFrame) -> DataFrame:
+    """Links still standing: the latest for both their chat and their profile.
+
+    ``links`` holds ``(chat_id, role, user_id, _pos)``.
+    """
+    last_chat = links.groupBy("chat_id").agg(F.max("_pos").alias("_lc"))
+    last_prof = links.groupBy("role", "user_id").agg(F.max("_pos").alias("_lp"))
+    return (
+        links.join(last_chat, "chat_id")
+        .join(last_prof, ["role", "user_id"])
+        .filter((F.col("_pos") == F.col("_lc")) & (F.col("_pos") == F.col("_lp")))
+        .select("chat_id", "role", "user_id", "_pos")
+    )
+
+
 def _link_events(updates: DataFrame, commands: DataFrame, barbers: DataFrame, clients: DataFrame) -> DataFrame:
     """Linked starts with whether each still stands at the end."""
     out = link_chats(updates, commands, barbers, clients)
@@ -214,33 +244,43 @@ def linked_chat_ids(links: DataFrame, barbers: DataFrame, clients: DataFrame) ->
     return apply(barbers, "barber"), apply(clients, "client")
 
 
-def capture_display_names(
-    updates: DataFrame, commands: DataFrame, barbers: DataFrame, clients: DataFrame
-) -> DataFrame:
-    """Name each profile from the first non-blank reply sent from its chat.
-
-    The holder of a chat at a reply is the latest link of that chat before
-    it, provided no later link (still before the reply) took that profile.
-    Names are trimmed of whitespace and cut to 60 characters.
-    """
-    links = link_chats(updates, commands, barbers, clients).filter(F.col("outcome") == "linked")
-    wp = Window.partitionBy("role", "user_id").orderBy("_pos")
-    links = links.withColumn("_taken_at", F.lead("_pos").over(wp))
-    replies = (
-        first_copies(parse_chat_updates(updates))
-        .filter(F.col("kind") == "name_reply")
+def replies_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Non-blank name replies among parsed updates, trimmed and cut to 60 characters."""
+    return (
+        parsed.filter(F.col("kind") == "name_reply")
         .withColumn("name", F.substring(utrim(F.col("text")), 1, NAME_LIMIT))
         .filter(F.col("name") != "")
         .select("seq", "chat_id", "name", F.struct("received_at", "seq").alias("_pos"))
     )
+
+
+def name_replies(updates: DataFrame) -> DataFrame:
+    """Non-blank name replies (first copies), trimmed and cut to 60 characters."""
+    return replies_from_parsed(first_copies(parse_chat_updates(updates)))
+
+
+_LINK_TYPE = "struct<role:string,user_id:string,_taken_at:struct<received_at:timestamp,seq:bigint>>"
+
+
+def name_profiles(
+    links: DataFrame, replies: DataFrame, barbers: DataFrame, clients: DataFrame, named_before: DataFrame | None = None
+) -> DataFrame:
+    """Give each existing profile the first name replied from the chat it holds.
+
+    ``links`` holds ``(chat_id, role, user_id, _pos)`` and ``replies``
+    ``(seq, chat_id, name, _pos)``. The holder of a chat at a reply is the
+    latest link of that chat before it, provided no later link (still before
+    the reply) took that profile: an as-of lookup by a running ``last`` over
+    each chat's links and replies. Profiles in ``named_before`` keep their
+    names.
+    """
+    wp = Window.partitionBy("role", "user_id").orderBy("_pos")
+    links = links.withColumn("_taken_at", F.lead("_pos").over(wp))
     ev = links.select(
-        "chat_id", "_pos", F.struct("role", "user_id", "_taken_at").alias("_link"),
+        "chat_id", "_pos", F.struct("role", "user_id", "_taken_at").cast(_LINK_TYPE).alias("_link"),
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("long").alias("seq"),
     ).unionByName(
-        replies.select(
-            "chat_id", "_pos", F.lit(None).cast(links.select(F.struct("role", "user_id", "_taken_at")).schema[0].dataType).alias("_link"),
-            "name", "seq",
-        )
+        replies.select("chat_id", "_pos", F.lit(None).cast(_LINK_TYPE).alias("_link"), "name", "seq")
     )
     wc = Window.partitionBy("chat_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     held = (
@@ -255,5 +295,17 @@ def capture_display_names(
         .distinct()
     )
     named = held.join(profiles, ["role", "user_id"], "left_semi")
+    if named_before is not None:
+        named = named.join(named_before.select("role", "user_id"), ["role", "user_id"], "left_anti")
     first = named.groupBy("role", "user_id").agg(F.min_by(F.struct("name", "seq"), "_pos").alias("n"))
     return first.select("role", "user_id", F.col("n.name").alias("display_name"), F.col("n.seq").alias("seq"))
+
+
+def capture_display_names(
+    updates: DataFrame, commands: DataFrame, barbers: DataFrame, clients: DataFrame
+) -> DataFrame:
+    """Name each profile from the first non-blank reply sent from the chat it holds."""
+    links = link_chats(updates, commands, barbers, clients).filter(F.col("outcome") == "linked")
+    return name_profiles(
+        links.select("chat_id", "role", "user_id", "_pos"), name_replies(updates), barbers, clients
+    )

@@ -337,24 +337,51 @@ def stream_reminders(
 CHAT_OUT_SCHEMA = "update_id long, seq long, kind string, outcome string"
 
 
+HOLDER_SCHEMA = "chat_id long, role string, user_id string, _pos struct<received_at:timestamp,seq:bigint>"
+
+
+def _latest_snapshot(spark: SparkSession, out: str, part: str, batch_id: int, schema: str) -> DataFrame:
+    """The state snapshot written by the most recent earlier batch."""
+    earlier = _earlier_with_batch(spark, out, part, batch_id, schema)
+    last = earlier.agg(F.max("batch").alias("b")).first().b
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return earlier.filter(F.col("batch") == last).drop("batch")
+
+
+def _earlier_with_batch(spark: SparkSession, out: str, part: str, batch_id: int, schema: str) -> DataFrame:
+    base = f"{out}/{part}"
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
+    return spark.read.parquet(base).filter(F.col("batch") < batch_id)
+
+
 def stream_chat_updates(spark: SparkSession, data_dir: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Process chat updates once per update id: link chats, capture names.
 
-    Repeats are dropped against the ids already processed. Links and names
-    depend on earlier starts and replies, so each batch replays the kept
-    starts and replies (the history table, not all updates) together with
-    its own, and emits only its own updates' outcomes.
+    Repeats are dropped against the ids seen in the last two days (repeats
+    arrive within minutes; the seen ids are partitioned by day). Each batch is
+    decided against three small state tables written by earlier batches:
+    the codes already used, the current holder of every linked chat (a
+    snapshot rewritten per batch, bounded by the number of profiles), and
+    the profiles already named. No earlier update is read again.
     """
     updates = table_stream(spark, data_dir, "chat_updates", files_per_batch)
     commands = read_table(spark, data_dir, "commands")
     barbers = read_table(spark, data_dir, "barbers")
     clients = read_table(spark, data_dir, "client_profiles")
-    raw_schema = "seq long, received_at timestamp, source string, payload string"
+    codes = K.issued_codes(commands)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _earlier(spark, out, "processed", batch_id, CHAT_OUT_SCHEMA).select("update_id")
-        history = _earlier(spark, out, "history", batch_id, raw_schema)
         keyed = batch.withColumn("update_id", K.update_id_of(F.col("payload")))
+        start = keyed.agg(F.min("received_at").alias("t")).first().t
+        if start is None:
+            return
+        # Repeats of an update arrive within minutes, so only the ids seen on
+        # the last two days are compared; the day partitions prune the rest.
+        since = (start - dt.timedelta(days=1)).date()
+        seen = _earlier_with_batch(spark, out, "seen", batch_id, "update_id long, day date")
+        done = seen.filter(F.col("day") >= F.lit(since.isoformat()).cast("date")).select("update_id")
         firsts = (
             keyed.filter(F.col("update_id").isNotNull())
             .join(done, "update_id", "left_anti")
@@ -363,18 +390,20 @@ def stream_chat_updates(spark: SparkSession, data_dir: str, out: str, files_per_
             .select("update_id", "r.*")
             .persist()
         )
-        fresh = firsts.select("seq", "received_at", "source", "payload")
-        replay = history.unionByName(fresh)
-        parsed = K.parse_chat_updates(fresh).select("seq", "kind")
-        links = K.link_chat_outcomes(replay, commands, barbers, clients).select("seq", "outcome")
-        names = K.capture_display_names(replay, commands, barbers, clients).select(
-            "seq", F.lit("named").alias("_named")
-        )
+        parsed = K.parse_chat_updates(firsts.select("seq", "received_at", "source", "payload")).persist()
+        starts = parsed.filter(F.col("kind") == "start").select("seq", "update_id", "chat_id", "code", "received_at")
+        used = _earlier(spark, out, "used_codes", batch_id, "code string")
+        decided = K.link_starts(starts, codes, used).persist()
+        batch_links = decided.filter(F.col("outcome") == "linked").select("chat_id", "role", "user_id", "_pos")
+        holders = _latest_snapshot(spark, out, "holders", batch_id, HOLDER_SCHEMA)
+        links = holders.unionByName(batch_links)
+        named_before = _earlier(spark, out, "named", batch_id, "role string, user_id string")
+        named = K.name_profiles(links, K.replies_from_parsed(parsed), barbers, clients, named_before).persist()
         result = (
             firsts.select("update_id", "seq")
-            .join(parsed, "seq", "left")
-            .join(links, "seq", "left")
-            .join(names, "seq", "left")
+            .join(parsed.select("seq", "kind"), "seq", "left")
+            .join(decided.select("seq", "outcome"), "seq", "left")
+            .join(named.select("seq", F.lit("named").alias("_named")), "seq", "left")
             .select(
                 "update_id",
                 "seq",
@@ -383,9 +412,18 @@ def stream_chat_updates(spark: SparkSession, data_dir: str, out: str, files_per_
             )
         )
         result.write.mode("overwrite").parquet(_batch_dir(out, "processed", batch_id))
-        kept = fresh.join(parsed.filter(F.col("kind").isin("start", "name_reply")), "seq", "left_semi")
-        kept.write.mode("overwrite").parquet(_batch_dir(out, "history", batch_id))
-        firsts.unpersist()
+        firsts.select("update_id", F.to_date("received_at").alias("day")).write.mode("overwrite").partitionBy(
+            "day"
+        ).parquet(_batch_dir(out, "seen", batch_id))
+        decided.filter(F.col("outcome") == "linked").select("code").write.mode("overwrite").parquet(
+            _batch_dir(out, "used_codes", batch_id)
+        )
+        K.current_holders(links).write.mode("overwrite").parquet(_batch_dir(out, "holders", batch_id))
+        named.select("role", "user_id", "display_name", "seq").write.mode("overwrite").parquet(
+            _batch_dir(out, "named", batch_id)
+        )
+        for df in (named, decided, parsed, firsts):
+            df.unpersist()
 
     run_until_caught_up(updates, handle, f"{out}/_checkpoint")
     return _read_output(spark, out, "processed", CHAT_OUT_SCHEMA)

@@ -174,3 +174,12 @@ def test_stream_outboxes_hold_rendered_texts(spark, sf_dir, scratch):
     rout = f"{scratch}/rev-outbox"
     sent = S.stream_review_broadcast(spark, sf_dir, rout, start, start + dt.timedelta(days=1))
     assert spark.read.parquet(f"{rout}/outbox").count() == sent.count()
+
+
+def test_chat_stream_over_several_batches(spark, sf_dir, scratch):
+    src = split_copy(spark, sf_dir, "chat_updates", 4)
+    for t in ["commands", "barbers", "client_profiles"]:
+        read_table(spark, sf_dir, t).write.parquet(f"{src}/{t}")
+    many = {tuple(r) for r in S.stream_chat_updates(spark, src, f"{scratch}/chat-split", files_per_batch=1).collect()}
+    one = {tuple(r) for r in S.stream_chat_updates(spark, sf_dir, f"{scratch}/chat-one").collect()}
+    assert many == one
