@@ -197,14 +197,18 @@ def stream_review_broadcast(
     clients = read_table(spark, data_dir, "client_profiles")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sent = _earlier(spark, out, "messages", batch_id, BROADCAST_SCHEMA).select("review_id", "recipient_id")
-        msgs = N.review_broadcast(batch, barbers, clients, day_start, day_end)
-        fresh = msgs.join(sent, ["review_id", "recipient_id"], "left_anti").persist()
+        # Only the ids of reviews already broadcast are kept as state, not
+        # the (much larger) set of messages sent.
+        done = _earlier(spark, out, "broadcast_reviews", batch_id, "id string")
+        new_reviews = batch.dropDuplicates(["id"]).join(done, "id", "left_anti").persist()
+        fresh = N.review_broadcast(new_reviews, barbers, clients, day_start, day_end).persist()
         fresh.write.mode("overwrite").parquet(_batch_dir(out, "messages", batch_id))
-        CT.render_review(fresh, batch, clients, site_url).write.mode("overwrite").parquet(
+        CT.render_review(fresh, new_reviews, clients, site_url).write.mode("overwrite").parquet(
             _batch_dir(out, "outbox", batch_id)
         )
+        new_reviews.select("id").write.mode("overwrite").parquet(_batch_dir(out, "broadcast_reviews", batch_id))
         fresh.unpersist()
+        new_reviews.unpersist()
 
     run_until_caught_up(reviews, handle, f"{out}/_checkpoint")
     return _read_output(spark, out, "messages", BROADCAST_SCHEMA)
