@@ -105,3 +105,12 @@ r as (
 select user_id, booking_id, bool_or(k = 1) as as_barber, bool_or(k = 2) as as_client, bool_or(k = 4) as as_owner
 from r where user_id in (select id from s) group by user_id, booking_id
 """
+
+NIGHTLY_QUALITY_AUDIT_SQL = (
+    "select distinct * from ("
+    " select 'constraint' as \"check\", table_name, row_id, rule as detail from (" + CONSTRAINT_VIOLATIONS_SQL + ")"
+    " union all"
+    " select 'reference', split_part(edge, '.', 1), row_id, edge from (" + DANGLING_REFERENCES_SQL + ")"
+    " union all"
+    " select 'unique', split_part(key_name, '.', 1), row_id, key_name from (" + UNIQUE_VIOLATIONS_SQL + "))"
+)

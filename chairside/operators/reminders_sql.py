@@ -105,3 +105,22 @@ select n.id as notification_id, n.recipient_id, h.endpoint,
     as status
 from n left join h on h.user_id = n.recipient_id
 """
+
+WRITE_OUTBOX_SQL = """
+select distinct on (id) id as message_id, coalesce(client_id, barber_id) as recipient_id,
+  case when client_id is not null then 'client' else 'barber' end as recipient_role, type, related_booking_id,
+  message as body, cast(created_at as date) as created_date
+from notifications
+where type in ('booking_inquiry', 'booking_confirmed', 'booking_cancelled_by_barber', 'rebook_reminder')
+  and (client_id is null) <> (barber_id is null)
+"""
+
+UPSERT_SUBSCRIPTIONS_SQL = """
+with s as (select * from commands where action = 'subscribe' and actor_id is not null and endpoint is not null),
+h as (select endpoint, arg_min(actor_id, (ts, seq)) as user_id from s group by endpoint),
+w as (select s.* from s join h on h.endpoint = s.endpoint and h.user_id = s.actor_id)
+select endpoint, arg_max(actor_id, (ts, seq)) as user_id, arg_max(p256dh, (ts, seq)) as p256dh,
+  arg_max(auth_key, (ts, seq)) as auth_key, substr(arg_max(user_agent, (ts, seq)), 1, 300) as user_agent,
+  max(ts) as updated_at
+from w group by endpoint
+"""
