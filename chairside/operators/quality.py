@@ -8,6 +8,8 @@ joined back to the row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,7 @@ def broken_rules(df: DataFrame, table: str) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
 
 
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table, row, broken rule); repeated rows count once."""
+def _constraint_rows(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in table_rules():
         df = tables[name]
@@ -59,10 +60,12 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
                 F.explode(broken_rules(df, name)).alias("rule"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts)
+
+
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per (table, row, broken rule); repeated rows count once."""
+    return _constraint_rows(tables).distinct()
 
 
 # Foreign-key edges: (child table, child column, parent table, parent column).
@@ -82,23 +85,30 @@ EDGES = [
 ]
 
 
-def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null reference names no parent row."""
+def _dangling_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Edges grouped by parent: one anti join per parent table, not per edge."""
     parts = []
-    for child, col, parent, pcol in EDGES:
+    parents = sorted({(parent, pcol) for _, _, parent, pcol in EDGES})
+    for parent, pcol in parents:
+        children = [
+            tables[child].filter(F.col(col).isNotNull()).select(
+                F.lit(f"{child}.{col}").alias("edge"), F.col("id").alias("row_id"), F.col(col).alias("_v")
+            )
+            for child, col, p, pc in EDGES
+            if (p, pc) == (parent, pcol)
+        ]
         keys = tables[parent].select(F.col(pcol).alias("_v")).distinct()
-        c = tables[child].filter(F.col(col).isNotNull()).select(
-            F.col("id").alias("row_id"), F.col(col).alias("_v")
-        )
         parts.append(
-            c.join(keys, "_v", "left_anti").select(
-                F.lit(f"{child}.{col}").alias("edge"), "row_id", F.col("_v").alias("missing_value")
-            )
+            reduce(DataFrame.unionByName, children)
+            .join(keys, "_v", "left_anti")
+            .select("edge", "row_id", F.col("_v").alias("missing_value"))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Child rows whose non-null reference names no parent row."""
+    return _dangling_rows(tables).distinct()
 
 
 # Unique keys: name -> (table, key columns, statuses the key applies to, or None for all rows).
@@ -111,7 +121,7 @@ UNIQUE_KEYS = {
 }
 
 
-def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
+def _unique_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows that repeat a unique key, with the earliest-created row kept.
 
     Group size and the kept row come from a grouped aggregation that combines
@@ -135,24 +145,29 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
             .filter(F.col("id") != F.col("kept_id"))
             .select(F.lit(key_name).alias("key_name"), F.col("id").alias("row_id"), "kept_id")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts)
+
+
+def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that repeat a unique key, with the earliest-created row kept."""
+    return _unique_rows(tables).distinct()
 
 
 def quality_findings(tables: dict[str, DataFrame]) -> DataFrame:
-    """All findings in one table: check, table, row and detail."""
-    c = constraint_violations(tables).select(
+    """All findings in one table: check, table, row and detail.
+
+    The three checks are unioned first and de-duplicated once.
+    """
+    c = _constraint_rows(tables).select(
         F.lit("constraint").alias("check"), "table_name", "row_id", F.col("rule").alias("detail")
     )
-    r = dangling_references(tables).select(
+    r = _dangling_rows(tables).select(
         F.lit("reference").alias("check"),
         F.substring_index("edge", ".", 1).alias("table_name"),
         "row_id",
         F.col("edge").alias("detail"),
     )
-    u = unique_violations(tables).select(
+    u = _unique_rows(tables).select(
         F.lit("unique").alias("check"),
         F.substring_index("key_name", ".", 1).alias("table_name"),
         "row_id",
