@@ -69,3 +69,12 @@ def test_latest_notifications_overall_and_by_type(spark, sf_dir):
     assert [r.rank for r in top] == [1, 2, 3]
     typed = N.latest_notifications(notes, 2, type_filter="rebook_reminder").collect()
     assert typed and all(r.type == "rebook_reminder" and r.rank <= 2 for r in typed)
+
+
+def test_work_dir_follows_the_session_setting(spark):
+    from chairside.sources.tables import fresh_path, work_dir
+
+    base = work_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir()
+    a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
+    assert a != b and a.startswith(base.rstrip("/"))

@@ -183,3 +183,38 @@ def test_chat_stream_over_several_batches(spark, sf_dir, scratch):
     many = {tuple(r) for r in S.stream_chat_updates(spark, src, f"{scratch}/chat-split", files_per_batch=1).collect()}
     one = {tuple(r) for r in S.stream_chat_updates(spark, sf_dir, f"{scratch}/chat-one").collect()}
     assert many == one
+
+
+def _split_parts(spark, data_dir: str, name: str, parts: int) -> list:
+    df = read_table(spark, data_dir, name)
+    lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // parts + 1
+    return [df.filter((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step)) for i in range(parts)]
+
+
+def test_streams_resume_after_stop_with_new_files(spark, sf_dir, scratch):
+    src = f"{scratch}/resume-src"
+    for t in ["bookings", "commands", "barbers", "client_profiles"]:
+        read_table(spark, sf_dir, t).write.parquet(f"{src}/{t}")
+    pay = _split_parts(spark, sf_dir, "payment_callbacks", 4)
+    chat = _split_parts(spark, sf_dir, "chat_updates", 4)
+    for p in pay[:2]:
+        p.coalesce(1).write.mode("append").parquet(f"{src}/payment_callbacks")
+    for p in chat[:2]:
+        p.coalesce(1).write.mode("append").parquet(f"{src}/chat_updates")
+    first_pay = S.stream_payments(spark, src, f"{scratch}/resume-pay", SECRET).count()
+    first_chat = S.stream_chat_updates(spark, src, f"{scratch}/resume-chat").count()
+    for p in pay[2:]:
+        p.coalesce(1).write.mode("append").parquet(f"{src}/payment_callbacks")
+    for p in chat[2:]:
+        p.coalesce(1).write.mode("append").parquet(f"{src}/chat_updates")
+    got_pay = S.stream_payments(spark, src, f"{scratch}/resume-pay", SECRET)
+    got_chat = S.stream_chat_updates(spark, src, f"{scratch}/resume-chat")
+    assert first_pay < got_pay.count() and first_chat < got_chat.count()
+    batch = P.settle_callbacks(
+        P.verify_callbacks(P.parse_payment_callbacks(read_table(spark, sf_dir, "payment_callbacks")), SECRET),
+        load_bookings(spark, sf_dir),
+    )
+    assert rows(got_pay, ["seq", "booking_id", "action", "code"]) == rows(batch, ["seq", "booking_id", "action", "code"])
+    whole = {tuple(r) for r in S.stream_chat_updates(spark, sf_dir, f"{scratch}/resume-chat-whole").collect()}
+    assert {tuple(r) for r in got_chat.collect()} == whole
