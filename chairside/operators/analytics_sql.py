@@ -144,3 +144,17 @@ select o.id as owner_id, cast(coalesce(p.barbers, 0) as bigint) as barbers, cast
   case when p.rn > 0 then p.rs / p.rn end as mean_rating, cast(coalesce(p.owed, 0) as bigint) as commission_owed
 from owners o left join per p on p.owner_id = o.id
 """
+
+MODERATION_QUEUES_SQL = """
+with q as (
+  select 'approval' as queue, id as barber_id, created_at from barbers
+    where is_approved = false and is_rejected is not true
+  union all
+  select 'location', id, created_at from barbers
+    where latitude is not null and longitude is not null and is_location_verified is not true
+      and is_rejected is not true)
+select queue, barber_id,
+  cast(row_number() over (partition by queue order by created_at nulls last, barber_id) as integer) as position,
+  created_at
+from q
+"""
