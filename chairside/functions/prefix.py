@@ -54,3 +54,23 @@ def prefix_max_before(
         out = out.withColumn(name, F.greatest(F.max(f"_v_{name}").over(w_rows), F.col(f"_eb_{name}")))
     drop = ["_chunk"] + [f"_v_{n}" for n in values] + [f"_eb_{n}" for n in values]
     return out.drop(*drop)
+
+
+def prefix_count_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str) -> DataFrame:
+    """Add the number of earlier rows of the same key, in ``order``.
+
+    Same chunking as :func:`prefix_max_before`: per-chunk counts are summed
+    over earlier chunks on a small table, and only one chunk's rows are ever
+    sorted together. ``chunk`` must not decrease along ``order``.
+    """
+    keys = list(keys)
+    staged = df.withColumn("_chunk", chunk)
+    per_chunk = staged.groupBy(*keys, "_chunk").agg(F.count("*").alias("_n"))
+    w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_chunk.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(w_chunks), F.lit(0)).alias("_before"))
+    w_rows = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    return (
+        staged.join(earlier, [*keys, "_chunk"], "left")
+        .withColumn(name, (F.col("_before") + F.row_number().over(w_rows) - 1).cast("long"))
+        .drop("_chunk", "_before")
+    )

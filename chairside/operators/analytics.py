@@ -22,6 +22,7 @@ from chairside.functions.expressions import (
     ts_lit,
     weekday_name,
 )
+from chairside.functions.prefix import prefix_count_before
 from chairside.sources.schemas import ACTIVE_STATUSES
 
 DEFAULT_WORK_START = 540
@@ -217,8 +218,8 @@ def go_live_readiness(barbers: DataFrame) -> DataFrame:
 def moderation_queues(barbers: DataFrame) -> DataFrame:
     """Approval and location queues, oldest first, rejected barbers left out.
 
-    Positions are a row number per queue. Barbers are the dimension table,
-    so a queue is bounded by the number of barbers, not by the facts.
+    Positions are a row number per queue, counted in day chunks so that a
+    long queue is numbered by many tasks.
     """
     not_rejected = ~F.coalesce("is_rejected", F.lit(False))
     approval = barbers.filter((F.col("is_approved") == F.lit(False)) & not_rejected).select(
@@ -230,10 +231,12 @@ def moderation_queues(barbers: DataFrame) -> DataFrame:
         & ~F.coalesce("is_location_verified", F.lit(False))
         & not_rejected
     ).select(F.lit("location").alias("queue"), F.col("id").alias("barber_id"), "created_at")
-    w = Window.partitionBy("queue").orderBy(F.col("created_at").asc_nulls_last(), F.col("barber_id").asc())
-    return approval.unionByName(location).withColumn("position", F.row_number().over(w)).select(
-        "queue", "barber_id", "position", "created_at"
-    )
+    # Number each queue in day chunks (undated rows last): only one day's
+    # entries of a queue are ever sorted together.
+    day = F.coalesce(F.date_trunc("day", F.col("created_at")), F.lit("9999-12-31").cast("timestamp"))
+    order = [F.col("created_at").asc_nulls_last(), F.col("barber_id").asc()]
+    numbered = prefix_count_before(approval.unionByName(location), ["queue"], order, day, "_earlier")
+    return numbered.select("queue", "barber_id", (F.col("_earlier") + 1).cast("int").alias("position"), "created_at")
 
 
 def _public(barbers: DataFrame) -> DataFrame:

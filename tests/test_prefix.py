@@ -25,3 +25,20 @@ def test_matches_plain_window(spark):
     w = Window.partitionBy("k").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert sorted(map(tuple, got.select("seq", "m").collect())) == sorted(map(tuple, want.select("seq", "m").collect()))
+
+
+def test_count_matches_row_number(spark):
+    from chairside.functions.prefix import prefix_count_before
+
+    rng = random.Random(5)
+    start = dt.datetime(2026, 1, 1)
+    rows = [(i, "hot" if rng.random() < 0.5 else f"k{rng.randrange(9)}",
+             None if rng.random() < 0.1 else start + dt.timedelta(hours=rng.randrange(24 * 20)))
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts timestamp")
+    order = [F.col("ts").asc_nulls_last(), F.col("seq").asc()]
+    chunk = F.coalesce(F.date_trunc("day", "ts"), F.lit("9999-12-31").cast("timestamp"))
+    got = prefix_count_before(df, ["k"], order, chunk, "n").select("seq", "n")
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("seq", (F.row_number().over(w) - 1).cast("long").alias("n"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
