@@ -74,3 +74,26 @@ def prefix_count_before(df: DataFrame, keys: Sequence[str], order: Sequence[str]
         .withColumn(name, (F.col("_before") + F.row_number().over(w_rows) - 1).cast("long"))
         .drop("_chunk", "_before")
     )
+
+
+def prefix_sum_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, values: dict[str, Column]
+) -> DataFrame:
+    """Add, per output name, the sum of its value over earlier rows of the key (0 when none).
+
+    Chunked like :func:`prefix_max_before`.
+    """
+    keys = list(keys)
+    staged = df.withColumn("_chunk", chunk)
+    for name, value in values.items():
+        staged = staged.withColumn(f"_v_{name}", value)
+    per_chunk = staged.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_cs_{n}") for n in values])
+    w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_chunk.select(
+        *keys, "_chunk", *[F.coalesce(F.sum(f"_cs_{n}").over(w_chunks), F.lit(0)).alias(f"_eb_{n}") for n in values]
+    )
+    w_rows = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = staged.join(earlier, [*keys, "_chunk"], "left")
+    for name in values:
+        out = out.withColumn(name, F.col(f"_eb_{name}") + F.coalesce(F.sum(f"_v_{name}").over(w_rows), F.lit(0)))
+    return out.drop("_chunk", *[f"_v_{n}" for n in values], *[f"_eb_{n}" for n in values])

@@ -6,14 +6,16 @@ to the next: each round finds, for every barber at once, the next event that
 changes its owner (one join and one grouped ``min``). Rounds follow the
 number of owner changes of the busiest barber, not the number of requests.
 The owner before each request is then read off the change markers with a
-running ``last`` over the barber's events.
+running maximum over the barber's events, computed in day chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairside.functions.prefix import prefix_max_before
+
 
 def owner_events(commands: DataFrame, barbers: DataFrame, owners: DataFrame) -> DataFrame:
     """Link and unlink requests with their barber, kind and authorisation.
@@ -100,12 +102,17 @@ def replay_owner_commands(commands: DataFrame, barbers: DataFrame, owners: DataF
         F.lit(None).cast("struct<owner_id:string>").alias("_m"),
         "kind", "actor_id", "authorised",
     )
-    w = Window.partitionBy("barber_id").orderBy(
-        F.col("ts").asc_nulls_first(), F.col("seq").asc_nulls_first(), F.col("_k")
-    ).rowsBetween(Window.unboundedPreceding, -1)
+    # The owner before a request is the latest change marker before it: a
+    # running maximum of (position, owner) over the barber's rows, counted in
+    # day chunks so that one busy barber is not sorted in a single task. The
+    # starting marker has the earliest position.
+    first = F.lit("0001-01-01").cast("timestamp")
+    ts = F.coalesce(F.col("ts"), first)
+    seq = F.coalesce(F.col("seq"), F.lit(-(2**62)))
+    marker = F.when(F.col("_k") == 1, F.struct(ts.alias("t"), seq.alias("s"), F.col("_m.owner_id").alias("owner_id")))
+    both = evs.unionByName(marks).withColumn("_t", ts).withColumn("_s", seq)
     before = (
-        evs.unionByName(marks)
-        .withColumn("_prev", F.last("_m", ignorenulls=True).over(w))
+        prefix_max_before(both, ["barber_id"], ["_t", "_s", "_k"], F.date_trunc("day", ts), {"_prev": marker})
         .filter(F.col("_k") == 0)
         .select("seq", F.col("_prev.owner_id").alias("owner_before"))
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chairside.functions.prefix import prefix_max_before, prefix_sum_before
+
 # Stored-object buckets: public barber media, private proof screenshots.
 MEDIA_BUCKET = "barber-media"
 PAYMENT_PROOF_BUCKET = "payment-proofs"
@@ -256,13 +258,16 @@ def settle_proofs(proofs: DataFrame, bookings: DataFrame, barbers: DataFrame) ->
         "barber_id", F.col("created_at").alias("at"), F.lit(1).alias("_k"), F.lit(0).cast("long").alias("fee"),
         F.col("id").alias("proof_id"), "status", F.col("amount").cast("decimal(18,2)").alias("amount"),
     )
-    ev = done.unionByName(p)
-    w = Window.partitionBy("barber_id").orderBy("at", "_k", "proof_id").rowsBetween(Window.unboundedPreceding, 0)
-    wp = Window.partitionBy("barber_id").orderBy("at", "_k", "proof_id").rowsBetween(Window.unboundedPreceding, -1)
-    approved_struct = F.when((F.col("_k") == 1) & (F.col("status") == "approved"), F.struct("at", "_cum"))
-    ev = ev.withColumn("_cum", F.sum("fee").over(w)).withColumn(
-        "_prev", F.last(approved_struct, ignorenulls=True).over(wp)
+    # Running sums per barber, counted in day chunks: a barber with a large
+    # share of all bookings is never sorted in one task.
+    order = ["at", "_k", "proof_id"]
+    day = F.date_trunc("day", F.col("at"))
+    ev = prefix_sum_before(done.unionByName(p), ["barber_id"], order, day, {"_before": F.col("fee")})
+    ev = ev.withColumn("_cum", F.col("_before") + F.col("fee"))
+    approved = F.when(
+        (F.col("_k") == 1) & (F.col("status") == "approved"), F.struct("at", "_k", "proof_id", "_cum")
     )
+    ev = prefix_max_before(ev, ["barber_id"], order, day, {"_prev": approved})
     settled = barbers.select(F.col("id").alias("barber_id"), "last_settled_at")
     before = done.join(settled, "barber_id").filter(
         F.col("last_settled_at").isNotNull() & (F.col("at") <= F.col("last_settled_at"))
