@@ -85,26 +85,32 @@ def guard_profile_updates(barbers: DataFrame, updates: DataFrame) -> DataFrame:
     setting ``is_location_verified`` to true is reverted; clearing it is
     allowed. Each update sees the result of the previous ones, so a field's
     value after an update is the value of the last update that was allowed
-    to set it, else the stored value: one running ``last`` per barber.
+    to set it, else the stored value.
     """
     admin = F.coalesce(F.col("actor_is_admin"), F.lit(False))
-    sets_approval = F.when(admin & F.col("is_approved").isNotNull(), F.struct(F.col("is_approved").alias("v")))
+    sets_approval = F.when(
+        admin & F.col("is_approved").isNotNull(), F.struct("ts", "seq", F.col("is_approved").alias("v"))
+    )
     sets_location = F.when(
         F.col("is_location_verified").isNotNull() & (admin | (F.col("is_location_verified") == F.lit(False))),
-        F.struct(F.col("is_location_verified").alias("v")),
+        F.struct("ts", "seq", F.col("is_location_verified").alias("v")),
     )
-    w = Window.partitionBy("barber_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     start = barbers.select(
         F.col("id").alias("barber_id"),
         F.col("is_approved").alias("_a0"),
         F.col("is_location_verified").alias("_l0"),
     ).dropDuplicates(["barber_id"])
+    staged = updates.withColumn("_sa", sets_approval).withColumn("_sl", sets_location)
+    # The last allowed value up to each edit: a running maximum of
+    # (position, value) in day chunks, then this edit's own value if later.
+    staged = prefix_max_before(
+        staged, ["barber_id"], ["ts", "seq"], F.date_trunc("day", F.col("ts")),
+        {"_pa": F.col("_sa"), "_pl": F.col("_sl")},
+    )
     applied = (
-        updates.withColumn("_sa", sets_approval)
-        .withColumn("_sl", sets_location)
+        staged.withColumn("_la", F.greatest("_pa", "_sa"))
+        .withColumn("_ll", F.greatest("_pl", "_sl"))
         .join(start, "barber_id", "left")
-        .withColumn("_la", F.last("_sa", ignorenulls=True).over(w))
-        .withColumn("_ll", F.last("_sl", ignorenulls=True).over(w))
     )
     return applied.select(
         "seq",
