@@ -42,3 +42,42 @@ select distinct * from (
   union all select 'barbers', id, 'owner_cleared' from barbers
     where id not in (select uid from e) and owner_id in (select uid from e))
 """
+
+PROFILES_FROM_SIGNUPS_SQL = """
+with m as (
+  select id, case when raw_user_meta_data is null then '{}'::json else try_cast(raw_user_meta_data as json) end as j
+  from signups),
+f as (
+  select id, j,
+    case when j is not null and json_type(j) = 'OBJECT' then json_extract_string(j, '$.role') end as role,
+    json_extract_string(j, '$.years_experience') as yrs,
+    json_type(j, '$.specialties') as spec_type
+  from m),
+p as (
+  select *,
+    case when role not in ('barber', 'client', 'owner') or role is null then 'none'
+         when role = 'barber' and yrs is not null and yrs <> ''
+              and not regexp_matches(yrs, '^\\s*[+-]?[0-9]+\\s*$') then 'none'
+         when role = 'barber' and spec_type is not null and spec_type <> 'ARRAY' then 'none'
+         else role end as profile
+  from f)
+select id as user_id, profile,
+  case when profile <> 'none' then coalesce(json_extract_string(j, '$.full_name'), '') end as full_name,
+  case when profile = 'barber' then coalesce(json_extract_string(j, '$.phone'), '')
+       when profile = 'client' then json_extract_string(j, '$.phone') end as phone,
+  case when profile = 'barber' then json_extract_string(j, '$.district') end as district,
+  case when profile = 'barber' then json_extract_string(j, '$.bio') end as bio,
+  case when profile = 'barber' and yrs <> '' then cast(trim(yrs) as integer) end as years_experience,
+  case when profile = 'barber' then
+    case when spec_type is null then []::varchar[] else from_json(json_extract(j, '$.specialties'), '["VARCHAR"]') end
+  end as specialties,
+  case when profile = 'owner' then json_extract_string(j, '$.shop_name') end as shop_name
+from p
+"""
+
+BACKFILL_PROFILES_SQL = """
+select * from (""" + PROFILES_FROM_SIGNUPS_SQL + """) p
+where (profile = 'barber' and user_id not in (select id from barbers))
+   or (profile = 'client' and user_id not in (select id from client_profiles))
+   or (profile = 'owner' and user_id not in (select id from owners))
+"""
