@@ -81,3 +81,45 @@ where (profile = 'barber' and user_id not in (select id from barbers))
    or (profile = 'client' and user_id not in (select id from client_profiles))
    or (profile = 'owner' and user_id not in (select id from owners))
 """
+
+SIGNUP_REPAIR_SQL = """
+with m as (
+  select id, try_cast(raw_user_meta_data as json) as j from signups),
+r as (
+  select id, j, json_extract_string(j, '$.role') as role from m
+  where json_extract_string(j, '$.role') in ('barber', 'client', 'owner')),
+need as (
+  select * from r
+  where (role = 'barber' and id not in (select id from barbers))
+     or (role = 'client' and id not in (select id from client_profiles))
+     or (role = 'owner' and id not in (select id from owners)))
+select n.id as user_id, n.role,
+  case when json_extract_string(n.j, '$.years_experience') is not null
+            and json_extract_string(n.j, '$.years_experience') <> ''
+            and not regexp_matches(json_extract_string(n.j, '$.years_experience'), '^\\s*[+-]?[0-9]+\\s*$')
+         then 'years_experience'
+       when json_type(n.j, '$.specialties') is not null and json_type(n.j, '$.specialties') <> 'ARRAY'
+         then 'specialties'
+       else 'other' end as problem
+from need n join (""" + PROFILES_FROM_SIGNUPS_SQL + """) p on p.user_id = n.id
+where p.profile = 'none'
+"""
+
+NORMALIZE_SIGNUPS_SQL = """
+with m as (
+  select id, try_cast(raw_user_meta_data as json) as j0 from signups),
+o as (select id, case when j0 is not null and json_type(j0) = 'OBJECT' then j0 end as j from m),
+t as (
+  select id,
+    regexp_replace(json_extract_string(j, '$.role'), '^[\\s\\p{Z}\\x{FEFF}\\x{85}]+|[\\s\\p{Z}\\x{FEFF}\\x{85}]+$', '', 'g') as role,
+    regexp_replace(json_extract_string(j, '$.full_name'), '^[\\s\\p{Z}\\x{FEFF}\\x{85}]+|[\\s\\p{Z}\\x{FEFF}\\x{85}]+$', '', 'g') as full_name,
+    regexp_replace(json_extract_string(j, '$.phone'), '^[\\s\\p{Z}\\x{FEFF}\\x{85}]+|[\\s\\p{Z}\\x{FEFF}\\x{85}]+$', '', 'g') as phone,
+    regexp_replace(json_extract_string(j, '$.telegram_username'), '^[\\s\\p{Z}\\x{FEFF}\\x{85}]+|[\\s\\p{Z}\\x{FEFF}\\x{85}]+$', '', 'g') as handle,
+    regexp_replace(json_extract_string(j, '$.shop_name'), '^[\\s\\p{Z}\\x{FEFF}\\x{85}]+|[\\s\\p{Z}\\x{FEFF}\\x{85}]+$', '', 'g') as shop
+  from o)
+select id as user_id,
+  case when role in ('barber', 'client', 'owner') then role else 'barber' end as role,
+  coalesce(full_name, '') as full_name, coalesce(phone, '') as phone, nullif(handle, '') as telegram_username,
+  case when role = 'owner' then shop end as shop_name
+from t
+"""
