@@ -114,3 +114,28 @@ NIGHTLY_QUALITY_AUDIT_SQL = (
     " union all"
     " select 'unique', split_part(key_name, '.', 1), row_id, key_name from (" + UNIQUE_VIOLATIONS_SQL + "))"
 )
+
+
+def _load_counts(table: str, first: str, checked: bool) -> str:
+    bad = (
+        f"count(*) filter (where cast({first} as varchar) in (select row_id from v where table_name = '{table}'))"
+        if checked else "0"
+    )
+    return (
+        f"select '{table}' as table_name, count(*) as rows_read, cast({bad} as bigint) as rows_bad, "
+        f"count(*) - cast({bad} as bigint) as rows_written from {table}"
+    )
+
+
+LOAD_DOMAIN_TABLES_SQL = (
+    "with v as (" + CONSTRAINT_VIOLATIONS_SQL + ")\n"
+    + "\nunion all\n".join(
+        _load_counts(t, first, checked)
+        for t, first, checked in [
+            ("signups", "id", False), ("barbers", "id", True), ("client_profiles", "id", True),
+            ("owners", "id", True), ("services", "id", True), ("bookings", "id", True),
+            ("booking_versions", "seq", True), ("commands", "seq", False), ("payment_callbacks", "seq", False),
+            ("chat_updates", "seq", False), ("notifications", "id", True), ("reviews", "id", False),
+        ]
+    )
+)
