@@ -124,3 +124,10 @@ select endpoint, arg_max(actor_id, (ts, seq)) as user_id, arg_max(p256dh, (ts, s
   max(ts) as updated_at
 from w group by endpoint
 """
+
+STREAM_INSERTS_SQL = """
+select 'profile' as kind, user_id as source_id, cast(null as varchar) as target, profile as status
+from ({profiles}) where profile <> 'none'
+union all
+select 'push', notification_id, endpoint, status from ({pushes})
+"""
