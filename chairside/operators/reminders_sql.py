@@ -131,3 +131,11 @@ from ({profiles}) where profile <> 'none'
 union all
 select 'push', notification_id, endpoint, status from ({pushes})
 """
+
+STREAM_REMINDERS_SQL = (
+    "select tick, 'upcoming' as kind, booking_id, recipient_id, recipient_role from (" + UPCOMING_REMINDERS_SQL + ")"
+    " union all select timestamp '2026-02-15 04:00:00', 'daily', booking_id, client_id, 'client' from ("
+    + DAILY_REMINDERS_SQL + ") where sent"
+    " union all select timestamp '2026-02-15 09:00:00', 'rebook', booking_id, client_id, 'client' from ("
+    + REBOOK_REMINDERS_SQL + ")"
+)
