@@ -210,3 +210,25 @@ select id, barber_id, client_id, client_name, client_phone, start_time, coalesce
   coalesce(deposit_status, 'not_required') as deposit_status, deposit_paid_at, deposit_proof_path, click_trans_id
 from bookings
 """
+
+STREAM_BOOKING_EVENTS_SQL = """
+with v as (select distinct on (seq) * from booking_versions order by seq),
+w as (
+  select *,
+    max((written_at, seq)) over prev as kept_pos,
+    arg_max(status, (written_at, seq)) over prev as old_status
+  from v window prev as (partition by id order by seq rows between unbounded preceding and 1 preceding)),
+a as (select * from w where kept_pos is null or (written_at, seq) > kept_pos)
+select seq, 'booking_inquiry' as kind, id as booking_id, barber_id as recipient_id from a where op = 'insert'
+union all
+select seq, 'booking_confirmed', id, client_id from a
+where op = 'update' and status = 'confirmed' and old_status is distinct from 'confirmed' and client_id is not null
+union all
+select seq, 'booking_cancelled_by_barber', id, client_id from a
+where op = 'update' and status = 'cancelled' and old_status is distinct from 'cancelled'
+  and cancelled_by is distinct from 'client' and client_id is not null
+union all
+select seq, 'cancellation_notice', id, barber_id from a
+where op = 'update' and status = 'cancelled' and old_status is distinct from 'cancelled' and cancelled_by = 'client'
+  and barber_id in (select id from barbers where telegram_chat_id is not null)
+"""
