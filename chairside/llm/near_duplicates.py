@@ -26,11 +26,12 @@ from chairside.llm.words import mixed, rolled, slices, words_of
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
-MINIMA = BANDS * ROWS
+#: Minima per document; the first ones make the band keys, and all of them the estimate.
+MINIMA = 1024
 #: Low bits kept of each minimum.
-BITS = 4
-#: How far below the limit an estimate may lie: five times its standard deviation at 128 minima.
-SLACK = 0.2
+BITS = 2
+#: How far below the limit an estimate may lie: five times its standard deviation.
+SLACK = 0.082
 #: Members that one task compares with a copy of the same hub.
 MEMBERS = 2000
 
@@ -68,7 +69,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 def band_keys(lowest: np.ndarray) -> np.ndarray:
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lowest), 1))
     for k in range(ROWS):
-        keys = mixed(keys ^ lowest[:, k::ROWS].astype(np.uint64) << np.uint64(k)) + np.uint64(k)
+        keys = mixed(keys ^ lowest[:, k : BANDS * ROWS : ROWS].astype(np.uint64) << np.uint64(k)) + np.uint64(k)
     return keys.view(np.int64)
 
 
