@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,11 +107,11 @@ def _runs(window: int) -> Callable:
 
 def prefix_names(tokens: np.ndarray, depth: int) -> np.ndarray:
     """A number for the ``depth`` tokens from each place on; equal numbers mean equal tokens."""
-    names, span = np.unique(tokens, return_inverse=True)[1], 1
+    names, span = pd.factorize(tokens)[0], 1
     while span < depth:
         step = min(span, depth - span)
         after = np.concatenate([names[step:], np.zeros(min(step, len(names)), names.dtype)])
-        names = np.unique(names * (len(names) + 1) + after, return_inverse=True)[1]
+        names = pd.factorize(names * (len(names) + 1) + after)[0]
         span += step
     return names
 
