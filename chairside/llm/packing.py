@@ -26,7 +26,7 @@ DIMENSIONS, DEPTH = 4, 15
 #: A space before a visible character always begins a new token, so the text can be cut there.
 CUT = re.compile(r" (?=\S)")
 #: Pieces of text whose ids one Python worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:

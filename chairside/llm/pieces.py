@@ -25,7 +25,7 @@ from chairside.llm.words import slices
 MARK = "▁"
 PART = re.compile(" +[^ ]*|[^ ]+")
 #: Parts of texts whose ids one Python worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
 BPE = 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 

@@ -23,7 +23,7 @@ MIX2 = np.uint64(0xD6E8FEB86659FD93)
 HALF = np.uint64(32)
 
 #: Bytes of text turned into arrays at a time; a longer document is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
