@@ -74,7 +74,8 @@ def available_now(barbers: DataFrame, bookings: DataFrame, as_of: dt.datetime, z
     local = local_time(now, zone)
     minute = F.hour(local) * 60 + F.minute(local)
     h = _hours(barbers)
-    working = F.array_contains(F.col("work_days"), weekday_name(local)) & (minute >= F.col("ws")) & (
+    works_today = F.coalesce(F.array_contains(F.col("work_days"), weekday_name(local)), F.lit(False))
+    working = works_today & (minute >= F.col("ws")) & (
         minute < F.col("we")
     )
     dur = F.coalesce(F.col("service_duration_minutes"), F.lit(DEFAULT_BOOKING_MINUTES))
@@ -130,14 +131,17 @@ def _barber_measures(barbers: DataFrame, bookings: DataFrame, reviews: DataFrame
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"),
     )
-    ids = (
-        barbers.select(F.col("id").alias("barber_id"))
-        .unionByName(bk.select("barber_id"))
-        .unionByName(rv.select("barber_id"))
-        .distinct()
-    )
     owners = barbers.select(F.col("id").alias("barber_id"), "owner_id").dropDuplicates(["barber_id"])
-    return ids.join(bk, "barber_id", "left").join(rv, "barber_id", "left").join(owners, "barber_id", "left")
+    measures = ["bookings", "completed", "revenue", "reviews", "rating_sum", "rating_n"]
+    # Grouping, unlike a join, also brings together the rows that name no barber.
+    both = (
+        owners.select("barber_id")
+        .unionByName(bk, allowMissingColumns=True)
+        .unionByName(rv, allowMissingColumns=True)
+        .groupBy("barber_id")
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
+    return both.join(owners, "barber_id", "left")
 
 
 def owner_rollup(barbers: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ with ids as (
 ), m as (
   select ids.barber_id, br.owner_id, coalesce(bk.n, 0) as n, coalesce(bk.done, 0) as done,
          coalesce(bk.rev, 0) as rev, coalesce(rv.n, 0) as rvn, rv.rs, rv.rn
-  from ids left join bk using (barber_id) left join rv using (barber_id)
+  from ids left join bk on bk.barber_id is not distinct from ids.barber_id
+  left join rv on rv.barber_id is not distinct from ids.barber_id
   left join barbers br on br.id = ids.barber_id
 )
 select case grouping(owner_id, barber_id) when 0 then 'barber' when 1 then 'owner' else 'platform' end as level,

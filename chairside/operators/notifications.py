@@ -119,6 +119,32 @@ def upcoming_due(
     )
 
 
+def due_at_ticks(bookings: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The first of the given ``ticks`` at which each confirmed, unflagged booking falls due.
+
+    Ticks may come at any time and with gaps. Bookings and ticks meet by
+    quarter of an hour, so each booking sees only the ticks near its window.
+    """
+    quarter = 15 * 60
+    start = F.unix_seconds("start_time")
+    windows = (
+        bookings.filter((F.col("status") == "confirmed") & ~F.coalesce(F.col("reminded_3h"), F.lit(False)))
+        .select(
+            "id", "barber_id", "client_id", "start_time",
+            (start - UPCOMING_TO_MINUTES * 60).alias("_lo"), (start - UPCOMING_FROM_MINUTES * 60).alias("_hi"),
+        )
+        .withColumn("_quarter", F.explode(F.expr(f"sequence(_lo div {quarter}, _hi div {quarter})")))
+    )
+    clock = ticks.select("tick").distinct().withColumn("_quarter", F.expr(f"unix_seconds(tick) div {quarter}"))
+    return (
+        windows.join(clock, "_quarter")
+        .filter(F.unix_seconds("tick").between(F.col("_lo"), F.col("_hi")))
+        .groupBy("id", "barber_id", "client_id", "start_time")
+        .agg(F.min("tick").alias("tick"))
+        .select("tick", "id", "barber_id", "client_id", "start_time")
+    )
+
+
 def upcoming_messages(due: DataFrame, barbers: DataFrame, clients: DataFrame) -> DataFrame:
     """One message per due booking and chat-linked party (barber, client)."""
     to_barber = due.join(

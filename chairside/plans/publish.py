@@ -21,14 +21,15 @@ def inbox_rows(rows: DataFrame, kind: str, recipient: str, message: str | None =
 
     ``rows`` carries ``booking_id``, the recipient column, ``created_at``
     and, when present, ``when_text`` and ``service_label`` for the message.
-    The id is a hash of kind, booking and creation time.
+    The id is a hash of kind, booking, creation time and, when present, ``seq``.
     """
     text = F.lit(message) if message is not None else F.concat_ws(
         " ", *[F.col(c) for c in ("service_label", "when_text") if c in rows.columns]
     )
     role_is_barber = recipient == "barber_id"
+    source = [F.col("seq").cast("string")] if "seq" in rows.columns else []
     return rows.select(
-        F.sha2(F.concat_ws("|", F.lit(kind), "booking_id", F.col("created_at").cast("string")), 256).alias("id"),
+        F.sha2(F.concat_ws("|", F.lit(kind), "booking_id", F.col("created_at").cast("string"), *source), 256).alias("id"),
         (F.lit(None).cast("string") if role_is_barber else F.col(recipient)).alias("client_id"),
         (F.col(recipient) if role_is_barber else F.lit(None).cast("string")).alias("barber_id"),
         F.lit(kind).alias("type"),

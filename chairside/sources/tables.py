@@ -7,7 +7,7 @@ and filter pushdown reach the scan and nothing is inferred.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -50,17 +50,18 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: ``<name>.parquet``, a file or folder, or else a folder ``<name>``."""
     base = data_dir.rstrip("/")
     single = f"{base}/{name}.parquet"
-    if base.startswith("/") and not os.path.exists(single) and os.path.isdir(f"{base}/{name}"):
+    if not path_exists(spark, single) and path_exists(spark, f"{base}/{name}"):
         return f"{base}/{name}"
     return single
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, data_dir, name))
 
 
 def conform_bookings(df: DataFrame) -> DataFrame:
@@ -120,6 +121,8 @@ def work_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir() or conf_dir
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="chairside-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -147,9 +150,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A path as Hadoop sees it, and the file system that it names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    found, files = _file_system(spark, path)
+    return bool(files.exists(found))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on whatever file system the path names."""
+    found, files = _file_system(spark, path)
+    return bool(files.exists(found) and files.getFileStatus(found).isDirectory())

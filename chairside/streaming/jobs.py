@@ -24,7 +24,7 @@ from chairside.operators import linking as K
 from chairside.operators import notifications as N
 from chairside.operators import payments as P
 from chairside.sources import schemas
-from chairside.sources.tables import load_bookings, path_exists, read_table, table_path
+from chairside.sources.tables import is_folder, load_bookings, path_exists, read_table, table_path
 from chairside.streaming.booking_state import booking_write_replay
 
 MESSAGE_SCHEMA = "seq long, kind string, booking_id string, recipient_id string"
@@ -32,11 +32,11 @@ MESSAGE_SCHEMA = "seq long, kind string, booking_id string, recipient_id string"
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files as a stream, read with the declared schema."""
-    path = table_path(data_dir, name)
+    path = table_path(spark, data_dir, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -145,7 +145,7 @@ def stream_payments(
 
     The state is the first paid position per booking, written per batch.
     A batch settles its callbacks as the batch job would, then any callback
-    after a known payment (from this or an earlier batch) gets -4.
+    on a booking that an earlier batch has paid gets -4.
     """
     callbacks = table_stream(spark, data_dir, "payment_callbacks", files_per_batch)
     bookings = load_bookings(spark, data_dir)
@@ -157,7 +157,8 @@ def stream_payments(
         )
         s = settled.join(prior, "merchant_trans_id", "left")
         pay = F.col("action").isin("0", "1")
-        after_prior = F.coalesce(F.col("_pos") > F.col("_prior"), F.lit(False))
+        # Money already taken is never taken again, whenever the provider says that the callback was sent.
+        after_prior = F.col("_prior").isNotNull()
         code = F.when(after_prior & pay & F.col("_static").isin(0, -9), F.lit(-4)).otherwise(F.col("code"))
         s = s.withColumn("code", code.cast("int")).persist()
         s.select("seq", "booking_id", "action", "code").write.mode("overwrite").parquet(
@@ -188,8 +189,9 @@ def stream_review_broadcast(
     spark: SparkSession, data_dir: str, out: str, day_start: dt.datetime, day_end: dt.datetime,
     files_per_batch: int | None = None, site_url: str = "",
 ) -> DataFrame:
-    """Broadcast the window's reviews as they arrive, each pair once.
+    """Broadcast reviews as they arrive, each once, and return the messages of one day's reviews.
 
+    Reviews from ``day_start`` on are sent, those after ``day_end`` too.
     Rendered chat texts go to ``outbox``, one folder per micro-batch.
     """
     reviews = table_stream(spark, data_dir, "reviews", files_per_batch)
@@ -200,10 +202,20 @@ def stream_review_broadcast(
         # Only the ids of reviews already broadcast are kept as state, not
         # the (much larger) set of messages sent.
         done = _earlier(spark, out, "broadcast_reviews", batch_id, "id string")
-        new_reviews = batch.dropDuplicates(["id"]).join(done, "id", "left_anti").persist()
-        fresh = N.review_broadcast(new_reviews, barbers, clients, day_start, day_end).persist()
+        new_reviews = (
+            batch.filter(F.col("created_at") >= ts_lit(day_start))
+            .dropDuplicates(["id"])
+            .join(done, "id", "left_anti")
+            .persist()
+        )
+        created = new_reviews.select(F.col("id").alias("review_id"), "created_at")
+        fresh = (
+            N.review_broadcast(new_reviews, barbers, clients, day_start, dt.datetime.max)
+            .join(created, "review_id")
+            .persist()
+        )
         fresh.write.mode("overwrite").parquet(_batch_dir(out, "messages", batch_id))
-        CT.render_review(fresh, new_reviews, clients, site_url).write.mode("overwrite").parquet(
+        CT.render_review(fresh, new_reviews, site_url).write.mode("overwrite").parquet(
             _batch_dir(out, "outbox", batch_id)
         )
         new_reviews.select("id").write.mode("overwrite").parquet(_batch_dir(out, "broadcast_reviews", batch_id))
@@ -211,7 +223,8 @@ def stream_review_broadcast(
         new_reviews.unpersist()
 
     run_until_caught_up(reviews, handle, f"{out}/_checkpoint")
-    return _read_output(spark, out, "messages", BROADCAST_SCHEMA)
+    sent = _read_output(spark, out, "messages", f"{BROADCAST_SCHEMA}, created_at timestamp")
+    return sent.filter(F.col("created_at") < ts_lit(day_end)).drop("created_at")
 
 
 # New accounts and notifications -------------------------------------------
@@ -273,8 +286,9 @@ def stream_reminders(
     """Run the reminder jobs on each batch of ticks, carrying flags across batches.
 
     Within a batch the three-hour reminder runs over all of the batch's ticks
-    at once (each booking at its first due tick). Flags and stored rebook
-    reminders written by earlier batches are applied before a batch runs.
+    at once (each booking at the first of them at which it is due). Flags,
+    daily dates and stored rebook reminders written by earlier batches are
+    applied before a batch runs.
     Rendered chat texts go to ``outbox``; rebook reminders are stored as
     inbox rows in ``rebooks``.
     """
@@ -293,7 +307,7 @@ def stream_reminders(
             return
         flagged = _earlier(spark, out, "flags", batch_id, "id string, flag string")
         b = N.flag_reminded(bookings, flagged.filter(F.col("flag") == "3h").select("id"))
-        due = N.upcoming_due(b, got[0], got[-1]).persist()
+        due = N.due_at_ticks(b, batch).persist()
         msgs = N.upcoming_messages(due, barbers, clients).select(
             "tick", F.lit("upcoming").alias("kind"), "booking_id", "recipient_id", "recipient_role"
         )
@@ -303,7 +317,10 @@ def stream_reminders(
         flags = due.select("id", F.lit("3h").alias("flag"))
         for t in got:
             if t.time() == daily_at:
-                daily = N.daily_reminders(bookings, clients, t).filter(F.col("sent"))
+                today = flagged.filter(F.col("flag") == t.date().isoformat()).select("id")
+                open_today = bookings.join(today, "id", "left_anti")
+                flags = flags.unionByName(N.daily_due(open_today, t).select("id", F.lit(t.date().isoformat()).alias("flag")))
+                daily = N.daily_reminders(open_today, clients, t).filter(F.col("sent"))
                 texts = texts.unionByName(
                     CT.render_daily(daily, clients, site_url).select(
                         "booking_id", F.lit("client").alias("recipient_role"), "recipient_id", "chat_id", "text", "buttons"
@@ -339,6 +356,8 @@ def stream_reminders(
 # Chat updates --------------------------------------------------------------
 
 CHAT_OUT_SCHEMA = "update_id long, seq long, kind string, outcome string"
+#: Neighbouring update ids whose record lies in one folder.
+UPDATES_IN_RANGE = 100_000
 
 
 HOLDER_SCHEMA = "chat_id long, role string, user_id string, _pos struct<received_at:timestamp,seq:bigint>"
@@ -363,8 +382,9 @@ def _earlier_with_batch(spark: SparkSession, out: str, part: str, batch_id: int,
 def stream_chat_updates(spark: SparkSession, data_dir: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Process chat updates once per update id: link chats, capture names.
 
-    Repeats are dropped against the ids seen in the last two days (repeats
-    arrive within minutes; the seen ids are partitioned by day). Each batch is
+    Repeats are dropped against all ids seen before, which are stored by
+    range, so that a batch reads only the ranges of its own ids. The highest
+    id processed is kept in ``offsets``. Each batch is
     decided against three small state tables written by earlier batches:
     the codes already used, the current holder of every linked chat (a
     snapshot rewritten per batch, bounded by the number of profiles), and
@@ -378,14 +398,11 @@ def stream_chat_updates(spark: SparkSession, data_dir: str, out: str, files_per_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("update_id", K.update_id_of(F.col("payload")))
-        start = keyed.agg(F.min("received_at").alias("t")).first().t
-        if start is None:
+        if keyed.isEmpty():
             return
-        # Repeats of an update arrive within minutes, so only the ids seen on
-        # the last two days are compared; the day partitions prune the rest.
-        since = (start - dt.timedelta(days=1)).date()
-        seen = _earlier_with_batch(spark, out, "seen", batch_id, "update_id long, day date")
-        done = seen.filter(F.col("day") >= F.lit(since.isoformat()).cast("date")).select("update_id")
+        id_range = F.expr(f"update_id div {UPDATES_IN_RANGE}").alias("id_range")
+        seen = _earlier(spark, out, "seen", batch_id, "update_id long, id_range long")
+        done = seen.join(keyed.select(id_range).distinct(), "id_range", "left_semi").select("update_id")
         firsts = (
             keyed.filter(F.col("update_id").isNotNull())
             .join(done, "update_id", "left_anti")
@@ -416,9 +433,12 @@ def stream_chat_updates(spark: SparkSession, data_dir: str, out: str, files_per_
             )
         )
         result.write.mode("overwrite").parquet(_batch_dir(out, "processed", batch_id))
-        firsts.select("update_id", F.to_date("received_at").alias("day")).write.mode("overwrite").partitionBy(
-            "day"
-        ).parquet(_batch_dir(out, "seen", batch_id))
+        firsts.select("update_id", id_range).write.mode("overwrite").partitionBy("id_range").parquet(
+            _batch_dir(out, "seen", batch_id)
+        )
+        firsts.agg(F.max("update_id").alias("update_id")).write.mode("overwrite").parquet(
+            _batch_dir(out, "offsets", batch_id)
+        )
         decided.filter(F.col("outcome") == "linked").select("code").write.mode("overwrite").parquet(
             _batch_dir(out, "used_codes", batch_id)
         )
