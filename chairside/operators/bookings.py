@@ -369,34 +369,27 @@ def mark_no_shows(commands: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def apply_barber_marks(bookings: DataFrame, commands: DataFrame, barbers: DataFrame) -> DataFrame:
-    """Bookings after the successful complete and no_show commands."""
-    done = complete_bookings(commands, bookings, barbers).filter(F.col("outcome") == "ok").select(
-        F.col("booking_id").alias("_id"), F.lit("completed").alias("_st"),
-        F.col("service_price").alias("_price"), F.col("completed_at").alias("_at"),
-        F.col("commission_amount").alias("_fee"),
-    )
-    missed = mark_no_shows(commands, bookings).filter(F.col("outcome") == "ok").select(
-        F.col("booking_id").alias("_id"), F.lit("no_show").alias("_st"),
-        F.lit(None).cast("int").alias("_price"), F.lit(None).cast("timestamp").alias("_at"),
-        F.lit(None).cast("int").alias("_fee"),
-    )
-    ch = done.unionByName(missed)
-    j = bookings.join(ch, bookings["id"] == ch["_id"], "left")
-    hit = F.col("_id").isNotNull()
-    comp = F.col("_st") == "completed"
-    return j.select(
+def with_marks(bookings: DataFrame, marks: DataFrame, status: str) -> DataFrame:
+    """Bookings with ``status`` where a mark succeeded, and the price, time and commission that it carries."""
+    values = [c for c in ("service_price", "completed_at", "commission_amount") if c in marks.columns]
+    ok = marks.filter(F.col("outcome") == "ok").select(
+        F.col("booking_id").alias("id"), F.struct(F.lit(status).alias("status"), *values).alias("_mark")
+    )
+    hit = F.col("_mark").isNotNull()
+    return bookings.join(ok, "id", "left").select(
         *[
-            (F.when(hit, F.col("_st")).otherwise(F.col(c)).alias(c) if c == "status"
-             else F.when(hit & comp, F.col("_price")).otherwise(F.col(c)).alias(c) if c == "service_price"
-             else F.when(hit & comp, F.col("_at")).otherwise(F.col(c)).alias(c) if c == "completed_at"
-             else F.when(hit & comp, F.col("_fee")).otherwise(F.col(c)).alias(c) if c == "commission_amount"
-             else F.col(c))
+            F.when(hit, F.col(f"_mark.{c}")).otherwise(F.col(c)).alias(c) if c in ("status", *values) else F.col(c)
             for c in bookings.columns
         ]
     )
 
 
+def apply_barber_marks(bookings: DataFrame, commands: DataFrame, barbers: DataFrame) -> DataFrame:
+    """Bookings after the successful complete and no_show commands."""
+    completed = with_marks(bookings, complete_bookings(commands, bookings, barbers), "completed")
+    return with_marks(completed, mark_no_shows(commands, bookings), "no_show")
+
+
 def penalty_totals(clients: DataFrame, changes: DataFrame, no_shows: DataFrame) -> DataFrame:
     """New penalty points per client: no-show marks and late client cancels."""
     ns = (

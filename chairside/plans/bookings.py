@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chairside.functions.expressions import local_when_text
 from chairside.operators import bookings as B
+from chairside.plans import publish
 from chairside.sources import changes as C
-from chairside.sources.tables import load_bookings, prepare_session, read_table
+from chairside.sources.tables import load_bookings, prepare_session, read_table, write_table
 
 EXPORT_TIME = dt.datetime(2026, 2, 15, 9, 0, 0)
 
@@ -30,9 +31,20 @@ def run_authorize_booking_inserts(spark: SparkSession, data_dir: str) -> DataFra
     return B.authorize_booking_inserts(read_table(spark, data_dir, "commands"), load_bookings(spark, data_dir))
 
 
-def run_admit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _admitted(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Decide all requests; write the outcomes and the accepted requests as new pending bookings."""
+    commands, bookings = read_table(spark, data_dir, "commands"), load_bookings(spark, data_dir)
+    outcomes = publish.stored(B.admit_bookings(commands, bookings), f"{out}/outcomes")
+    added = B.accepted_as_bookings(
+        commands, outcomes, read_table(spark, data_dir, "client_profiles"), read_table(spark, data_dir, "services")
+    )
+    return outcomes, publish.insert_into(bookings, added, out, "bookings")
+
+
+def run_admit_bookings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Admit requests in order; accepted ones are written as bookings to append."""
     prepare_session(spark)
-    return B.admit_bookings(read_table(spark, data_dir, "commands"), load_bookings(spark, data_dir))
+    return _admitted(spark, data_dir, publish.output_folder(spark, out, "admit-bookings"))[0]
 
 
 def run_snapshot_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +56,24 @@ def run_snapshot_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_booking_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit requests in order, copy their details, and word the inquiry."""
+def run_booking_intake(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Admit requests in order, copy their details, and word the inquiry.
+
+    Writes the new bookings and one inbox row for the barber of each.
+    """
     prepare_session(spark)
-    commands = read_table(spark, data_dir, "commands")
-    outcomes = B.admit_bookings(commands, load_bookings(spark, data_dir))
+    out = publish.output_folder(spark, out, "booking-intake")
+    outcomes, added = _admitted(spark, data_dir, out)
+    asked = added.select(
+        F.col("id").alias("booking_id"), "barber_id", "service_label",
+        local_when_text(F.col("start_time")).alias("when_text"), "created_at",
+    )
+    publish.insert_into(
+        read_table(spark, data_dir, "notifications"),
+        publish.inbox_rows(asked, "booking_inquiry", "barber_id"), out, "notifications",
+    )
     snap = B.snapshot_bookings(
-        B.book_requests(commands),
+        B.book_requests(read_table(spark, data_dir, "commands")),
         read_table(spark, data_dir, "client_profiles"),
         read_table(spark, data_dir, "services"),
     )
@@ -60,16 +83,27 @@ def run_booking_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_complete_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_complete_bookings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Settle completions and write the bookings with their new status, price, time and commission."""
     prepare_session(spark)
-    return B.complete_bookings(
-        read_table(spark, data_dir, "commands"), load_bookings(spark, data_dir), read_table(spark, data_dir, "barbers")
+    out = publish.output_folder(spark, out, "complete-bookings")
+    bookings = load_bookings(spark, data_dir)
+    marks = publish.stored(
+        B.complete_bookings(read_table(spark, data_dir, "commands"), bookings, read_table(spark, data_dir, "barbers")),
+        f"{out}/result",
     )
+    write_table(B.with_marks(bookings, marks, "completed"), f"{out}/bookings")
+    return marks
 
 
-def run_mark_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mark_no_shows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Settle no-show marks and write the bookings with their new status."""
     prepare_session(spark)
-    return B.mark_no_shows(read_table(spark, data_dir, "commands"), load_bookings(spark, data_dir))
+    out = publish.output_folder(spark, out, "mark-no-shows")
+    bookings = load_bookings(spark, data_dir)
+    marks = publish.stored(B.mark_no_shows(read_table(spark, data_dir, "commands"), bookings), f"{out}/result")
+    write_table(B.with_marks(bookings, marks, "no_show"), f"{out}/bookings")
+    return marks
 
 
 def run_penalty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +140,19 @@ def run_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.booking_changes(read_table(spark, data_dir, "booking_versions"))
 
 
-def run_conform_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_conform_bookings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the bookings as declared, and return them."""
     prepare_session(spark)
-    return load_bookings(spark, data_dir)
+    return publish.stored(load_bookings(spark, data_dir), f"{publish.output_folder(spark, out, 'conform-bookings')}/bookings")
 
 
-def run_apply_booking_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_apply_booking_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the next booking snapshot from the change log, and return it."""
     prepare_session(spark)
-    return C.apply_booking_versions(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "booking_versions"))
+    following = C.apply_booking_versions(
+        read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "booking_versions")
+    )
+    return publish.stored(following, f"{publish.output_folder(spark, out, 'apply-versions')}/bookings")
 
 
 def run_insert_missing_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,41 @@
 """Publishing steps: turn job results into the next state of the tables.
 
 Each function returns the rows to write, or writes them to a folder it is
-given. Writes go to a fresh folder or overwrite only the partition they own,
-so a rerun replaces its own output and never appends twice.
+given. Nothing that lies there is replaced: tables go to new folders, and
+logs (findings, poll offsets) only gain rows that they lack.
+
+A job's output folder holds ``result`` (the rows that the job returns), each
+changed table whole under its own name, and rows to append to a table under
+``inserts/<table>``, so that adding a few rows never rewrites a large table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.sources import schemas
-from chairside.sources.tables import TABLE_DEFAULTS, EMPTY_LIST_DEFAULTS, path_exists, write_table
+from chairside.sources.tables import conform_table, fresh_path, path_exists, write_table
+
+
+def output_folder(spark: SparkSession, out: str | None, job: str) -> str:
+    """The folder a job writes to: the one it is given, or a new one in the shared work folder."""
+    return out or fresh_path(spark, job)
+
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and go on from the files, so that they are computed once."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, path))
 
-def inbox_rows(rows: DataFrame, kind: str, recipient: str, message: str | None = None) -> DataFrame:
+
+def insert_into(present: DataFrame, rows: DataFrame, out: str, table: str) -> DataFrame:
+    """Write those rows whose id the table lacks, in the table's columns, and return them."""
+    fresh = conform_table(rows, table).dropDuplicates(["id"]).join(present.select("id"), "id", "left_anti")
+    return stored(fresh, f"{out}/inserts/{table}")
+
+
+def inbox_rows(rows: DataFrame, kind: str | Column, recipient: str, message: str | None = None) -> DataFrame:
     """Inbox notifications for job rows, with ids that a rerun reproduces.
 
     ``rows`` carries ``booking_id``, the recipient column, ``created_at``
@@ -46,63 +65,50 @@ def add_notifications(notifications: DataFrame, new_rows: DataFrame) -> DataFram
     return notifications.unionByName(fresh.select(*notifications.columns))
 
 
-def _as_table(rows: DataFrame, table: str) -> DataFrame:
-    """Project rows onto a table's declared columns, defaults filled."""
-    defaults = TABLE_DEFAULTS.get(table, {})
-    lists = EMPTY_LIST_DEFAULTS.get(table, [])
-    cols = []
-    for f in schemas.TABLES[table].fields:
-        value = F.col(f.name) if f.name in rows.columns else F.lit(None)
-        if f.name in defaults:
-            value = F.coalesce(value, F.lit(defaults[f.name]))
-        elif f.name in lists:
-            value = F.coalesce(value, F.array())
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return rows.select(*cols)
+PROFILE_TABLES = {"barber": "barbers", "client": "client_profiles", "owner": "owners"}
+
+
+def new_profiles(created: DataFrame, at: dt.datetime) -> dict[str, DataFrame]:
+    """Rows for each profile table from the columns of ``profiles_from_signups``."""
+    stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    base = created.withColumnRenamed("user_id", "id").withColumn("created_at", stamp).withColumn("updated_at", stamp)
+    return {table: conform_table(base.filter(F.col("profile") == kind), table) for kind, table in PROFILE_TABLES.items()}
 
 
 def insert_profiles(
     created: DataFrame, barbers: DataFrame, clients: DataFrame, owners: DataFrame, at: dt.datetime
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Insert backfilled or repaired profiles into their tables; existing ids stay.
-
-    ``created`` has the columns of ``profiles_from_signups``.
-    """
-    stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-    base = created.withColumnRenamed("user_id", "id").withColumn("created_at", stamp).withColumn("updated_at", stamp)
+    """Insert backfilled or repaired profiles into their tables; existing ids stay."""
+    rows = new_profiles(created, at)
 
-    def add(table_df: DataFrame, profile: str, table: str) -> DataFrame:
-        rows = _as_table(base.filter(F.col("profile") == profile), table)
-        return table_df.unionByName(rows.join(table_df.select("id"), "id", "left_anti"))
+    def add(present: DataFrame, table: str) -> DataFrame:
+        return present.unionByName(rows[table].join(present.select("id"), "id", "left_anti"))
 
-    return add(barbers, "barber", "barbers"), add(clients, "client", "client_profiles"), add(owners, "owner", "owners")
+    return add(barbers, "barbers"), add(clients, "client_profiles"), add(owners, "owners")
 
 
 def store_poll_offset(spark: SparkSession, kept: DataFrame, state_path: str, previous: int) -> int:
     """Store the new high-water mark after a batch; an empty batch keeps the old one.
 
-    Returns the offset now stored. The state is one row, rewritten whole.
+    Returns the offset now stored, the largest in the state: each batch adds one row.
     """
     top = kept.agg(F.max("new_offset").alias("o")).first().o
     offset = previous if top is None else int(top)
     if top is not None or not path_exists(spark, state_path):
-        spark.createDataFrame([(1, offset)], "id short, last_update_id long").write.mode("overwrite").parquet(
+        spark.createDataFrame([(1, offset)], "id short, last_update_id long").write.mode("append").parquet(
             state_path
         )
     return offset
 
 
-def write_findings(findings: DataFrame, path: str, run_date: dt.date) -> None:
-    """Write the audit findings under their run date, replacing that date only."""
+def write_findings(findings: DataFrame, path: str, run_date: dt.date) -> DataFrame:
+    """Add the audit findings of a date to the log, but for those it has for that date; returns them all."""
     spark = findings.sparkSession
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        findings.withColumn("run_date", F.lit(run_date.isoformat()).cast("date")).write.mode(
-            "overwrite"
-        ).partitionBy("run_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    dated = findings.withColumn("run_date", F.lit(run_date.isoformat()).cast("date"))
+    if path_exists(spark, path):
+        dated = dated.join(spark.read.schema(dated.schema).parquet(path), dated.columns, "left_anti").select(dated.columns)
+    dated.write.mode("append").partitionBy("run_date").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).filter(F.col("run_date") == F.lit(run_date))
 
 
 def apply_owner_roster(barbers: DataFrame, roster: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chairside.operators import access as V
 from chairside.operators import analytics as R
 from chairside.operators import quality as Q
+from chairside.plans import publish
 from chairside.sources.tables import load_bookings, prepare_session, read_table
 
 EXPORT_TIME = dt.datetime(2026, 2, 15, 9, 0, 0)
@@ -112,9 +113,13 @@ def run_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.unique_violations(quality_tables(spark, data_dir))
 
 
-def run_nightly_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_nightly_quality_audit(
+    spark: SparkSession, data_dir: str, run_date: dt.date = EXPORT_TIME.date(), out: str | None = None
+) -> DataFrame:
+    """Run all quality checks, and log the findings under the date of the run."""
     prepare_session(spark)
-    return Q.quality_findings(quality_tables(spark, data_dir))
+    path = f"{publish.output_folder(spark, out, 'quality-audit')}/findings"
+    return publish.write_findings(Q.quality_findings(quality_tables(spark, data_dir)), path, run_date).drop("run_date")
 
 
 def run_visible_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

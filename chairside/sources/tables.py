@@ -137,14 +137,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write a table to a new folder and publish it by a marker written last.
 
     Readers look for ``_PUBLISHED``; a crashed write leaves no marker, so a
-    half-written snapshot is never read as complete.
+    half-written snapshot is never read as complete. A folder that exists is
+    left alone, and the write fails.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     spark = df.sparkSession
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.text(
         f"{path}/_PUBLISHED"
     )
     return path

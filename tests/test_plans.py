@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import pytest
 
-from chairside.plans import accounts, bookings, linking, payments, reminders, reports
+from chairside.plans import accounts, bookings, linking, payments, publish, reminders, reports
+from chairside.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -55,9 +56,23 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Collects the plans of the tables that a job writes."""
+    found, write = [], tables.write_table
+
+    def noted(df, *args):
+        found.append(plan_text(df))
+        return write(df, *args)
+
+    for module in (publish, accounts, bookings, linking, reminders):
+        monkeypatch.setattr(module, "write_table", noted)
+    return found
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_no_python_and_no_pair_joins(spark, sf_dir, name):
-    text = plan_text(JOBS[name](spark, sf_dir))
+def test_no_python_and_no_pair_joins(spark, sf_dir, plans, name):
+    text = "\n".join([plan_text(JOBS[name](spark, sf_dir)), *plans])
     assert not any(n in text for n in PYTHON_NODES), name
     assert not any(n in text for n in PAIR_NODES), name
 
@@ -68,8 +83,15 @@ def test_review_fanout_is_the_only_nested_loop(spark, sf_dir):
     assert not any(n in text for n in PYTHON_NODES)
 
 
-def test_scans_are_pruned_and_filtered(spark, sf_dir):
-    df = reminders.run_rebook_reminders(spark, sf_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
+def test_payment_bodies_are_parsed_once(spark, sf_dir, plans):
+    payments.run_payment_reconciliation_report(spark, sf_dir)
+    parsing = [text for text in plans if "variant" in text.lower()]
+    assert len(parsing) == 1
+    assert parsing[0].count("FileScan parquet") == 1
+
+
+def test_scans_are_pruned_and_filtered(spark, sf_dir, plans):
+    reminders.run_rebook_reminders(spark, sf_dir)
+    text = plans[0]
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,rebook_reminder)" in text
     assert "ReadSchema: struct<client_id:string,type:string,related_booking_id:string,created_at:timestamp>" in text
