@@ -25,6 +25,12 @@ from chairside.llm.words import slices, words_of
 DIMENSIONS, DEPTH = 4, 15
 #: A space before a visible character always begins a new token, so the text can be cut there.
 CUT = re.compile(r" (?=\S)")
+#: A space that does not begin a token.
+WIDE = re.compile(r" (?!\S)")
+#: Where white space follows a visible character.
+BORDER = re.compile(r"(?<=\S)(?=\s)")
+#: How byte-level tokens write a space, and how many new pieces are encoded in one go.
+SPACE, TOGETHER = "Ġ", 2000
 #: Pieces of text whose ids one Python worker remembers.
 REMEMBERED = 700_000
 
@@ -80,19 +86,43 @@ class TokenIds:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.tails: dict[str, bytes] = {}
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.begins[number] = token.startswith(SPACE)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces; those without white space are encoded many at a time.
+
+        In a row of such pieces, each begins at the only token of it that begins with a space. White space
+        after a visible character begins a new token too, so the other pieces are put together from parts.
+        """
+        spaced = {x: BORDER.split(x) for x in pieces if len(x.split()) != 1 or x[-1].isspace()}
+        tails = list({tail for x in spaced.values() for tail in x[1:]}.difference(self.tails))
+        self.tails.update(zip(tails, (x.tobytes() for x in self._encoded(tails)), strict=True))
+        pieces = pieces.difference(spaced).union(x[0] for x in spaced.values()).difference(self.known)
+        plain = list(pieces)
+        for k in range(0, len(plain), TOGETHER):
+            row = plain[k : k + TOGETHER]
+            ids = self._encoded([" " + " ".join(row)])[0]
+            ends = np.append(np.flatnonzero(self.begins[ids]), len(ids)) * 4
+            data, ends = ids.tobytes(), ends.tolist()
+            self.known.update(zip(row, (data[i:j] for i, j in zip(ends, ends[1:])), strict=True))
+        for piece, (head, *rest) in spaced.items():
+            self.known[piece] = self.known[head] + b"".join(map(self.tails.__getitem__, rest))
 
     def of(self, texts: list[str]) -> list[bytes]:
-        pieces = [CUT.split(text) for text in texts]
+        pieces = [CUT.split(text) if WIDE.search(text) else text.split(" ") for text in texts]
         heads = self._encoded([x[0] for x in pieces])
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({piece for x in pieces for piece in x[1:] if piece not in self.known})
-        self.known.update(zip(new, self._encoded([" " + piece for piece in new]), strict=True))
+        if len(self.known) + len(self.tails) > REMEMBERED:
+            self.known, self.tails = {}, {}
+        rest = [x[1:] for x in pieces]
+        self._learn(set().union(*rest).difference(self.known))
         find = self.known.__getitem__
-        return [head + b"".join(map(find, x[1:])) for head, x in zip(heads, pieces, strict=True)]
+        return [head.tobytes() + b"".join(map(find, x)) for head, x in zip(heads, rest, strict=True)]
 
 
 @lru_cache(maxsize=1)

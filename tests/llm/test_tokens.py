@@ -66,3 +66,11 @@ def test_encoded_documents_decode_to_themselves(docs, no_docs, rows):
     found = {r.doc_id: r for r in encode_documents(docs, file).collect()}
     assert {i: r.text for i, r in found.items()} == {i: t or "" for i, t in rows}
     assert found[24].ids == [] and encode_documents(no_docs, file).count() == 0
+
+
+def test_remembered_pieces_give_the_tokenizers_own_ids():
+    own = token_ids(_file("byte_bpe_50k.json"))
+    texts = ["", " ", "  a", "a  b", "a \n b", "a\n b ", "one.\nTwo  three", "a\tb \tc", "x\x1cy \x1cz", "Ġ a Ġb", "é 🙂 🙂a", "don't 'll"]
+    for _ in range(2):
+        found = own.of(texts)
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [own.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
