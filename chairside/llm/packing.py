@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from chairside.llm.shared import saved
 from chairside.llm.words import slices, words_of
 
 DIMENSIONS, DEPTH = 4, 15
@@ -185,9 +186,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
     sequence). A null or empty text is a document of ``end_id`` alone; repeated rows are packed each.
     ``tokenizer_file`` must lie at the same path on every worker.
     """
+    # Sorting by range reads its input twice: once for the borders and once to deal the rows.
+    placed = saved(docs.select("doc_id", "text", curve_place("text").alias("place")), "placed")
     return (
-        docs.select("doc_id", "text", curve_place("text").alias("place"))
-        .repartitionByRange("place", "doc_id")
+        placed.repartitionByRange("place", "doc_id")
         .sortWithinPartitions("place", "doc_id", "text")
         .select("doc_id", "text")
         .mapInArrow(
