@@ -51,8 +51,8 @@ ENTITY = re.compile(
     rf"|(?:\b(?:{'|'.join(TITLES)})\b\.? )(?P<titled>{_NAME}(?: {_NAME})?)"
     rf"|(?P<name>\b(?:{'|'.join(LIST_OF)}) {_NAME})"
 )
-#: Texts without this hold no entity.
-HINT = rf"[0-9@]|[:=]|\b(?:{'|'.join([*TITLES, *LIST_OF])})\b"
+#: Texts without this hold no entity. Arrow searches for it, whose word limits know ASCII letters only, so it has none.
+HINT = "|".join(["[0-9@:=]", "AKIA", *TITLES, *LIST_OF])
 
 
 class Cycle:
