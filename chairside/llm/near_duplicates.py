@@ -231,7 +231,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         seen = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
         pairs = saved(pairs.join(seen, ["a", "b"], "left_anti"), "tried")
         if pairs.isEmpty():
-            break
+            continue
         tried = tried.unionByName(pairs)
         more = saved(confirmed(docs, pairs, percent), "confirmed")
         if not more.isEmpty():

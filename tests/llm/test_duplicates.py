@@ -10,6 +10,7 @@ import pyarrow as pa
 from chairside.llm.near_duplicates import near_duplicates, shingle_sets
 from chairside.llm.repeated_passages import cleaned, without_repeats
 from chairside.llm.shared import components
+from tests.llm.conftest import made_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -32,6 +33,16 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert group[20] == 0 and group[21] == 1 and group[22] == 22
 
 
+def test_near_duplicates_try_every_partner_in_a_small_table(spark):
+    """The third text looks more like the first, which it is not near enough to, than like the second, which it is."""
+    words = made_text(226, 400).split(" ")
+    second = ["changed" if k % 33 == 20 and k < 200 else "other" if k % 33 == 4 and 200 < k < 350 else w for k, w in enumerate(words)]
+    third = ["changed" if k % 33 == 20 else w for k, w in enumerate(words)]
+    texts = [(k, " ".join(x)) for k, x in enumerate((words, second, third))]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [0, 0, 0]
+
+
 def test_near_duplicates_of_repeated_rows_and_of_nothing(docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
     twice = near_duplicates(docs.union(docs)).collect()
