@@ -1,7 +1,9 @@
 """The probability of a text under a small causal self-attention model, beside one that only counts words.
 
 The attention model is written in numpy. It reads subword ids and predicts the class of the next one; which
-member of the class follows is taken from counts over all documents to learn from. A text is read in
+member of the class follows is taken from counts over all documents to learn from. Each round of training takes
+another part of these documents: every task goes on from the same weights, and the mean of their changes makes
+the next ones. A text is read in
 overlapping windows, many at a time, and each id is scored once, in the first window that gives it enough
 context. The plain score counts words over the same documents; texts and counts meet in a join on the word.
 """
@@ -26,9 +28,12 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Ids in a window and how far the next one moves on.
 WIDTH, STEP = 64, 48
 CLASSES, SIZE = 128, 24
-#: Documents that the attention weights are trained on at most, and windows in a step of training or scoring.
-SAMPLE, TRAINED_AT_ONCE, SCORED_AT_ONCE = 1500, 64, 256
-PASSES, RATE = 2, 0.004
+#: Windows in a step of training or scoring.
+TRAINED_AT_ONCE, SCORED_AT_ONCE = 64, 256
+#: How often training reads all documents, and in how many rounds each time.
+PASSES, ROUNDS, RATE = 2, 4, 0.004
+#: Pieces in which the tasks' results are added up.
+BLOCKS = 64
 REMEMBERED = 600_000
 #: Stands for the end of a text among the hashed words.
 END_WORD = 0
@@ -119,43 +124,101 @@ class Attention:
         return own | {"ids": d_ids, "places": dx.sum(axis=0), "bias": dy.sum(axis=(0, 1))[None]}
 
 
-def group_ids(texts: list[np.ndarray], n_ids: int) -> np.ndarray:
-    """Put ids with like neighbours into one class; ids that the texts lack share the last class."""
-    joined, r = np.concatenate(texts), np.random.default_rng(4)
-    sides, near = r.normal(size=(2, n_ids, 32)).astype(np.float32), np.zeros((n_ids, 64), np.float32)
-    np.add.at(near[:, :32], joined[1:], sides[0][joined[:-1]])
-    np.add.at(near[:, 32:], joined[:-1], sides[1][joined[1:]])
-    size = np.bincount(joined, minlength=n_ids)
-    seen = np.flatnonzero(size)
-    near = near[seen] / (size[seen, None] + 3)
-    centres = near[np.argsort(-size[seen], kind="stable")[: CLASSES - 1]]
+def summed(texts: DataFrame, ranks_file: str, work: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray:
+    """Add up, place by place, the long arrays that ``work`` makes from the ids of each partition's texts."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = subwords(ranks_file)
+        parts = (part for whole in batches for part in slices(whole, size=1 << 19) if len(part))
+        for k, x in enumerate(np.array_split(work([own.of(t) for t in part.column("text").to_pylist()] for part in parts), BLOCKS)):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([x.astype("<f4").tobytes()])], ["block", "sums"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), "<f4").astype(float) for x in rows.column("sums"))
+        return pa.table({"block": rows.column("block")[:1], "sums": [total.astype("<f4").tobytes()]})
+
+    form = "block int, sums binary"
+    found = texts.select("text").mapInArrow(blocks, form).groupBy("block").applyInArrow(add, form).toArrow().sort_by("block")
+    return np.frombuffer(b"".join(found.column("sums").to_pylist()), "<f4")
+
+
+def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    order = np.argsort(at, kind="stable")
+    which, first = np.unique(at[order], return_index=True)
+    to[which] += np.add.reduceat(rows[order], first)
+
+
+def _neighbours(n_ids: int) -> Callable:
+    """For each id the sum of random vectors that stand for the ids before and after it."""
+
+    def work(parts: Iterator[list[np.ndarray]]) -> np.ndarray:
+        sides = np.random.default_rng(4).normal(size=(2, n_ids, 32)).astype(np.float32)
+        near = np.zeros((2, n_ids, 32), np.float32)
+        for texts in parts:
+            joined = np.concatenate(texts)
+            _add_rows(near[0], joined[1:], sides[0][joined[:-1]])
+            _add_rows(near[1], joined[:-1], sides[1][joined[1:]])
+        return near.ravel()
+
+    return work
+
+
+def group_ids(near: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Put ids with like neighbours into one class; ids that were never seen join the class nearest to no neighbours."""
+    near = near / (size[:, None] + 3)
+    centres = near[np.argsort(-size, kind="stable")[:CLASSES]]
     for _ in range(10):
         own = ((centres**2).sum(axis=1) - 2 * near @ centres.T).argmin(axis=1)
-        total = np.zeros((len(centres), 64))
-        np.add.at(total, own, near * size[seen, None])
-        weight = np.bincount(own, size[seen], len(centres))[:, None]
+        total = np.zeros((len(centres), near.shape[1]))
+        np.add.at(total, own, near * size[:, None])
+        weight = np.bincount(own, size, len(centres))[:, None]
         centres = np.where(weight > 0, total / np.maximum(1, weight), centres).astype(np.float32)
-    classes = np.full(n_ids, CLASSES - 1)
-    classes[seen] = own
-    return classes
-
-
-def train(texts: list[np.ndarray], classes: np.ndarray) -> Attention:
-    """Fit the attention weights with Adam."""
+    # An id without a count must not have a class of its own, which would never be a target.
+    used = np.flatnonzero(np.bincount(own, size, len(centres)))
+    if len(used):
+        own = used[((centres[used] ** 2).sum(axis=1) - 2 * near @ centres[used].T).argmin(axis=1)]
+    return own
+
+
+def _changes(model: Attention, classes: np.ndarray, rate: float) -> Callable:
+    """Fit the weights to one partition with Adam: their changes times the steps behind them, and these steps."""
+
+    def work(parts: Iterator[list[np.ndarray]]) -> np.ndarray:
+        own = Attention({k: x.copy() for k, x in model.weights.items()})
+        first, second = ({k: np.zeros_like(x) for k, x in own.weights.items()} for _ in range(2))
+        step, met, r = 0, np.zeros(len(classes), np.float32), np.random.default_rng(3)
+        for texts in parts:
+            ids, after, counted, _ = windows(texts)
+            order = r.permutation(len(ids))
+            for at in (order[k : k + TRAINED_AT_ONCE] for k in range(0, len(order), TRAINED_AT_ONCE)):
+                step += 1
+                now = rate * (1 - 0.98**step) ** 0.5 / (1 - 0.9**step)
+                seen = np.unique(ids[at])
+                met[seen] += 1
+                for name, slope in own.slopes(ids[at], classes[after[at]], counted[at]).items():
+                    rows = seen if name == "ids" else slice(None)
+                    first[name][rows] += 0.1 * (slope[rows] - first[name][rows])
+                    second[name][rows] += 0.02 * (slope[rows] ** 2 - second[name][rows])
+                    own.weights[name][rows] -= now * first[name][rows] / (np.sqrt(second[name][rows]) + 1e-8)
+        changes = [(x - model.weights[k]) * (met[:, None] if k == "ids" else step) for k, x in own.weights.items()]
+        return np.concatenate([*(x.ravel() for x in changes), met, [step]])
+
+    return work
+
+
+def train(learned: DataFrame, ranks_file: str, classes: np.ndarray) -> Attention:
+    """Fit the attention weights to all texts, in rounds that average what the tasks learn."""
     model = Attention.new(len(classes))
-    ids, after, counted, _ = windows(texts)
-    first = {k: np.zeros_like(x) for k, x in model.weights.items()}
-    second, step, r = {k: np.zeros_like(x) for k, x in first.items()}, 0, np.random.default_rng(3)
-    steps = PASSES * -(-len(ids) // TRAINED_AT_ONCE)
-    for _ in range(PASSES):
-        order = r.permutation(len(ids))
-        for at in (order[k : k + TRAINED_AT_ONCE] for k in range(0, len(order), TRAINED_AT_ONCE)):
-            step += 1
-            rate = RATE * (1 - step / (steps + 1)) * (1 - 0.98**step) ** 0.5 / (1 - 0.9**step)
-            for name, slope in model.slopes(ids[at], classes[after[at]], counted[at]).items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.02 * (slope**2 - second[name])
-                model.weights[name] -= rate * first[name] / (np.sqrt(second[name]) + 1e-8)
+    for k in range(PASSES * ROUNDS):
+        part = learned.filter(F.expr(f"pmod(xxhash64(doc_id), {ROUNDS}) = {k % ROUNDS}"))
+        found = summed(part, ranks_file, _changes(model, classes, RATE * (1 - k / (PASSES * ROUNDS))))
+        if not len(found):
+            continue
+        met, steps, at = found[-len(classes) - 1 : -1, None], found[-1], 0
+        for name, weight in model.weights.items():
+            change = found[at : at + weight.size].reshape(weight.shape)
+            model.weights[name] = weight + change / np.maximum(1, met if name == "ids" else steps)
+            at += weight.size
     return model
 
 
@@ -231,14 +294,15 @@ def attention_scores(docs: DataFrame, learned: DataFrame, ranks_file: str) -> Da
     words = counts.filter("is_word").select(F.col("key").alias("word"), F.col("n").alias("c"))
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
 
-    chosen = saved(learned.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE), "chosen")
-    own = subwords(ranks_file)
-    sample = [own.of(row.text) for row in learned.join(chosen.distinct(), "doc_id").sort("doc_id").toLocalIterator()] or [own.of("")]
-    classes = group_ids(sample, own.end + 1)
-    model = train(sample, classes)
-    often = np.full(own.end + 1, 0.1)
+    n_ids = subwords(ranks_file).end + 1
+    size = np.zeros(n_ids)
     pieces = counts.filter("not is_word").toArrow()
-    often[pieces.column("key").to_numpy()] += pieces.column("n").to_numpy()
+    size[pieces.column("key").to_numpy()] = pieces.column("n").to_numpy()
+    near = summed(learned, ranks_file, _neighbours(n_ids))
+    near = near.reshape(2, n_ids, 32) if len(near) else np.zeros((2, n_ids, 32), np.float32)
+    classes = group_ids(np.concatenate(near, axis=1), size)
+    model = train(learned, ranks_file, classes)
+    often = size + 0.1
     share = np.log(often / np.bincount(classes, often, CLASSES)[classes]).astype(np.float32)
 
     by_words = (
