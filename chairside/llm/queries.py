@@ -14,6 +14,7 @@ from chairside.llm import (
     near_duplicates,
     packing,
     pieces,
+    quality_rules,
     repeated_passages,
     similar_vectors,
     surrogates,
@@ -102,3 +103,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and the text that they decode to."""
     return pieces.encode_documents(_documents(spark, data_dir), tokenizer("piece_bpe_32k.model"))
+
+
+def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document's text looks like in numbers, and whether the rules learned from labels keep it."""
+    judged = quality_rules.judge_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "rule", "kept")
