@@ -6,9 +6,11 @@ likely partners; the low bits of the same minima, packed into a few longs, estim
 partners by counting bits, corrected for bits that agree by chance. Pairs that may pass are confirmed on the
 full sets, and confirmed links join documents into components.
 
-No pairs are listed inside a group that is already joined. First each class meets the best candidate among
-the smallest members of its buckets. Then only classes of one bucket that are still in different
-components are compared, at first the likeliest partner in each other component, at last all that remain.
+No pairs are listed, neither inside a group that is already joined nor between groups. First each class meets
+the best candidate among the smallest members of its buckets. Then those buckets that still hold more than one
+component go to tasks, two blocks of a bucket to each. A task finds by estimate which members may have a
+partner in another component, and a second one compares just these on their full sets. It returns only links
+that join components, so that the rows follow the number of members and not its square.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.llm.shared import components, saved
-from chairside.llm.words import mixed, rolled, slices, words_of
+from chairside.llm.words import SMALL_SLICE, mixed, rolled, slices, words_of
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
@@ -32,8 +34,10 @@ MINIMA = 1024
 BITS = 2
 #: How far below the limit an estimate may lie: five times its standard deviation.
 SLACK = 0.082
-#: Members that one task compares with a copy of the same hub.
+#: Members that one task compares with a copy of the same hub, or with as many others of a bucket.
 MEMBERS = 2000
+#: Shingles of a bucket that go to one task, give or take a document.
+SHINGLES = 4_000_000
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -74,7 +78,14 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
 
 
 def packed_bits(lowest: np.ndarray) -> np.ndarray:
-    """The low bits as longs: first all lowest bits, then all second ones, and so on."""
+    """The low bits as longs: first all lowest bits, then all second ones, and so on.
+
+    Each minimum is scrambled together with the number of its function. Otherwise two shingles that share their low bits
+    would share them under every function, and the sets of short texts would seem less alike than they are.
+    """
+    lowest = (lowest ^ (np.arange(MINIMA, dtype=np.uint32) * np.uint32(0x9E3779B1))) * np.uint32(0x85EBCA6B)
+    lowest = (lowest ^ (lowest >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    lowest ^= lowest >> np.uint32(16)
     planes = [np.packbits((lowest >> np.uint32(k)).astype(np.uint8) & 1, axis=1) for k in range(BITS)]
     return np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.int64)
 
@@ -84,7 +95,7 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in (part for whole in batches for part in slices(whole, size=SMALL_SLICE)):
         sets = shingle_sets(batch.column("text"))
         full = [x for x in sets if len(x)]
         lowest = minima(full) if full else np.empty((0, MINIMA), np.uint32)
@@ -159,6 +170,136 @@ def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+#: One block of a bucket beside another one, sorted by these columns.
+UNIT = ["band", "i", "j"]
+
+
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows with the borders of their units; no unit is cut."""
+    rest: list[pa.RecordBatch] = []
+
+    def cut(table: pa.Table) -> np.ndarray:
+        keys = np.stack([table.column(c).to_numpy() for c in UNIT])
+        return np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [table.num_rows]])
+
+    for batch in batches:
+        last = [batch.column(c)[-1].as_py() for c in UNIT] if batch.num_rows else None
+        if not batch.num_rows or rest and [rest[0].column(c)[0].as_py() for c in UNIT] == last:
+            rest += [batch] if batch.num_rows else []
+            continue
+        table = pa.Table.from_batches([*rest, batch])
+        borders = cut(table)
+        if len(borders) > 2:
+            yield table.slice(0, borders[-2]), borders[:-1]
+        rest = table.slice(borders[-2]).combine_chunks().to_batches()
+    if rest:
+        table = pa.Table.from_batches(rest)
+        yield table, cut(table)
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _promising(percent: int):
+    """Find the members of each unit that may have a partner in another component.
+
+    A pair counts in its first common band only. Bits, bands and sizes decide, so no text is needed yet.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, borders in whole_units(batches):
+            bits, bands = (_matrix(table.column(c)).view(np.uint64) for c in ("bits", "bands"))
+            band = table.column("band").to_numpy().view(np.uint64)
+            node, component, size = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
+            left, right, main = (table.column(c).to_numpy() for c in ("is_left", "is_right", "is_main"))
+            found = np.zeros(len(node), bool)
+            for begin, end in zip(borders[:-1], borders[1:], strict=True):
+                b = begin + np.flatnonzero(right[begin:end])
+                before = int(np.argmax(bands[begin] == band[begin]))
+                ones = begin + np.flatnonzero(left[begin:end])
+                for a in (ones[k : k + 32, None] for k in range(0, len(ones), 32)):
+                    likely = (component[a] != component[b]) & (main[b] | (node[a] < node[b]))
+                    likely &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+                    x, y = np.nonzero(likely)
+                    x, y = a[x, 0], b[y]
+                    new = ~(bands[x, :before] == bands[y, :before]).any(axis=1)
+                    x, y = x[new], y[new]
+                    differ = (bits[x] ^ bits[y]).reshape(len(x), BITS, MINIMA // 64)
+                    agree = 1 - np.bitwise_count(np.bitwise_or.reduce(differ, axis=1)).sum(axis=1) / MINIMA
+                    near = (agree - 0.5**BITS) / (1 - 0.5**BITS) >= percent / 100 - SLACK
+                    found[x[near]] = found[y[near]] = True
+            chosen = table.select([*UNIT, "node", "component", "is_left", "is_right", "is_main"]).filter(pa.array(found))
+            yield from chosen.combine_chunks().to_batches()
+
+    return search
+
+
+def _joining(percent: int):
+    """Compare the members of each unit on their full sets, and return links that join components."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, borders in whole_units(batches):
+            links = []
+            for begin, end in zip(borders[:-1], borders[1:], strict=True):
+                unit = table.slice(begin, end - begin).combine_chunks()
+                node, label = unit.column("node").to_numpy(), unit.column("component").to_numpy().copy()
+                right, main = (unit.column(c).to_numpy() for c in ("is_right", "is_main"))
+                sets = shingle_sets(unit.column("text").combine_chunks())
+                size, begins = np.array([len(x) for x in sets]), np.cumsum([0, *map(len, sets)])
+                known, at = np.unique(np.concatenate(sets), return_inverse=True)
+                own = np.zeros(len(known), np.int64)
+                for a in np.flatnonzero(unit.column("is_left").to_numpy()):
+                    others = right & (label != label[a]) & (main | (node > node[a]))
+                    if not others.any():
+                        continue
+                    own[at[begins[a] : begins[a + 1]]] = 1
+                    shared = np.add.reduceat(own[at], begins[:-1])
+                    own[at[begins[a] : begins[a + 1]]] = 0
+                    for b in np.flatnonzero(others & (100 * shared >= percent * (size[a] + size - shared))):
+                        if label[a] != label[b]:
+                            links.append((node[a], node[b]))
+                            label[label == label[b]] = label[a]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return compare
+
+
+def missing_links(docs: DataFrame, buckets: DataFrame, facts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between components that share a bucket; enough of them to join all that belong together."""
+    placed = buckets.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    largest = (
+        placed.join(facts.select("node", "n_shingles"), "node").groupBy("band", "component")
+        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("band")
+        .agg(
+            F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"),
+            F.ceil(F.greatest(F.sum("size") / MEMBERS, F.sum("shingles") / SHINGLES)).alias("parts"),
+        )
+        .filter("groups > 1")
+    )
+    apart = saved(
+        placed.join(largest, "band").selectExpr(
+            "band", "node", "component", "component = main is_main", "parts", "pmod(xxhash64(node), parts) own"
+        ),
+        "apart",
+    )
+    units = apart.withColumn("x", F.explode(F.expr("sequence(0L, parts - 1)")))
+    kept = ["band", "node", "component", "is_main"]
+    units = (
+        units.selectExpr(*kept, "x i", "own j", "x = own and not is_main is_left", "true is_right")
+        .unionByName(units.filter("not is_main and x <> own").selectExpr(*kept, "own i", "x j", "true is_left", "false is_right"))
+    )
+    dealt = units.join(facts, "node").repartition(*UNIT).sortWithinPartitions(*UNIT)
+    kinds = "band long, i long, j long, node long, component long, is_left boolean, is_right boolean, is_main boolean"
+    promising = saved(dealt.mapInArrow(_promising(percent), kinds), "promising")
+    return (
+        docs.join(promising, F.col("doc_id") == F.col("node"))
+        .select(*promising.columns, "text").repartition(*UNIT).sortWithinPartitions(*UNIT)
+        .mapInArrow(_joining(percent), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Join documents whose sets of five-word shingles overlap by at least ``percent`` of their union.
 
@@ -181,7 +322,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits"))),
         "classes",
     )
-    facts = classes.select("node", "n_shingles", "bits")
+    facts = classes.select("node", "n_shingles", "bits", "bands")
     members = classes.select(F.explode("bands").alias("band"), "node")
     crowded = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).filter("size > 1")
     buckets = saved(members.join(crowded.select("band", "hub"), "band"), "buckets")
@@ -200,43 +341,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("node")
         .agg(F.max_by("hub", F.struct(likeness("l.bits", "r.bits"), -F.col("hub"))).alias("hub"))
     )
-    tried = saved(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")), "tried")
-    links = saved(confirmed(docs, tried, percent), "confirmed")
+    links = saved(confirmed(docs, stars.select(F.col("node").alias("a"), F.col("hub").alias("b")), percent), "confirmed")
     groups = components(links)
 
-    for best_only in (True, False):
-        placed = buckets.join(groups, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")
-        )
-        largest = (
-            placed.groupBy("band", "component").count()
-            .groupBy("band")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-            .filter("groups > 1")
-        )
-        apart = saved(placed.join(largest, "band").join(facts, "node"), "apart")
-        left, right = apart.filter("component <> main").alias("l"), apart.alias("r")
-        pairs = left.join(
-            right,
-            F.expr("l.band = r.band and l.component <> r.component and (r.component = r.main or l.node < r.node)")
-            & likely("l", "r"),
-        )
-        if best_only:
-            pairs = pairs.groupBy("l.node", "r.component").agg(
-                F.max_by("r.node", F.struct(likeness("l.bits", "r.bits"), -F.col("r.node"))).alias("other")
-            )
-            pairs = pairs.select(F.col("node").alias("a"), F.col("other").alias("b"))
-        else:
-            pairs = pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-        seen = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pairs = saved(pairs.join(seen, ["a", "b"], "left_anti"), "tried")
-        if pairs.isEmpty():
-            continue
-        tried = tried.unionByName(pairs)
-        more = saved(confirmed(docs, pairs, percent), "confirmed")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = components(links)
+    more = saved(missing_links(docs, buckets, facts, groups, percent), "confirmed")
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
 
     of_set = classes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return rows.join(of_set, "set_key", "left").select(

@@ -18,21 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.llm.shared import saved
-from chairside.llm.words import LOWER, MIX, Words, mixed, rolled, slices, words_of
+from chairside.llm.words import LOWER, MIX, SMALL_SLICE, Words, mixed, rolled, slices, words_of
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 MARKS = "!?.,;:"
 #: What a text must have at least, and may have at most, before any learned rule is asked.
 BASICS = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
-#: Labelled documents that the rules are learned from at most.
+#: Labelled documents that the rules are learned from at most, give or take a few; of more, a random share.
 LABELLED = 40_000
 #: The share of poor texts among those that a rule rejects, on rows that the rule didn't grow on.
 PRECISION = 0.95
 #: Thresholds tried per statistic, and thresholds that one rule may join.
 CUTS, CONDITIONS = 64, 4
-#: Text turned into arrays at a time.
-SLICE_BYTES = 256 << 10
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoed_words", "n_capitals", "n_marks", "n_digits"]
 #: Shares that rules are made of. None of them drifts with the length of a text, as the share of distinct words would.
@@ -119,7 +117,7 @@ def counted(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole, size=SLICE_BYTES)):
+    for batch in (part for whole in batches for part in slices(whole, size=SMALL_SLICE)):
         found = counted(batch.column("text"))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in found.values())], ["doc_id", *found])
 
@@ -230,10 +228,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     alike, other columns are ignored, and an empty table gives an empty result.
     """
     rows = saved(text_statistics(docs).withColumn("base_failed", F.expr(BASICS)), "statistics")
-    known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = saved(labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")), "labels")
+    share = LABELLED / max(LABELLED, known.count())
     chosen = (
-        rows.filter("not base_failed").dropDuplicates(["doc_id"]).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).select("quality", *SHARES).toPandas()
+        known.filter(F.abs(F.xxhash64("doc_id") / 2.0**63) <= share).join(rows.filter("not base_failed"), "doc_id")
+        .select("doc_id", "quality", *SHARES).toPandas().drop_duplicates("doc_id").sort_values("doc_id")
+        .sample(frac=1, random_state=1, ignore_index=True)
     )
     rules = learned_rules(chosen[list(SHARES)], (chosen["quality"] == 0).to_numpy())
     return rows.withColumn("rule", F.when(~F.col("base_failed"), verdict(rules))).withColumn(

@@ -24,6 +24,8 @@ HALF = np.uint64(32)
 
 #: Bytes of text turned into arrays at a time; a longer document is handled alone.
 SLICE_BYTES = 2 << 20
+#: The same for steps that need many times the text in memory.
+SMALL_SLICE = 256 << 10
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

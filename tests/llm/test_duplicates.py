@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 import pyarrow as pa
+import pytest
 
 from chairside.llm.near_duplicates import near_duplicates, shingle_sets
 from chairside.llm.repeated_passages import cleaned, without_repeats
@@ -33,6 +35,29 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert group[20] == 0 and group[21] == 1 and group[22] == 22
 
 
+def test_short_texts_that_are_just_near_enough_are_linked(spark):
+    """A text of 7 words and the same with one more share 3 of 4 shingles."""
+    pairs = [made_text(1000 + k, 8) for k in range(300)]
+    texts = [x for k, t in enumerate(pairs) for x in ((2 * k, t.rsplit(" ", 1)[0]), (2 * k + 1, t))]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in texts}
+
+
+@pytest.mark.parametrize("members", [4, 2000])
+def test_a_group_of_copies_around_the_limit_equals_all_pairs(spark, monkeypatch, members):
+    monkeypatch.setattr("chairside.llm.near_duplicates.MEMBERS", members)
+    r, base = random.Random(members), made_text(7, 150).split(" ")
+    texts = [" ".join(w if r.random() > share else "edit" for w in base) for share in [0.01, 0.03, 0.05, 0.07, 0.09] * 14]
+    sets = [_shingles(t) for t in texts]
+    near = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = list(range(len(texts)))
+    for _ in texts:
+        for a, b in near:
+            group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [x.component_id for x in sorted(found)] == group and len(set(group)) > 5
+
+
 def test_near_duplicates_try_every_partner_in_a_small_table(spark):
     """The third text looks more like the first, which it is not near enough to, than like the second, which it is."""
     words = made_text(226, 400).split(" ")
