@@ -21,7 +21,7 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 
 def words(text: str) -> Column:
     """The words of a text column; none for a null or blank text."""
-    inner = F.expr(rf"trim(BOTH ' \t\n\u000B\f\r' FROM {text})")
+    inner = F.expr(rf"trim(BOTH ' \t\n\u000B\u000C\r' FROM {text})")
     return F.when(F.coalesce(inner, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.split(inner, SEPARATORS))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from chairside.llm import (
     text_quality,
 )
 
-#: Ties surrogates to their originals. Where these must stay secret, set the variable to a value of your own.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "chairside")
+#: Ties surrogates to their originals. Set the variable to a secret where several runs must replace alike; else each
+#: run draws a key that nobody knows.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or token_hex(32)
 
 
 def tokenizer(name: str) -> str:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
+from unicodedata import decimal
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,10 +34,13 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Г
 
 LIST_OF = {name: (kind, names) for kind, names in GIVEN_NAMES.items() for name in names}
 #: Characters that stand in for each other: digits, and vowels and consonants of either case and script.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
-ALPHABETS += [x.upper() for x in ALPHABETS[1:]]
+ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "àáâãäåæèéêëìíîïòóôõöøùúûü", "çðñþý"]
+ALPHABETS += [x.upper() for x in ALPHABETS[1:]] + ["ßÿ", "ьъ"]
 ALPHABET_OF = {c: x for x in ALPHABETS for c in x}
 HEXADECIMAL = "0123456789abcdef"
+#: The zero of each script that has digits of its own; the others follow it.
+ZEROS = [k for k in range(128, 0x1FC00) if decimal(chr(k), 1) == 0]
+PLAIN_DIGITS = {zero + d: str(d) for zero in ZEROS for d in range(10)}
 
 _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+(?:[-'][A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+)?"
 ENTITY = re.compile(
@@ -52,7 +56,7 @@ ENTITY = re.compile(
     rf"|(?P<name>\b(?:{'|'.join(LIST_OF)}) {_NAME})"
 )
 #: Texts without this hold no entity. Arrow searches for it, whose word limits know ASCII letters only, so it has none.
-HINT = "|".join(["[0-9@:=]", "AKIA", *TITLES, *LIST_OF])
+HINT = "|".join([r"[\p{Nd}@:=]", "AKIA", *TITLES, *LIST_OF])
 
 
 class Cycle:
@@ -138,6 +142,10 @@ class Surrogates:
 
     def _of(self, kind: str, value: str) -> str | None:
         """The surrogate of a value, or none if it only looks like one of its kind."""
+        other = next((ord(c) - int(c) for c in value if ord(c) in PLAIN_DIGITS), None)
+        if other is not None:  # digits of another script stay in it
+            new = self._of(kind, value.translate(PLAIN_DIGITS))
+            return new and new.translate({48 + d: chr(other + d) for d in range(10)})
         plain = "".join(c for c in value if c.isalnum())
         if kind in ("titled", "name"):
             return " ".join(map(self.name, value.split(" ")))

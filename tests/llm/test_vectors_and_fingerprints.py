@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from chairside.llm.fingerprints import distinct_shingles, edited_fingerprints, fingerprint, merged, resemblance, words
+from chairside.llm.fingerprints import containment, distinct_shingles, edited_fingerprints, fingerprint, merged, resemblance, words
 from chairside.llm.similar_vectors import nearest_vectors
+from tests.llm.conftest import made_text
 
 
 def test_nearest_vectors_reach_the_exact_ones(spark):
@@ -48,6 +49,23 @@ def test_edited_texts_and_their_likeness(docs, no_docs, rows):
     assert edited_fingerprints(no_docs).count() == 0
 
 
+def test_words_are_cut_at_white_space_only(spark):
+    texts = ["foo bar leaf", "\f\v\t foo\r\n\fbar\x0bleaf\f", "f", "\f", "", None, "\u00a0x"]
+    found = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", words("t").alias("w")).collect()
+    assert [r.w for r in sorted(found)] == [["foo", "bar", "leaf"]] * 2 + [["f"], [], [], [], ["\u00a0x"]]
+
+
+def test_fingerprints_equal_the_smallest_hashes_of_all_shingles(spark):
+    """Likeness and containment from whole sets of hashes, while all of them are kept."""
+    texts = [" ".join(made_text(k, 50).split(" ")[:n] + made_text(9, 20).split(" ")) for k, n in ((1, 20), (1, 5), (2, 0), (3, 24))]
+    table = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", words("t").alias("w")).select("k", fingerprint("w").alias("s"))
+    pairs = table.crossJoin(table.selectExpr("k k2", "s s2")).select("k", "k2", resemblance("s", "s2").alias("r"), containment("s", "s2").alias("c"))
+    sets = [{tuple(t.split(" ")[k : k + 5]) for k in range(len(t.split(" ")) - 4)} for t in texts]
+    for r in pairs.collect():
+        a, b = sets[r.k], sets[r.k2]
+        assert np.isclose(r.r, len(a & b) / len(a | b)) and np.isclose(r.c, len(a & b) / len(a))
+
+
 def test_parts_merge_to_the_whole(spark):
     text = " ".join(map(str, range(500)))
     parts = " ".join(map(str, range(300))), " ".join(map(str, range(296, 500)))
