@@ -6,7 +6,8 @@ pieces that may follow, and characters without a piece are spelled in bytes. An
 merging keeps the two pieces apart and is missing (an infinite weight) if it would join across them, so the
 shortest path through the composition with a text is the model's own segmentation.
 
-Spaces only begin pieces, so the composition falls apart at them, and its parts are remembered.
+Many characters, such as a letter and a space after it, stand side by side in no piece. The composition falls
+apart between them, and its parts are remembered.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from chairside.llm.words import slices
 
 MARK = "▁"
-PART = re.compile(" +[^ ]*|[^ ]+")
 #: Parts of texts whose ids one Python worker remembers.
 REMEMBERED = 700_000
 BPE = 2
@@ -52,6 +52,14 @@ class Transducer:
                 self.bytes_of[k] = piece.piece.replace(MARK, " ").encode()
         self.halves = {x: h for x in self.ids if (h := self._halves(x))}
         self.prefixes = {x[:k] for x in self.halves for k in range(1, len(x) + 1)}
+        # characters by number, and which of them stand side by side in a piece; number 0 is for all others
+        letters = sorted({ord(c) for x in self.halves for c in x})
+        self.number = np.zeros(letters[-1] + 2, np.int32)
+        self.number[letters] = np.arange(1, len(letters) + 1)
+        self.beside = np.zeros((len(letters) + 1,) * 2, bool)
+        for x in self.halves:
+            own = self.number[list(map(ord, x))]
+            self.beside[own[:-1], own[1:]] = True
         self.follows = lru_cache(300_000)(self._follows)
         self.known: dict[str, bytes] = {}
 
@@ -109,6 +117,12 @@ class Transducer:
             end = begin
         return ids[::-1]
 
+    def _parts(self, text: str) -> list[str]:
+        """Cut a text between characters that no piece has side by side, as no merge crosses such a border."""
+        own = self.number[np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), len(self.number) - 1)]
+        borders = (np.flatnonzero(~self.beside[own[:-1], own[1:]]) + 1).tolist()
+        return [text[a:b] for a, b in zip([0, *borders], [*borders, len(text)])]
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as 32-bit numbers."""
         if len(self.known) > REMEMBERED:
@@ -118,9 +132,9 @@ class Transducer:
             text = text.replace(MARK, " ")
             if self.squeeze:
                 text = re.sub(" +", " ", text.strip(" "))
-            parts = PART.findall(self.lead + text if text else text)
+            parts = self._parts((self.lead + text).replace(" ", MARK)) if text else []
             for part in set(parts).difference(self.known):
-                self.known[part] = np.array(self._shortest_path(part.replace(" ", MARK)), "<i4").tobytes()
+                self.known[part] = np.array(self._shortest_path(part), "<i4").tobytes()
             out.append(b"".join(map(self.known.__getitem__, parts)))
         return out
 
