@@ -7,6 +7,8 @@ would become a nested-loop join, so it is never written that way.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,3 +121,51 @@ def visible_rows(table: str, rows: DataFrame, principals: DataFrame, key: str =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def access_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """How many rows of each table every account, and a visitor without one, may read.
+
+    ``tables`` holds signups, barbers, client_profiles, owners, services, bookings, notifications and reviews. Returns
+    ``user_id`` (``anonymous`` for visitors), ``table_name``, ``public_rows`` and ``private_rows`` where there is a
+    readable row. No account meets its rows: these are first counted by the keys that the rules look at, and each
+    count goes to the distinct accounts among its keys, so that a row that several rules allow counts once.
+    """
+    barbers = tables["barbers"]
+    owners_of = (
+        barbers.filter("id is not null and owner_id is not null").groupBy(F.col("id").alias("barber_id"))
+        .agg(F.collect_set("owner_id").alias("owners"))
+    )
+    completed = tables["bookings"].filter("status = 'completed'").select(F.col("id").alias("booking_id")).distinct()
+    reviews = tables["reviews"].join(completed.withColumn("done", F.lit(True)), "booking_id", "left")
+    # for each table: its rows, which of them are public, the keys of readers, and whether a barber's owner reads too
+    rules = {
+        "barbers": (barbers, "is_published and is_approved", ["id", "owner_id"], False),
+        "client_profiles": (tables["client_profiles"], "false", ["id"], False),
+        "owners": (tables["owners"], "false", ["id"], False),
+        "services": (tables["services"], "is_active", ["barber_id"], False),
+        "bookings": (tables["bookings"], "false", ["barber_id", "client_id"], True),
+        "notifications": (tables["notifications"], "false", ["barber_id", "client_id"], False),
+        "reviews": (reviews, "done", [], True),
+    }
+    counts, public = [], []
+    for name, (rows, condition, keys, by_owner) in rules.items():
+        grouped = rows.groupBy(
+            F.coalesce(F.expr(condition), F.lit(False)).alias("open"), *dict.fromkeys([*keys, *["barber_id"] * by_owner])
+        ).agg(F.count("*").alias("n"))
+        public.append(grouped.filter("open").agg(F.sum("n").alias("public_rows")).withColumn("table_name", F.lit(name)))
+        hidden = grouped.filter("not open")
+        hidden = hidden.join(owners_of, "barber_id", "left") if by_owner else hidden.withColumn("owners", F.array().cast("array<string>"))
+        readers = F.array_union(F.array(*keys).cast("array<string>"), F.coalesce("owners", F.array().cast("array<string>")))
+        counts.append(
+            hidden.select(F.explode(F.array_compact(readers)).alias("user_id"), "n").groupBy("user_id")
+            .agg(F.sum("n").alias("private_rows")).withColumn("table_name", F.lit(name))
+        )
+    users = _principals(tables["signups"])
+    private = reduce(DataFrame.unionByName, counts).join(users, "user_id", "left_semi")
+    shown = reduce(DataFrame.unionByName, public).filter("public_rows > 0")  # one row per table at most
+    visitors = users.unionByName(users.sparkSession.createDataFrame([("anonymous",)], "user_id string"))
+    both = visitors.crossJoin(F.broadcast(shown)).unionByName(private, allowMissingColumns=True)
+    return both.groupBy("user_id", "table_name").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("public_rows", "private_rows"))
+    )

@@ -11,7 +11,8 @@ from chairside.functions.expressions import local_when_text
 from chairside.operators import bookings as B
 from chairside.plans import publish
 from chairside.sources import changes as C
-from chairside.sources.tables import load_bookings, prepare_session, read_table, write_table
+from chairside.sources.tables import load_bookings, prepare_session, read_table
+from chairside.sources.versions import change_rows
 
 EXPORT_TIME = dt.datetime(2026, 2, 15, 9, 0, 0)
 
@@ -83,6 +84,12 @@ def run_booking_intake(spark: SparkSession, data_dir: str, out: str | None = Non
     )
 
 
+def _apply_marks(spark: SparkSession, data_dir: str, marks: DataFrame, status: str, out: str) -> None:
+    """Write the next version of the bookings; only files that hold a marked one are written anew."""
+    hit = marks.filter("outcome = 'ok'").select("booking_id")
+    change_rows(spark, data_dir, "bookings", hit, lambda rows: B.with_marks(rows, marks, status), f"{out}/bookings")
+
+
 def run_complete_bookings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Settle completions and write the bookings with their new status, price, time and commission."""
     prepare_session(spark)
@@ -92,7 +99,7 @@ def run_complete_bookings(spark: SparkSession, data_dir: str, out: str | None =
         B.complete_bookings(read_table(spark, data_dir, "commands"), bookings, read_table(spark, data_dir, "barbers")),
         f"{out}/result",
     )
-    write_table(B.with_marks(bookings, marks, "completed"), f"{out}/bookings")
+    _apply_marks(spark, data_dir, marks, "completed", out)
     return marks
 
 
@@ -102,7 +109,7 @@ def run_mark_no_shows(spark: SparkSession, data_dir: str, out: str | None = None
     out = publish.output_folder(spark, out, "mark-no-shows")
     bookings = load_bookings(spark, data_dir)
     marks = publish.stored(B.mark_no_shows(read_table(spark, data_dir, "commands"), bookings), f"{out}/result")
-    write_table(B.with_marks(bookings, marks, "no_show"), f"{out}/bookings")
+    _apply_marks(spark, data_dir, marks, "no_show", out)
     return marks
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chairside.operators import access as V
 from chairside.operators import analytics as R
+from chairside.operators import behaviour as H
 from chairside.operators import quality as Q
 from chairside.plans import publish
+from chairside.sources.changes import booking_drift, change_records
 from chairside.sources.tables import load_bookings, prepare_session, read_table
 
 EXPORT_TIME = dt.datetime(2026, 2, 15, 9, 0, 0)
@@ -130,3 +132,36 @@ def run_visible_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_visible_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return V.visible_notifications(_t(spark, data_dir, "signups"), _t(spark, data_dir, "notifications"))
+
+
+AUDITED = ["signups", "barbers", "client_profiles", "owners", "services", "bookings", "notifications", "reviews"]
+
+
+def run_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each table that every account, and a visitor, may read."""
+    prepare_session(spark)
+    return V.access_audit({t: _t(spark, data_dir, t) for t in AUDITED})
+
+
+def run_barber_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how barbers answer booking requests."""
+    prepare_session(spark)
+    return H.barber_answers(change_records(_t(spark, data_dir, "booking_versions")))
+
+
+def run_rebook_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report whether rebooking reminders bring clients back."""
+    prepare_session(spark)
+    return H.rebook_results(_t(spark, data_dir, "notifications"), _t(spark, data_dir, "bookings"))
+
+
+def run_client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow clients by the month of their first visit."""
+    prepare_session(spark)
+    return H.client_retention(_t(spark, data_dir, "bookings"))
+
+
+def run_booking_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the booking table against its change log."""
+    prepare_session(spark)
+    return booking_drift(_t(spark, data_dir, "bookings"), _t(spark, data_dir, "booking_versions"))

@@ -59,9 +59,41 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return single
 
 
+#: The folder of a versioned table that lists the files of each version.
+VERSIONS = "_versions"
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    """The number of a table's latest version, 0 for a table without any."""
+    folder, files = open_path(spark, f"{root}/{VERSIONS}")
+    if not files.exists(folder):
+        return 0
+    return max([0, *(int(x.getPath().getName()) for x in files.listStatus(folder) if x.getPath().getName().isdigit())])
+
+
+def version_files(spark: SparkSession, root: str, number: int) -> list[str]:
+    """The data files of a version."""
+    path, files = open_path(spark, f"{root}/{VERSIONS}/{number:08d}")
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode().splitlines()
+    finally:
+        stream.close()
+
+
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """Scan some data files of a table; no files are an empty table."""
+    reader = spark.read.schema(schemas.TABLES[name])
+    return reader.parquet(*files) if files else spark.createDataFrame([], schemas.TABLES[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, data_dir, name))
+    """Scan one table with its declared schema; of a versioned one, the latest version."""
+    path = table_path(spark, data_dir, name)
+    number = latest_version(spark, path)
+    if number:
+        return read_files(spark, name, version_files(spark, path, number))
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 def conform_bookings(df: DataFrame) -> DataFrame:
@@ -151,7 +183,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def _file_system(spark: SparkSession, path: str):
+def open_path(spark: SparkSession, path: str):
     """A path as Hadoop sees it, and the file system that it names."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -159,11 +191,11 @@ def _file_system(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system the path names."""
-    found, files = _file_system(spark, path)
+    found, files = open_path(spark, path)
     return bool(files.exists(found))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, on whatever file system the path names."""
-    found, files = _file_system(spark, path)
+    found, files = open_path(spark, path)
     return bool(files.exists(found) and files.getFileStatus(found).isDirectory())

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from chairside.plans import accounts, bookings, linking, payments, publish, reminders, reports
-from chairside.sources import tables
+from chairside.sources import tables, versions
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -65,8 +65,13 @@ def plans(spark, monkeypatch):
         found.append(plan_text(df))
         return write(df, *args)
 
-    for module in (publish, accounts, bookings, linking, reminders):
+    def noted_rows(df, root, write=versions.write_rows):
+        found.append(plan_text(df))
+        return write(df, root)
+
+    for module in (publish, linking):
         monkeypatch.setattr(module, "write_table", noted)
+    monkeypatch.setattr(versions, "write_rows", noted_rows)
     return found
 
 

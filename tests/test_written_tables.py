@@ -9,6 +9,7 @@ import pytest
 
 from chairside.plans import accounts, bookings, linking, payments, reminders, reports
 from chairside.sources import schemas
+from chairside.sources.tables import conform_table, read_table
 
 
 def tables_after(folder: Path, data_dir: str, out: str) -> str:
@@ -46,7 +47,7 @@ def test_second_run_changes_nothing(spark, sf_dir, tmp_path, job, table, adds, a
     out = str(tmp_path / "out")
     assert job(spark, sf_dir, out=out).filter(again).count() > 0
     following = tables_after(tmp_path / "next", sf_dir, out)
-    before, after = (spark.read.parquet(f"{x}/{table}.parquet") for x in (sf_dir, following))
+    before, after = (conform_table(read_table(spark, x, table), table) for x in (sf_dir, following))
     assert (after.count() > before.count()) if adds else after.exceptAll(before.select(after.columns)).count() + before.count() - after.count() > 0
     assert job(spark, following, out=str(tmp_path / "again")).filter(again).count() == 0
 
