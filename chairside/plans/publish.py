@@ -68,9 +68,12 @@ def add_notifications(notifications: DataFrame, new_rows: DataFrame) -> DataFram
 PROFILE_TABLES = {"barber": "barbers", "client": "client_profiles", "owner": "owners"}
 
 
-def new_profiles(created: DataFrame, at: dt.datetime) -> dict[str, DataFrame]:
-    """Rows for each profile table from the columns of ``profiles_from_signups``."""
-    stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+def new_profiles(created: DataFrame, at: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """Rows for each profile table from the columns of ``profiles_from_signups``.
+
+    They are stamped with ``at``, or with a ``created_at`` of their own.
+    """
+    stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp") if at else F.col("created_at")
     base = created.withColumnRenamed("user_id", "id").withColumn("created_at", stamp).withColumn("updated_at", stamp)
     return {table: conform_table(base.filter(F.col("profile") == kind), table) for kind, table in PROFILE_TABLES.items()}
 

@@ -25,7 +25,9 @@ from chairside.operators import notifications as N
 from chairside.operators import payments as P
 from chairside.sources import schemas
 from chairside.sources.tables import is_folder, load_bookings, path_exists, read_table, table_path
+from chairside.plans.publish import new_profiles
 from chairside.streaming.booking_state import booking_write_replay
+from chairside.streaming.state import change_state, current_state, state_before
 
 MESSAGE_SCHEMA = "seq long, kind string, booking_id string, recipient_id string"
 
@@ -87,6 +89,20 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 # Booking writes -------------------------------------------------------------
 
+PENALTY_TOTALS = "client_id string, penalty_points long"
+ACK_FLAGS = "booking_id string, client_id string, raised_by long"
+
+
+def penalty_totals_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """Penalty points that the booking stream has charged each client: ``client_id``, ``penalty_points``."""
+    return current_state(spark, f"{out}/penalty_totals", PENALTY_TOTALS, "client_id")
+
+
+def acknowledgements_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """Bookings whose client has something to acknowledge, and the write that last asked for it."""
+    return current_state(spark, f"{out}/ack_flags", ACK_FLAGS, "booking_id")
+
+
 def stream_booking_events(
     spark: SparkSession, data_dir: str, out: str, files_per_batch: int | None = None,
     state_partitions: int | None = None,
@@ -95,7 +111,8 @@ def stream_booking_events(
 
     Late writes go to ``late``; client penalties for late cancellations go to
     ``penalties``; writes that raise the client's acknowledgement flag go to
-    ``ack_raises``. Chat notices are kept only for chat-linked barbers.
+    ``ack_raises``. Chat notices are kept only for chat-linked barbers. What
+    these add up to is kept in ``penalty_totals`` and ``ack_flags``.
     """
     versions = table_stream(spark, data_dir, "booking_versions", files_per_batch)
     replayed = versions.groupBy("id").applyInPandasWithState(
@@ -116,12 +133,21 @@ def stream_booking_events(
         msgs = msgs.filter(F.col("kind") != "cancellation_notice").unionByName(notices)
         msgs.write.mode("overwrite").parquet(_batch_dir(out, "messages", batch_id))
         batch.filter(F.col("kind") == "late").write.mode("overwrite").parquet(_batch_dir(out, "late", batch_id))
-        batch.filter(F.col("kind") == "late_cancel_penalty").groupBy(F.col("recipient_id").alias("client_id")).agg(
+        added = batch.filter(F.col("kind") == "late_cancel_penalty").groupBy(F.col("recipient_id").alias("client_id")).agg(
             (F.count("*") * F.lit(500)).alias("penalty_added")
-        ).write.mode("overwrite").parquet(_batch_dir(out, "penalties", batch_id))
-        batch.filter(F.col("kind") == "ack_raise").select(
+        )
+        added.write.mode("overwrite").parquet(_batch_dir(out, "penalties", batch_id))
+        before = state_before(spark, f"{out}/penalty_totals", batch_id, PENALTY_TOTALS, "client_id")
+        totals = added.join(before, "client_id", "left").select(
+            "client_id", (F.col("penalty_added") + F.coalesce("penalty_points", F.lit(0))).alias("penalty_points")
+        )
+        change_state(totals, f"{out}/penalty_totals", batch_id, "client_id")
+        raised = batch.filter(F.col("kind") == "ack_raise").select(
             "seq", "booking_id", F.col("recipient_id").alias("client_id")
-        ).write.mode("overwrite").parquet(_batch_dir(out, "ack_raises", batch_id))
+        )
+        raised.write.mode("overwrite").parquet(_batch_dir(out, "ack_raises", batch_id))
+        flags = raised.groupBy("booking_id").agg(F.max_by("client_id", "seq").alias("client_id"), F.max("seq").alias("raised_by"))
+        change_state(flags, f"{out}/ack_flags", batch_id, "booking_id")
         batch.unpersist()
 
     run_until_caught_up(
@@ -136,6 +162,12 @@ def stream_booking_events(
 
 PAID_SCHEMA = "merchant_trans_id string, paid_ts timestamp, paid_seq long"
 CODE_SCHEMA = "seq long, booking_id string, action string, code int"
+DEPOSITS = "booking_id string, click_trans_id string, deposit_status string, deposit_paid_at timestamp"
+
+
+def deposits_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """The deposits as the payment stream has left them, one row per booking that it changed."""
+    return current_state(spark, f"{out}/deposits", DEPOSITS, "booking_id")
 
 
 def stream_payments(
@@ -145,7 +177,8 @@ def stream_payments(
 
     The state is the first paid position per booking, written per batch.
     A batch settles its callbacks as the batch job would, then any callback
-    on a booking that an earlier batch has paid gets -4.
+    on a booking that an earlier batch has paid gets -4. After every batch
+    ``deposits`` holds the current deposits.
     """
     callbacks = table_stream(spark, data_dir, "payment_callbacks", files_per_batch)
     bookings = load_bookings(spark, data_dir)
@@ -171,7 +204,7 @@ def stream_payments(
             .select("merchant_trans_id", F.col("p.received_at").alias("paid_ts"), F.col("p.seq").alias("paid_seq"))
         )
         newly.write.mode("overwrite").parquet(_batch_dir(out, "paid", batch_id))
-        P.deposit_snapshot(s).write.mode("overwrite").parquet(_batch_dir(out, "deposits", batch_id))
+        change_state(P.deposit_snapshot(s), f"{out}/deposits", batch_id, "booking_id")
         s.unpersist()
 
     run_until_caught_up(callbacks, handle, f"{out}/_checkpoint")
@@ -233,7 +266,10 @@ INSERT_SCHEMA = "kind string, source_id string, target string, status string"
 
 
 def stream_inserts(spark: SparkSession, data_dir: str, out: str, files_per_batch: int | None = None) -> DataFrame:
-    """Profiles from new sign-ups and push payloads from new notifications."""
+    """Profiles from new sign-ups and push payloads from new notifications.
+
+    The rows to add to each profile table go to ``inserts/<table>``, payloads to ``outbox``.
+    """
     subs = N.upsert_subscriptions(read_table(spark, data_dir, "commands"))
     signups = table_stream(spark, data_dir, "signups", files_per_batch)
     notes = table_stream(spark, data_dir, "notifications", files_per_batch)
@@ -244,6 +280,9 @@ def stream_inserts(spark: SparkSession, data_dir: str, out: str, files_per_batch
             F.lit("profile").alias("kind"), F.col("user_id").alias("source_id"),
             F.lit(None).cast("string").alias("target"), F.col("profile").alias("status"),
         ).write.mode("overwrite").parquet(_batch_dir(out, "profiles", batch_id))
+        since = batch.select(F.col("id").alias("user_id"), "created_at")
+        for table, added in new_profiles(rows.drop("created_at").join(since, "user_id")).items():
+            added.write.mode("overwrite").parquet(_batch_dir(out, f"inserts/{table}", batch_id))
 
     def pushes(batch: DataFrame, batch_id: int) -> None:
         rows = N.push_fanout(batch, subs)
@@ -315,6 +354,8 @@ def stream_reminders(
             "booking_id", "recipient_role", "recipient_id", "chat_id", "text", "buttons"
         )
         flags = due.select("id", F.lit("3h").alias("flag"))
+        earlier = _earlier(spark, out, "rebooks", batch_id, schemas.NOTIFICATIONS)
+        stored = notes.unionByName(earlier.select(notes.columns))
         for t in got:
             if t.time() == daily_at:
                 today = flagged.filter(F.col("flag") == t.date().isoformat()).select("id")
@@ -333,11 +374,11 @@ def stream_reminders(
                     )
                 )
             if t.time() == rebook_at:
-                stored = _earlier(spark, out, "rebooks", batch_id, schemas.NOTIFICATIONS)
-                due_rebook = N.rebook_reminders(bookings, barbers, notes.unionByName(stored), t)
-                N.rebook_notifications(due_rebook, t).write.mode("overwrite").parquet(
-                    _batch_dir(out, "rebooks", batch_id)
-                )
+                # a batch may hold the ticks of several days; each sees what the ones before it stored
+                due_rebook = N.rebook_reminders(bookings, barbers, stored, t)
+                here = f"{_batch_dir(out, 'rebooks', batch_id)}/at={t:%Y%m%d%H%M}"
+                N.rebook_notifications(due_rebook, t).write.mode("overwrite").parquet(here)
+                stored = stored.unionByName(spark.read.schema(schemas.NOTIFICATIONS).parquet(here))
                 msgs = msgs.unionByName(
                     due_rebook.select(
                         ts_lit(t).alias("tick"), F.lit("rebook").alias("kind"), "booking_id",

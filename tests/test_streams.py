@@ -14,6 +14,7 @@ from chairside.operators import notifications as N
 from chairside.operators import payments as P
 from chairside.sources.tables import load_bookings, read_table
 from chairside.streaming import jobs as S
+from chairside.streaming.state import change_state, current_state, folders_before, state_before
 
 SECRET = "demo-sign-secret-41"
 
@@ -60,6 +61,9 @@ def test_payments_over_several_batches(spark, sf_dir, scratch):
         P.verify_callbacks(P.parse_payment_callbacks(read_table(spark, sf_dir, "payment_callbacks")), SECRET),
         load_bookings(spark, sf_dir),
     )
+    current = S.deposits_so_far(spark, f"{scratch}/payments-split")
+    columns = ["booking_id", "click_trans_id", "deposit_status", "deposit_paid_at"]
+    assert not current.isEmpty() and {tuple(r) for r in current.collect()} == {tuple(r) for r in P.deposit_snapshot(batch).select(columns).collect()}
     g = {r.seq: r.code for r in got.collect()}
     b = {r.seq: r.code for r in batch.collect()}
     assert g.keys() == b.keys()
@@ -83,6 +87,10 @@ def test_inserts_stream_equals_batch(spark, sf_dir, scratch):
     got = S.stream_inserts(spark, sf_dir, f"{scratch}/inserts")
     prof = A.profiles_from_signups(read_table(spark, sf_dir, "signups")).filter("profile != 'none'")
     assert rows(got.filter("kind = 'profile'"), ["source_id", "status"]) == rows(prof, ["user_id", "profile"])
+    for kind, table in (("barber", "barbers"), ("client", "client_profiles"), ("owner", "owners")):
+        added = spark.read.parquet(f"{scratch}/inserts/inserts/{table}")
+        assert rows(added, ["id", "full_name"]) == rows(prof.filter(F.col("profile") == kind), ["user_id", "full_name"])
+        assert added.filter("created_at is null").isEmpty()
     subs = N.upsert_subscriptions(read_table(spark, sf_dir, "commands"))
     push = N.push_fanout(read_table(spark, sf_dir, "notifications"), subs)
     assert rows(got.filter("kind = 'push'"), ["source_id", "target", "status"]) == rows(
@@ -143,6 +151,44 @@ def test_reminder_ticks_in_one_or_many_batches(spark, sf_dir, scratch):
     assert again == one
 
 
+def test_two_days_of_ticks_in_one_batch_send_no_rebook_reminder_twice(spark, sf_dir, scratch):
+    days = [dt.datetime(2026, 2, 15, 9), dt.datetime(2026, 2, 16, 9)]
+    ticks, cols = f"{scratch}/two-days", ["tick", "kind", "booking_id", "recipient_id", "recipient_role"]
+    for day in days:
+        row = spark.createDataFrame([(str(day), 9)], "tick string, hour int").selectExpr("cast(tick as timestamp) tick", "hour")
+        row.coalesce(1).write.mode("append").parquet(ticks)
+    one = rows(S.stream_reminders(spark, sf_dir, f"{scratch}/two-days-one", ticks), cols)
+    two = rows(S.stream_reminders(spark, sf_dir, f"{scratch}/two-days-two", ticks, files_per_batch=1), cols)
+    sent = [r for r in one if r[1] == "rebook"]
+    assert one == two and {r[0] for r in sent} == set(days)
+    assert len({r[3] for r in sent}) > 1 and len({r[2] for r in sent}) == len(sent)
+    for run in ("one", "two"):
+        assert spark.read.parquet(f"{scratch}/two-days-{run}/rebooks").count() == len(sent)
+
+
+def test_state_reads_no_more_folders_as_batches_add_up(spark, scratch):
+    root, schema = f"{scratch}/state", "k string, a long, b long"
+    for batch in range(23):
+        row = [(f"k{batch % 4}", batch, None if batch % 8 else batch)]
+        change_state(spark.createDataFrame(row, schema).coalesce(1), root, batch, "k")
+    change_state(spark.createDataFrame([("k2", 22, None)], schema), root, 22, "k")  # runs again after a crash
+    assert max(len(folders_before(spark, root, b)) for b in range(24)) == 10
+    assert rows(current_state(spark, root, schema, "k"), "kab") == [("k0", 20, 16), ("k1", 21, None), ("k2", 22, None), ("k3", 19, None)]
+    assert rows(state_before(spark, root, 9, schema, "k").filter("k = 'k0'"), "kab") == [("k0", 8, 8)]
+
+
+def test_booking_stream_keeps_totals_and_flags_over_batches_and_restarts(spark, sf_dir, scratch):
+    src, out = split_copy(spark, sf_dir, "booking_versions", 3), f"{scratch}/events-split"
+    read_table(spark, sf_dir, "barbers").write.parquet(f"{src}/barbers")
+    S.stream_booking_events(spark, src, out, files_per_batch=1, state_partitions=4)
+    S.stream_booking_events(spark, sf_dir, f"{scratch}/events-whole", state_partitions=4)
+    for so_far, cols in ((S.penalty_totals_so_far, ["client_id", "penalty_points"]), (S.acknowledgements_so_far, ["booking_id", "client_id", "raised_by"])):
+        split = {tuple(r) for r in so_far(spark, out).select(cols).collect()}
+        assert split and split == {tuple(r) for r in so_far(spark, f"{scratch}/events-whole").select(cols).collect()}
+    added = spark.read.parquet(f"{out}/penalties").groupBy("client_id").agg(F.sum("penalty_added").alias("n"))
+    assert rows(added, ["client_id", "n"]) == rows(S.penalty_totals_so_far(spark, out), ["client_id", "penalty_points"])
+
+
 def test_booking_stream_raises_acknowledgements(spark, sf_dir, scratch):
     out = f"{scratch}/events-acks"
     S.stream_booking_events(spark, sf_dir, out)
