@@ -1,10 +1,12 @@
 """Owner links: replay link and unlink requests per barber, in order.
 
 A barber's owner changes only when a link arrives while it has no owner, or
-when its current owner unlinks it. So the replay is a walk from one change
-to the next: each round finds, for every barber at once, the next event that
-changes its owner (one join and one grouped ``min``). Rounds follow the
-number of owner changes of the busiest barber, not the number of requests.
+when its current owner unlinks it. So every request that could change the
+owner has one successor: after a link the next unlink by the same owner, after
+an unlink the next link by anyone. The changes that happen are the path from
+the starting owner through these pointers. It is followed by doubling: each
+round goes as far again as all rounds before it, for all barbers at once, so a
+thousand changes of one barber take ten rounds.
 The owner before each request is then read off the change markers with a
 running maximum over the barber's events, computed in day chunks.
 """
@@ -57,35 +59,39 @@ def owner_changes(events: DataFrame, barbers: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("seq"),
         F.col("owner_id"),
     ).dropDuplicates(["barber_id"])
-    markers = start
-    state = start.join(live.select("barber_id").distinct(), "barber_id", "left_semi").checkpoint()
-    while not state.isEmpty():
-        s = state.select(
-            "barber_id",
-            F.col("ts").alias("_ts"),
-            F.col("seq").alias("_seq"),
-            F.col("owner_id").alias("_owner"),
-        )
-        after = F.col("_ts").isNull() | (F.struct("ts", "seq") > F.struct("_ts", "_seq"))
-        changes = (F.col("_owner").isNull() & (F.col("kind") == "L")) | (
-            (F.col("kind") == "U") & (F.col("actor_id") == F.col("_owner"))
-        )
-        nxt = (
-            live.join(s, "barber_id")
-            .filter(after & changes)
-            .groupBy("barber_id")
-            .agg(F.min(F.struct("ts", "seq", "kind", "actor_id")).alias("e"))
-            .select(
-                "barber_id",
-                F.col("e.ts").alias("ts"),
-                F.col("e.seq").alias("seq"),
-                F.when(F.col("e.kind") == "L", F.col("e.actor_id")).alias("owner_id"),
-            )
-            .checkpoint()
-        )
-        markers = markers.unionByName(nxt)
-        state = nxt
-    return markers
+    first = (
+        live.join(start.select("barber_id", F.col("owner_id").alias("_owner")), "barber_id")
+        .filter(F.expr("if(_owner is null, kind = 'L', kind = 'U' and actor_id = _owner)"))
+        .groupBy("barber_id")
+        .agg(F.min_by("seq", F.struct("ts", "seq")).alias("seq"))
+        .select("seq")
+    )
+    pointers, reached = successors(live).checkpoint(), first.checkpoint()
+    ahead = reached
+    while not ahead.isEmpty():
+        ahead = reached.join(pointers, "seq").select(F.col("next").alias("seq")).checkpoint()
+        reached = reached.unionByName(ahead).checkpoint()
+        pointers = pointers.join(pointers.select(F.col("seq").alias("next"), F.col("next").alias("after")), "next").select(
+            "seq", F.col("after").alias("next")
+        ).checkpoint()
+    changed = live.join(reached, "seq").select("barber_id", "ts", "seq", F.when(F.col("kind") == "L", F.col("actor_id")).alias("owner_id"))
+    return start.unionByName(changed)
+
+
+def successors(live: DataFrame) -> DataFrame:
+    """For each request the one that would change the owner next, if it took effect: ``seq`` and ``next``.
+
+    Time runs backwards here, so that the nearest later request is a running maximum over rows that come before.
+    """
+    back = live.withColumn("_t", -F.unix_micros("ts")).withColumn("_s", -F.col("seq"))
+    day = F.floor(F.col("_t") / 86_400_000_000)
+
+    def nearest(keys: list[str], kind: str) -> DataFrame:
+        other = F.when(F.col("kind") == kind, F.struct("_t", "_s"))
+        found = prefix_max_before(back, keys, ["_t", "_s"], day, {"_next": other})
+        return found.filter((F.col("kind") != kind) & F.col("_next").isNotNull()).select("seq", (-F.col("_next._s")).alias("next"))
+
+    return nearest(["barber_id", "actor_id"], "U").unionByName(nearest(["barber_id"], "L"))
 
 
 def replay_owner_commands(commands: DataFrame, barbers: DataFrame, owners: DataFrame) -> DataFrame:
