@@ -53,8 +53,8 @@ def visible_notifications(signups: DataFrame, notifications: DataFrame) -> DataF
     )
 
 
-# Read rules per table: 'public' (anyone), 'public_if_listed' and
-# 'public_if_active' (anyone, for rows meeting the condition), 'signed_in'
+# Read rules per table: 'public' (anyone), 'public_if_listed', 'public_if_active'
+# and 'public_if_completed' (anyone, for rows meeting the condition), 'signed_in'
 # (any principal), 'admin', 'self' (the row id is the principal), 'own:<col>'
 # (the column names the principal) and 'owner' (the barber's linked owner).
 READ_RULES: dict[str, list[str]] = {
@@ -68,6 +68,9 @@ READ_RULES: dict[str, list[str]] = {
     "waitlist": ["admin"],
     "push_subscriptions": ["own:user_id"],
     "favorites": ["own:client_id"],
+    "bookings": ["own:barber_id", "own:client_id", "owner"],
+    "notifications": ["own:barber_id", "own:client_id"],
+    "reviews": ["public_if_completed", "owner"],
 }
 
 
@@ -76,11 +79,25 @@ def _public_condition(rule: str):
         return F.lit(True)
     if rule == "public_if_listed":
         return F.coalesce(F.col("is_published"), F.lit(False)) & F.coalesce(F.col("is_approved"), F.lit(False))
+    if rule == "public_if_completed":
+        return F.coalesce(F.col("is_completed"), F.lit(False))
     if rule == "public_if_active":
         return F.coalesce(F.col("is_active"), F.lit(False))
     return None
 
 
+def with_owner(rows: DataFrame, barbers: DataFrame) -> DataFrame:
+    """Rows with the ``owner_id`` of their barber."""
+    owners = barbers.groupBy(F.col("id").alias("barber_id")).agg(F.max("owner_id").alias("owner_id"))
+    return rows.join(owners, "barber_id", "left")
+
+
+def with_completion(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Reviews with ``is_completed``: whether their booking took place."""
+    completed = bookings.filter("status = 'completed'").select(F.col("id").alias("booking_id"), F.lit(True).alias("is_completed"))
+    return reviews.join(completed.distinct(), "booking_id", "left")
+
+
 def visible_rows(table: str, rows: DataFrame, principals: DataFrame, key: str = "id") -> DataFrame:
     """Who may read which row of ``table``: ``(user_id, row_id, rule)``.
 
@@ -88,8 +105,13 @@ def visible_rows(table: str, rows: DataFrame, principals: DataFrame, key: str =
     that a whole class of readers may see (everyone, every signed-in account,
     every admin) appear once with a null ``user_id`` and the rule naming the
     class, instead of once per principal, so the result never grows as rows
-    times principals. Each personal rule is one equi-join.
+    times principals. Each personal rule is one equi-join. Rows of a barber
+    that name no owner themselves need an ``owner_id`` column, and reviews an
+    ``is_completed`` one, as ``with_owner`` and ``with_completion`` add them.
+    Nobody may read a table without rules.
     """
+    if table not in READ_RULES:
+        return rows.sparkSession.createDataFrame([], "user_id string, row_id string, rule string")
     users = principals.select(F.col("user_id").alias("_pid")).distinct()
     parts = []
     for rule in READ_RULES[table]:

@@ -83,7 +83,8 @@ def guard_profile_updates(barbers: DataFrame, updates: DataFrame) -> DataFrame:
     is_location_verified)``; a null new value leaves the field alone. For a
     signed-in non-admin, any change to ``is_approved`` is reverted, and
     setting ``is_location_verified`` to true is reverted; clearing it is
-    allowed. Each update sees the result of the previous ones, so a field's
+    allowed. Sending the value that a field has anyway changes nothing, so
+    it isn't called reverted. Each update sees the result of the previous ones, so a field's
     value after an update is the value of the last update that was allowed
     to set it, else the stored value.
     """
@@ -112,13 +113,15 @@ def guard_profile_updates(barbers: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("_ll", F.greatest("_pl", "_sl"))
         .join(start, "barber_id", "left")
     )
+    approved = F.when(F.col("_la").isNotNull(), F.col("_la.v")).otherwise(F.col("_a0"))
+    verified = F.when(F.col("_ll").isNotNull(), F.col("_ll.v")).otherwise(F.col("_l0"))
     return applied.select(
         "seq",
         "barber_id",
-        F.when(F.col("_la").isNotNull(), F.col("_la.v")).otherwise(F.col("_a0")).alias("is_approved"),
-        F.when(F.col("_ll").isNotNull(), F.col("_ll.v")).otherwise(F.col("_l0")).alias("is_location_verified"),
-        (F.col("is_approved").isNotNull() & F.col("_sa").isNull()).alias("approval_reverted"),
-        (F.col("is_location_verified").isNotNull() & F.col("_sl").isNull()).alias("location_reverted"),
+        approved.alias("is_approved"),
+        verified.alias("is_location_verified"),
+        (F.col("is_approved").isNotNull() & ~F.col("is_approved").eqNullSafe(approved)).alias("approval_reverted"),
+        (F.col("is_location_verified").isNotNull() & ~F.col("is_location_verified").eqNullSafe(verified)).alias("location_reverted"),
     )
 
 
