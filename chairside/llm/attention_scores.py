@@ -1,11 +1,12 @@
 """The probability of a text under a small causal self-attention model, beside one that only counts words.
 
-The attention model is written in numpy. It reads subword ids and predicts the class of the next one; which
-member of the class follows is taken from counts over all documents to learn from. Each round of training takes
-another part of these documents: every task goes on from the same weights, and the mean of their changes makes
-the next ones. A text is read in
-overlapping windows, many at a time, and each id is scored once, in the first window that gives it enough
-context. The plain score counts words over the same documents; texts and counts meet in a join on the word.
+The attention model is written in numpy. It reads each word as its first and last subword and predicts the class of
+the next word, which is that of its first subword; which member of the class follows is taken from word counts. So
+there is one place to attend from for each word, whatever number of subwords it has, and long or new words aren't
+paid for once per subword. Each round of training takes another part of the documents to learn from: every task goes
+on from the same weights, and the mean of their changes makes the next ones. A text is read in overlapping windows,
+many at a time, and each word is scored once, in the first window that gives it enough context. The plain score
+counts words over the same documents; texts and counts meet in a join on the word.
 """
 
 from __future__ import annotations
@@ -25,13 +26,17 @@ from chairside.llm.words import slices, words_of
 
 #: How byte-level subwords split a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Ids in a window and how far the next one moves on.
-WIDTH, STEP = 64, 48
-CLASSES, SIZE = 128, 24
-#: Windows in a step of training or scoring.
-TRAINED_AT_ONCE, SCORED_AT_ONCE = 64, 256
-#: How often training reads all documents, and in how many rounds each time.
-PASSES, ROUNDS, RATE = 2, 4, 0.004
+#: Words in a window and how far the next one moves on when scoring; windows to learn from don't overlap.
+WIDTH, STEP = 32, 24
+CLASSES, SIZE = 64, 16
+#: Windows in a step of training or scoring: few enough for their arrays to stay in a processor's cache.
+TRAINED_AT_ONCE, SCORED_AT_ONCE = 64, 64
+#: Size of the random vectors that stand for neighbours when ids are put into classes.
+SIDES = 16
+#: In how many rounds training reads all documents, and how fast it learns.
+ROUNDS, RATE = 4, 0.006
+#: Logits are kept within this distance of zero, so that no exponential overflows.
+FAR = 60
 #: Pieces in which the tasks' results are added up.
 BLOCKS = 64
 REMEMBERED = 600_000
@@ -40,7 +45,7 @@ END_WORD = 0
 
 
 class Subwords:
-    """Subword ids of words; the id after the last one ends a text."""
+    """Words as one number each, made of their first and last subword id; the id after the last one ends a text."""
 
     def __init__(self, ranks_file: str):
         import tiktoken
@@ -49,17 +54,19 @@ class Subwords:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.end = len(ranks)
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, int] = {}
 
     def of(self, text: str | None) -> np.ndarray:
-        """Ids of the lower-cased words, an end before and after them."""
+        """The lower-cased words, an end before and after them."""
         words = (text or "").encode().lower().split()
         if len(self.known) > REMEMBERED:
             self.known = {}
         for word in set(words).difference(self.known):
-            self.known[word] = np.array(self.encoding.encode_ordinary(" " + word.decode()), "<u4").tobytes()
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-        return np.concatenate([[self.end], ids, [self.end]]).astype(np.int64)
+            ids = self.encoding.encode_ordinary(" " + word.decode())
+            self.known[word] = ids[0] << 32 | ids[-1]
+        out = np.full(len(words) + 2, self.end << 32 | self.end, np.int64)
+        out[1:-1] = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -67,61 +74,92 @@ def subwords(ranks_file: str) -> Subwords:
     return Subwords(ranks_file)
 
 
-def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over each text: ids read, ids to predict, which of these count here, and the text."""
+def windows(texts: list[np.ndarray], step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over each text: words read, words to predict, which of these count here, and the text."""
     sizes = np.array([len(x) - 1 for x in texts])
-    counts = 1 + np.maximum(0, -(-(sizes - WIDTH) // STEP))
+    counts = 1 + np.maximum(0, -(-(sizes - WIDTH) // step))
     text = np.repeat(np.arange(len(texts)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    within = number[:, None] * STEP + np.arange(WIDTH)
-    counted = (within < sizes[text][:, None]) & ((number[:, None] == 0) | (np.arange(WIDTH) >= WIDTH - STEP))
+    within = number[:, None] * step + np.arange(WIDTH)
+    counted = (within < sizes[text][:, None]) & ((number[:, None] == 0) | (np.arange(WIDTH) >= WIDTH - step))
     joined, begins = np.concatenate(texts), np.cumsum(sizes + 1) - sizes - 1
     at = begins[text][:, None] + np.minimum(within, sizes[text][:, None] - 1)
     return joined[at], joined[at + 1], counted, text
 
 
+def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    order = np.argsort(at, kind="stable")
+    which, first = np.unique(at[order], return_index=True)
+    to[which] += np.add.reduceat(rows[order], first)
+
+
 @dataclass
 class Attention:
-    """One head of causal attention with a direct path beside it; ``weights`` by name."""
+    """One head of causal attention with a direct path beside it; ``weights`` by name.
+
+    ``ids`` holds a vector for each id as a word's first subword, then one for each as its last.
+    """
 
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def new(cls, n_ids: int) -> Attention:
+    def new(cls, n_ids: int, often: np.ndarray) -> Attention:
+        """A model that at first only knows how often each class occurs."""
         r = np.random.default_rng(5)
-        shapes = {"ids": (n_ids, SIZE), "places": (WIDTH, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE)}
-        shapes |= {"direct": (SIZE, SIZE), "out": (SIZE, CLASSES), "bias": (1, CLASSES)}
-        return cls({k: (r.normal(size=s) * (0.3 if k == "ids" else s[0] ** -0.5) * (k != "bias")).astype(np.float32) for k, s in shapes.items()})
-
-    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Log probabilities of the next id's class at each place, and what the backward pass needs."""
+        shapes = {"ids": (2 * n_ids, SIZE), "places": (WIDTH, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE)}
+        shapes |= {"direct": (SIZE, SIZE), "out": (SIZE, CLASSES)}
+        scale = {"ids": 0.3, "out": 0.1 * SIZE**-0.5}
+        weights = {k: (r.normal(size=s) * scale.get(k, s[0] ** -0.5)).astype(np.float32) for k, s in shapes.items()}
+        return cls(weights | {"bias": np.log(often / often.mean())[None].astype(np.float32)})
+
+    def rows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the vectors of each word's first and last subword stand."""
+        return words >> 32, (words & 0xFFFFFFFF) + len(self.weights["ids"]) // 2
+
+    def forward(self, words: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """Logits of the next word's class at each place, and what the backward pass needs."""
         w = self.weights
-        x = w["ids"][ids] + w["places"]
+        first, last = self.rows(words)
+        x = w["ids"][first]
+        x += w["ids"][last]
+        x += w["places"]
         q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        a = q @ k.transpose(0, 2, 1) * np.float32(SIZE**-0.5) + np.triu(np.full((WIDTH, WIDTH), -1e9, np.float32), 1)
-        a = np.exp(a - a.max(axis=2, keepdims=True))
+        a = (q * np.float32(SIZE**-0.5)) @ k.transpose(0, 2, 1)
+        np.exp(np.clip(a, -FAR, FAR, out=a), out=a)
+        a *= np.tri(WIDTH, dtype=np.float32)
         a /= a.sum(axis=2, keepdims=True)
         h = np.maximum(0, x @ w["direct"] + a @ v)
-        y = h @ w["out"] + w["bias"]
-        y -= y.max(axis=2, keepdims=True)
-        y -= np.log(np.exp(y).sum(axis=2, keepdims=True))
-        return y, (x, q, k, v, a, h)
-
-    def slopes(self, ids: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
-        w, (y, (x, q, k, v, a, h)) = self.weights, self.forward(ids)
-        dy = np.exp(y)
+        y = h @ w["out"]
+        y += w["bias"]
+        return np.clip(y, -FAR, FAR, out=y), (x, q, k, v, a, h)
+
+    def log_chances(self, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The log probability of the class that follows at each place."""
+        y = self.forward(words)[0]
+        found = np.take_along_axis(y, classes[..., None], 2)[..., 0]
+        return found - np.log(np.exp(y, out=y).sum(axis=2))
+
+    def slopes(self, words: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> dict[str, tuple]:
+        """By name, the rows of the weights that the mean loss depends on, and its slope there."""
+        w, (dy, (x, q, k, v, a, h)) = self.weights, self.forward(words)
+        np.exp(dy, out=dy)
+        dy /= dy.sum(axis=2, keepdims=True)
         np.put_along_axis(dy, classes[..., None], np.take_along_axis(dy, classes[..., None], 2) - 1, 2)
         dy *= (counted / counted.sum())[..., None].astype(np.float32)
         dh = dy @ w["out"].T * (h > 0)
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(SIZE**-0.5)
+        ds = dh @ v.transpose(0, 2, 1)
+        ds -= np.einsum("btd,btd->bt", dh, a @ v)[..., None]
+        ds *= a
+        ds *= np.float32(SIZE**-0.5)
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         dx = dh @ w["direct"].T + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        of = lambda left, right: np.einsum("btd,bte->de", left, right, optimize=True)
+        of = lambda left, right: (left.transpose(0, 2, 1) @ right).sum(axis=0)
         own = {"direct": of(x, dh), "query": of(x, dq), "key": of(x, dk), "value": of(x, dv), "out": of(h, dy)}
-        d_ids = np.zeros_like(w["ids"])
-        np.add.at(d_ids, ids, dx)
-        return own | {"ids": d_ids, "places": dx.sum(axis=0), "bias": dy.sum(axis=(0, 1))[None]}
+        own |= {"places": dx.sum(axis=0), "bias": dy.sum(axis=(0, 1))[None]}
+        seen, at = np.unique(np.concatenate([r.ravel() for r in self.rows(words)]), return_inverse=True)
+        d_ids = np.zeros((len(seen), SIZE), dx.dtype)
+        _add_rows(d_ids, at, np.tile(dx.reshape(-1, SIZE), (2, 1)))
+        return {name: (slice(None), slope) for name, slope in own.items()} | {"ids": (seen, d_ids)}
 
 
 def summed(texts: DataFrame, ranks_file: str, work: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray:
@@ -142,20 +180,14 @@ def summed(texts: DataFrame, ranks_file: str, work: Callable[[Iterator[list[np.n
     return np.frombuffer(b"".join(found.column("sums").to_pylist()), "<f4")
 
 
-def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    order = np.argsort(at, kind="stable")
-    which, first = np.unique(at[order], return_index=True)
-    to[which] += np.add.reduceat(rows[order], first)
-
-
 def _neighbours(n_ids: int) -> Callable:
-    """For each id the sum of random vectors that stand for the ids before and after it."""
+    """For each first subword the sum of random vectors that stand for those of the words before and after it."""
 
     def work(parts: Iterator[list[np.ndarray]]) -> np.ndarray:
-        sides = np.random.default_rng(4).normal(size=(2, n_ids, 32)).astype(np.float32)
-        near = np.zeros((2, n_ids, 32), np.float32)
+        sides = np.random.default_rng(4).normal(size=(2, n_ids, SIDES)).astype(np.float32)
+        near = np.zeros((2, n_ids, SIDES), np.float32)
         for texts in parts:
-            joined = np.concatenate(texts)
+            joined = np.concatenate(texts) >> 32
             _add_rows(near[0], joined[1:], sides[0][joined[:-1]])
             _add_rows(near[1], joined[:-1], sides[1][joined[1:]])
         return near.ravel()
@@ -186,35 +218,36 @@ def _changes(model: Attention, classes: np.ndarray, rate: float) -> Callable:
     def work(parts: Iterator[list[np.ndarray]]) -> np.ndarray:
         own = Attention({k: x.copy() for k, x in model.weights.items()})
         first, second = ({k: np.zeros_like(x) for k, x in own.weights.items()} for _ in range(2))
-        step, met, r = 0, np.zeros(len(classes), np.float32), np.random.default_rng(3)
+        step, met, r = 0, np.zeros(len(own.weights["ids"]), np.float32), np.random.default_rng(3)
         for texts in parts:
-            ids, after, counted, _ = windows(texts)
-            order = r.permutation(len(ids))
+            words, after, counted, _ = windows(texts, step=WIDTH)
+            order = r.permutation(len(words))
             for at in (order[k : k + TRAINED_AT_ONCE] for k in range(0, len(order), TRAINED_AT_ONCE)):
                 step += 1
                 now = rate * (1 - 0.98**step) ** 0.5 / (1 - 0.9**step)
-                seen = np.unique(ids[at])
-                met[seen] += 1
-                for name, slope in own.slopes(ids[at], classes[after[at]], counted[at]).items():
-                    rows = seen if name == "ids" else slice(None)
-                    first[name][rows] += 0.1 * (slope[rows] - first[name][rows])
-                    second[name][rows] += 0.02 * (slope[rows] ** 2 - second[name][rows])
-                    own.weights[name][rows] -= now * first[name][rows] / (np.sqrt(second[name][rows]) + 1e-8)
+                for name, (rows, slope) in own.slopes(words[at], classes[after[at] >> 32], counted[at]).items():
+                    mean = first[name][rows] * np.float32(0.9) + np.float32(0.1) * slope
+                    square = second[name][rows] * np.float32(0.98) + np.float32(0.02) * slope**2
+                    first[name][rows], second[name][rows] = mean, square
+                    own.weights[name][rows] -= np.float32(now) * mean / (np.sqrt(square) + np.float32(1e-8))
+                    if name == "ids":
+                        met[rows] += 1
         changes = [(x - model.weights[k]) * (met[:, None] if k == "ids" else step) for k, x in own.weights.items()]
         return np.concatenate([*(x.ravel() for x in changes), met, [step]])
 
     return work
 
 
-def train(learned: DataFrame, ranks_file: str, classes: np.ndarray) -> Attention:
+def train(learned: DataFrame, ranks_file: str, classes: np.ndarray, often: np.ndarray) -> Attention:
     """Fit the attention weights to all texts, in rounds that average what the tasks learn."""
-    model = Attention.new(len(classes))
-    for k in range(PASSES * ROUNDS):
-        part = learned.filter(F.expr(f"pmod(xxhash64(doc_id), {ROUNDS}) = {k % ROUNDS}"))
-        found = summed(part, ranks_file, _changes(model, classes, RATE * (1 - k / (PASSES * ROUNDS))))
+    model = Attention.new(len(classes), often)
+    n_rows = len(model.weights["ids"])
+    for k in range(ROUNDS):
+        part = learned.filter(F.expr(f"pmod(xxhash64(doc_id), {ROUNDS}) = {k}"))
+        found = summed(part, ranks_file, _changes(model, classes, RATE * (1 - k / ROUNDS)))
         if not len(found):
             continue
-        met, steps, at = found[-len(classes) - 1 : -1, None], found[-1], 0
+        met, steps, at = found[-n_rows - 1 : -1, None], found[-1], 0
         for name, weight in model.weights.items():
             change = found[at : at + weight.size].reshape(weight.shape)
             model.weights[name] = weight + change / np.maximum(1, met if name == "ids" else steps)
@@ -223,22 +256,18 @@ def train(learned: DataFrame, ranks_file: str, classes: np.ndarray) -> Attention
 
 
 def _counts(ranks_file: str) -> Callable:
-    """Of some texts the counts of words (by hash) and of subwords (by id)."""
+    """How often each word (by hash) and the end occur in some texts, with the word's first subword."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = subwords(ranks_file)
-        pieces, texts = np.zeros(own.end + 1, np.int64), 0
+        own, texts = subwords(ranks_file), 0
+        names = ["word", "first", "n"]
         for batch in (part for whole in batches for part in slices(whole)):
-            words, n = np.unique(words_of(batch.column("text"), lower=True).hashes().view(np.int64), return_counts=True)
-            for text in batch.column("text").to_pylist():
-                pieces += np.bincount(own.of(text)[1:], minlength=len(pieces))
+            hashes = words_of(batch.column("text"), lower=True).hashes().view(np.int64)
+            begins = np.concatenate([np.empty(0, np.int64), *(own.of(t)[1:-1] >> 32 for t in batch.column("text").to_pylist())])
+            words, at, n = np.unique(hashes, return_index=True, return_counts=True)
             texts += len(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(n), bool)), pa.array(words), pa.array(n)], ["is_word", "key", "n"])
-        seen = np.flatnonzero(pieces)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([False] * len(seen) + [True]), pa.array(np.append(seen, END_WORD)), pa.array(np.append(pieces[seen], texts))],
-            ["is_word", "key", "n"],
-        )
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(begins[at]), pa.array(n)], names)
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (END_WORD, own.end, texts)], names)
 
     return count
 
@@ -261,17 +290,17 @@ def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _scorer(ranks_file: str, model: Attention, classes: np.ndarray, share: np.ndarray) -> Callable:
+def _scorer(ranks_file: str, model: Attention, classes: np.ndarray, within: np.ndarray) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = subwords(ranks_file)
         for batch in (part for whole in batches for part in slices(whole, size=1 << 19)):
-            ids, after, counted, text = windows([own.of(x) for x in batch.column("text").to_pylist()])
+            words, after, counted, text = windows([own.of(x) for x in batch.column("text").to_pylist()])
+            after = classes[after >> 32]
             total = np.zeros(len(batch))
-            for at in (slice(k, k + SCORED_AT_ONCE) for k in range(0, len(ids), SCORED_AT_ONCE)):
-                chance = np.take_along_axis(model.forward(ids[at])[0], classes[after[at]][..., None], 2)[..., 0]
-                found = np.where(counted[at], chance + share[after[at]], 0).sum(axis=1, dtype=np.float64)
-                total += np.bincount(text[at], found, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total / np.log(10))], ["doc_id", "score"])
+            for at in (slice(k, k + SCORED_AT_ONCE) for k in range(0, len(words), SCORED_AT_ONCE)):
+                chance = model.log_chances(words[at], after[at]) - within[after[at]]
+                total += np.bincount(text[at], np.where(counted[at], chance, 0).sum(axis=1, dtype=np.float64), len(batch))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total / np.log(10))], ["doc_id", "classes"])
 
     return score
 
@@ -281,32 +310,34 @@ def attention_scores(docs: DataFrame, learned: DataFrame, ranks_file: str) -> Da
 
     A to Z are folded to lower case; a text is its words and one end. Returns ``doc_id``, ``n_tokens`` (words and
     end), ``n_known`` (those that occur in ``learned``), ``train_tokens``, ``base_score`` (log10 probability by
-    word counts plus one) and ``score`` (log10 probability by attention). Null and empty texts are an end
-    alone, rows that repeat a doc_id add up to one document, and other columns are ignored. ``ranks_file``
-    has byte-level subwords in the form of tiktoken and must lie at the same path on every worker.
+    word counts plus one) and ``score`` (log10 probability by attention: that of each word's class, times its count
+    plus one among the words of this class). Null and empty texts are an end alone, rows that repeat a doc_id add
+    up to one document, and other columns are ignored. ``ranks_file`` has byte-level subwords in the form of tiktoken
+    and must lie at the same path on every worker.
     """
     docs, learned = docs.select("doc_id", "text"), learned.select("doc_id", "text")
     counts = saved(
-        learned.select("text").mapInArrow(_counts(ranks_file), "is_word boolean, key long, n long")
-        .groupBy("is_word", "key").agg(F.sum("n").alias("n")),
+        learned.select("text").mapInArrow(_counts(ranks_file), "word long, first long, n long")
+        .groupBy("word").agg(F.min("first").alias("first"), F.sum("n").alias("c")).filter("c > 0"),
         "counts",
     )
-    words = counts.filter("is_word").select(F.col("key").alias("word"), F.col("n").alias("c"))
-    total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-
+    # One row for each first subword: as many as the vocabulary has, at most.
+    begins = counts.groupBy("first").agg(F.sum("c").alias("c"), F.count("*").alias("distinct")).toArrow()
     n_ids = subwords(ranks_file).end + 1
-    size = np.zeros(n_ids)
-    pieces = counts.filter("not is_word").toArrow()
-    size[pieces.column("key").to_numpy()] = pieces.column("n").to_numpy()
+    size, distinct = np.zeros(n_ids), np.zeros(n_ids)
+    size[begins.column("first").to_numpy()] = begins.column("c").to_numpy()
+    distinct[begins.column("first").to_numpy()] = begins.column("distinct").to_numpy()
+    total = int(size.sum())
+
     near = summed(learned, ranks_file, _neighbours(n_ids))
-    near = near.reshape(2, n_ids, 32) if len(near) else np.zeros((2, n_ids, 32), np.float32)
+    near = near.reshape(2, n_ids, SIDES) if len(near) else np.zeros((2, n_ids, SIDES), np.float32)
     classes = group_ids(np.concatenate(near, axis=1), size)
-    model = train(learned, ranks_file, classes)
-    often = size + 0.1
-    share = np.log(often / np.bincount(classes, often, CLASSES)[classes]).astype(np.float32)
+    by_class = np.bincount(classes, size, CLASSES)
+    model = train(learned, ranks_file, classes, by_class + 0.1)
+    within = np.log(by_class + np.bincount(classes, distinct, CLASSES) + 1).astype(np.float32)
 
     by_words = (
-        docs.mapInArrow(_document_words, "doc_id long, word long, times int").join(words, "word", "left")
+        docs.mapInArrow(_document_words, "doc_id long, word long, times int").join(counts.select("word", "c"), "word", "left")
         .groupBy("doc_id")
         .agg(
             F.sum("times").alias("n_tokens"),
@@ -314,12 +345,12 @@ def attention_scores(docs: DataFrame, learned: DataFrame, ranks_file: str) -> Da
             F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("found"),
         )
     )
-    by_attention = docs.mapInArrow(_scorer(ranks_file, model, classes, share), "doc_id long, score double")
-    return by_words.join(by_attention.groupBy("doc_id").agg(F.sum("score").alias("score")), "doc_id").select(
+    by_attention = docs.mapInArrow(_scorer(ranks_file, model, classes, within), "doc_id long, classes double")
+    return by_words.join(by_attention.groupBy("doc_id").agg(F.sum("classes").alias("classes")), "doc_id").select(
         "doc_id",
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("found") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        "score",
+        (F.col("found") - F.col("n_tokens") * float(np.log10(total + distinct.sum() + 1))).alias("base_score"),
+        (F.col("found") + F.col("classes")).alias("score"),
     )
