@@ -9,7 +9,9 @@ or rounds, never pairs of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions.prefix import prefix_max_before, prefix_sum_before
@@ -188,38 +190,31 @@ def admit_first_per_two_keys(df: DataFrame, key_a: str, key_b: str, order: list[
     """Admit rows in ``order``, each unless an earlier admitted row shares a key.
 
     A rejected row holds neither key, so two successive dedups would be
-    wrong. Rows are settled in rounds: a row is admitted once no earlier
-    undecided row shares either key and no earlier admitted row does, and
-    rejected as soon as an earlier admitted row shares one. Null keys never
-    collide. Adds ``admitted``.
+    wrong. Rows are settled in rounds: the undecided rows that come first
+    under both of their keys are admitted, and all that share a key with one
+    of them are rejected. Neither kind is looked at again. Finding the first
+    row of a key combines before the shuffle, so no task sorts the rows of a
+    frequent key. Null keys never collide; of rows alike in ``order`` any one
+    comes first. Adds ``admitted``.
     """
-    spark = df.sparkSession
-    pos = F.struct(*order)
-    base = df.withColumn("_pos", pos).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
-    keyed = base.select(
-        "_rid", "_pos",
-        F.coalesce(F.col(key_a).cast("string"), F.concat(F.lit("#"), F.col("_rid").cast("string"))).alias("_ka"),
-        F.coalesce(F.col(key_b).cast("string"), F.concat(F.lit("#"), F.col("_rid").cast("string"))).alias("_kb"),
-    )
-    admitted = spark.createDataFrame([], keyed.schema)
-    undecided = keyed
+    base = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+
+    def key(name: str) -> Column:
+        return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.concat(F.lit("#"), F.col("_rid").cast("string")))
+
+    undecided = base.select("_rid", F.struct(*order, "_rid").alias("_pos"), key(key_a).alias("_ka"), key(key_b).alias("_kb"))
+    rounds = []
     while not undecided.isEmpty():
-        both = undecided.withColumn("_acc", F.lit(False)).unionByName(admitted.withColumn("_acc", F.lit(True)))
-        wa = Window.partitionBy("_ka").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-        wb = Window.partitionBy("_kb").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-        acc = F.col("_acc").cast("int")
-        und = (~F.col("_acc")).cast("int")
-        scored = both.select(
-            "*",
-            (F.coalesce(F.max(acc).over(wa), F.lit(0)) + F.coalesce(F.max(acc).over(wb), F.lit(0))).alias("_blk"),
-            (F.coalesce(F.max(und).over(wa), F.lit(0)) + F.coalesce(F.max(und).over(wb), F.lit(0))).alias("_wait"),
-        ).filter(~F.col("_acc")).checkpoint()
-        admitted = admitted.unionByName(
-            scored.filter((F.col("_blk") == 0) & (F.col("_wait") == 0)).select(*keyed.columns)
-        ).checkpoint()
-        undecided = scored.filter((F.col("_blk") == 0) & (F.col("_wait") > 0)).select(*keyed.columns)
-    flags = admitted.select("_rid", F.lit(True).alias("admitted"))
-    return base.join(flags, "_rid", "left").select(
+        first = undecided
+        for k in ("_ka", "_kb"):
+            holders = undecided.groupBy(k).agg(F.min("_pos").alias("_first"))
+            first = first.join(holders.select(k, F.col("_first._rid").alias("_rid")), [k, "_rid"], "left_semi")
+        first = first.select("_rid", "_ka", "_kb").checkpoint()
+        rounds.append(first.select("_rid", F.lit(True).alias("admitted")))
+        undecided = undecided.join(first, "_ka", "left_anti").join(first, "_kb", "left_anti").checkpoint()
+    if not rounds:
+        return df.withColumn("admitted", F.lit(False))
+    return base.join(reduce(DataFrame.unionByName, rounds), "_rid", "left").select(
         *df.columns, F.coalesce(F.col("admitted"), F.lit(False)).alias("admitted")
     )
 

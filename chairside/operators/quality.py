@@ -1,9 +1,11 @@
 """Data-quality checks: broken rules, dangling references, repeated keys.
 
-Each check is one scan per table with the rule flags computed as columns,
-then an ``explode`` of the failing rule names; references are one anti join
-per edge. Findings carry the row's first column as text so they can be
-joined back to the row.
+Each table is scanned once for what it breaks: a row leaves the scan as one
+tagged entry per broken rule, reference and unique key. A second scan of the
+tables that others refer to, or that have unique keys, gathers all known keys.
+Entries and known keys meet in a single join, whatever the number of checks.
+Findings carry the row's first column as text so they can be joined back to
+the row.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from chairside.sources.schemas import BOOKING_STATUSES, DEPOSIT_STATUSES, FIXED_SERVICE_KEYS
 
@@ -48,24 +51,9 @@ def broken_rules(df: DataFrame, table: str) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
 
 
-def _constraint_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for name in table_rules():
-        df = tables[name]
-        first = df.columns[0]
-        parts.append(
-            df.select(
-                F.lit(name).alias("table_name"),
-                F.col(first).cast("string").alias("row_id"),
-                F.explode(broken_rules(df, name)).alias("rule"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, row, broken rule); repeated rows count once."""
-    return _constraint_rows(tables).distinct()
+    return _findings(tables, "constraint").select("table_name", "row_id", F.col("detail").alias("rule")).distinct()
 
 
 # Foreign-key edges: (child table, child column, parent table, parent column).
@@ -85,30 +73,11 @@ EDGES = [
 ]
 
 
-def _dangling_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Edges grouped by parent: one anti join per parent table, not per edge."""
-    parts = []
-    parents = sorted({(parent, pcol) for _, _, parent, pcol in EDGES})
-    for parent, pcol in parents:
-        children = [
-            tables[child].filter(F.col(col).isNotNull()).select(
-                F.lit(f"{child}.{col}").alias("edge"), F.col("id").alias("row_id"), F.col(col).alias("_v")
-            )
-            for child, col, p, pc in EDGES
-            if (p, pc) == (parent, pcol)
-        ]
-        keys = tables[parent].select(F.col(pcol).alias("_v")).distinct()
-        parts.append(
-            reduce(DataFrame.unionByName, children)
-            .join(keys, "_v", "left_anti")
-            .select("edge", "row_id", F.col("_v").alias("missing_value"))
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
 def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-null reference names no parent row."""
-    return _dangling_rows(tables).distinct()
+    return _findings(tables, "reference").select(
+        F.col("detail").alias("edge"), "row_id", F.col("key")[0].alias("missing_value")
+    ).distinct()
 
 
 # Unique keys: name -> (table, key columns, statuses the key applies to, or None for all rows).
@@ -121,59 +90,101 @@ UNIQUE_KEYS = {
 }
 
 
-def _unique_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows that repeat a unique key, with the earliest-created row kept.
-
-    Group size and the kept row come from a grouped aggregation that combines
-    map-side; only groups of two or more are joined back to their rows.
-    """
-    parts = []
-    for key_name, (table, cols, where) in UNIQUE_KEYS.items():
-        df = tables[table]
-        if where is not None:
-            df = df.filter(F.col("status").isin(where))
-        for c in cols:
-            df = df.filter(F.col(c).isNotNull())
-        rows = df.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)], "id", "created_at")
-        kcols = [f"_k{i}" for i in range(len(cols))]
-        order = F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("id"))
-        groups = rows.groupBy(*kcols).agg(F.count("*").alias("_n"), F.min_by("id", order).alias("kept_id")).filter(
-            F.col("_n") > 1
-        )
-        parts.append(
-            rows.join(groups, kcols)
-            .filter(F.col("id") != F.col("kept_id"))
-            .select(F.lit(key_name).alias("key_name"), F.col("id").alias("row_id"), "kept_id")
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows that repeat a unique key, with the earliest-created row kept."""
-    return _unique_rows(tables).distinct()
+    return _findings(tables, "unique").select(F.col("detail").alias("key_name"), "row_id", "kept_id").distinct()
 
 
 def quality_findings(tables: dict[str, DataFrame]) -> DataFrame:
-    """All findings in one table: check, table, row and detail.
+    """All findings in one table: check, table, row and detail."""
+    return _findings(tables, "constraint", "reference", "unique").select("check", "table_name", "row_id", "detail").distinct()
 
-    The three checks are unioned first and de-duplicated once.
-    """
-    c = _constraint_rows(tables).select(
-        F.lit("constraint").alias("check"), "table_name", "row_id", F.col("rule").alias("detail")
-    )
-    r = _dangling_rows(tables).select(
-        F.lit("reference").alias("check"),
-        F.substring_index("edge", ".", 1).alias("table_name"),
-        "row_id",
-        F.col("edge").alias("detail"),
+
+def _key(df: DataFrame, cols: list[str]) -> Column:
+    """Columns of any type as one comparable key; times as microseconds, which no time zone makes ambiguous."""
+    times = {f.name for f in df.schema if isinstance(f.dataType, TimestampType)}
+    return F.array(*[(F.unix_micros(c) if c in times else F.col(c)).cast("string") for c in cols])
+
+
+def _unique_keys(df: DataFrame, table: str) -> list[tuple[str, Column, Column]]:
+    """Name, key and whether a row takes part, for each unique key of a table."""
+    out = []
+    for name, (owner, cols, where) in UNIQUE_KEYS.items():
+        if owner == table:
+            applies = reduce(Column.__and__, [F.col(c).isNotNull() for c in cols])
+            out.append((name, _key(df, cols), applies if where is None else applies & F.col("status").isin(where)))
+    return out
+
+
+def _entries(df: DataFrame, table: str, checks: tuple[str, ...]) -> DataFrame | None:
+    """What has to be judged about a table's rows: one row for each broken rule, reference and unique key."""
+
+    def entry(check: str, detail: Column, keys: str, key: Column, row_id: Column) -> Column:
+        return F.struct(
+            F.lit(check).alias("check"), detail.alias("detail"), F.lit(keys).alias("keys"), key.alias("key"),
+            row_id.cast("string").alias("row_id"),
+        )
+
+    found = []
+    if "constraint" in checks and table in table_rules():
+        # Nothing to look up: the row's own id as key spreads these over the join's tasks.
+        row_id = F.col(df.columns[0])
+        found.append(F.transform(
+            broken_rules(df, table), lambda rule: entry("constraint", rule, "", F.array(row_id.cast("string")), row_id)
+        ))
+    keyed = []
+    if "reference" in checks:
+        keyed += [
+            F.when(F.col(col).isNotNull(), entry("reference", F.lit(f"{table}.{col}"), f"{parent}.{pcol}", _key(df, [col]), F.col("id")))
+            for child, col, parent, pcol in EDGES if child == table
+        ]
+    if "unique" in checks:
+        keyed += [
+            F.when(applies, entry("unique", F.lit(name), name, key, F.col("id"))) for name, key, applies in _unique_keys(df, table)
+        ]
+    if keyed:
+        found.append(F.array_compact(F.array(*keyed)))
+    return df.select(F.lit(table).alias("table_name"), F.inline(F.concat(*found))) if found else None
+
+
+def _known_keys(df: DataFrame, table: str, checks: tuple[str, ...]) -> DataFrame | None:
+    """The keys that others may refer to, and the unique keys with the row that holds each first."""
+
+    def known(keys: str, key: Column, unique: bool) -> Column:
+        order = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "id") if unique else F.lit(None)
+        return F.struct(
+            F.lit(keys).alias("keys"), key.alias("key"), F.lit(unique).alias("unique"),
+            order.cast("struct<undated: boolean, created_at: timestamp, id: string>").alias("held"),
+        )
+
+    found = []
+    if "reference" in checks:
+        columns = sorted({pcol for _, _, parent, pcol in EDGES if parent == table})
+        found += [F.when(F.col(c).isNotNull(), known(f"{table}.{c}", _key(df, [c]), False)) for c in columns]
+    if "unique" in checks:
+        found += [F.when(applies, known(name, key, True)) for name, key, applies in _unique_keys(df, table)]
+    return df.select(F.inline(F.array_compact(F.array(*found)))) if found else None
+
+
+def _findings(tables: dict[str, DataFrame], *checks: str) -> DataFrame:
+    """Broken rules, references without a parent, and rows that repeat a unique key held by an earlier row."""
+    entries = [x for name, df in tables.items() if (x := _entries(df, name, checks)) is not None]
+    known = [x for name, df in tables.items() if (x := _known_keys(df, name, checks)) is not None]
+    judged = reduce(DataFrame.unionByName, entries)
+    if not known:
+        return judged
+    # Counts and first holders combine before the shuffle, so a key that most rows share costs one row a task.
+    keys = (
+        reduce(DataFrame.unionByName, known).groupBy("keys", "key")
+        .agg(F.count("*").alias("rows"), F.min("held").alias("held"), F.first("unique").alias("unique"))
+        .filter(~F.col("unique") | (F.col("rows") > 1))
+        .select("keys", "key", "rows", F.col("held.id").alias("kept_id"))
     )
-    u = _unique_rows(tables).select(
-        F.lit("unique").alias("check"),
-        F.substring_index("key_name", ".", 1).alias("table_name"),
-        "row_id",
-        F.col("key_name").alias("detail"),
+    return judged.join(keys, ["keys", "key"], "left").filter(
+        (F.col("check") == "constraint")
+        | ((F.col("check") == "reference") & F.col("rows").isNull())
+        | ((F.col("check") == "unique") & (F.col("row_id") != F.col("kept_id")))
     )
-    return c.unionByName(r).unionByName(u).distinct()
 
 
 def quarantine_split(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pytest
 
+from chairside.operators import quality
 from chairside.plans import accounts, bookings, linking, payments, publish, reminders, reports
 from chairside.sources import tables, versions
 
@@ -100,3 +101,11 @@ def test_scans_are_pruned_and_filtered(spark, sf_dir, plans):
     text = plans[0]
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,rebook_reminder)" in text
     assert "ReadSchema: struct<client_id:string,type:string,related_booking_id:string,created_at:timestamp>" in text
+
+
+def test_quality_audit_reads_each_table_once_beside_the_known_keys(spark, sf_dir):
+    found = reports.quality_tables(spark, sf_dir)
+    text = plan_text(quality.quality_findings(found))
+    with_keys = {parent for _, _, parent, _ in quality.EDGES} | {table for table, _, _ in quality.UNIQUE_KEYS.values()}
+    assert text.count("FileScan parquet") <= len(found) + len(with_keys)
+    assert text.count("Join ") == 1

@@ -120,6 +120,27 @@ def test_two_key_admission_matches_model(spark):
     assert got == admission_model(rows)
 
 
+def test_two_keys_with_a_frequent_key_repeats_and_nulls(spark):
+    """Most rows share one phone, some rows come twice, and some have no time, phone or contact."""
+    r = random.Random(4)
+    rows = [
+        (k, r.choice(["same", "same", "same", f"p{r.randrange(40)}", None]), r.choice([f"c{r.randrange(60)}", None]), r.choice([None, 1, 2, 3]))
+        for k in range(300)
+    ]
+    rows += rows[:50]
+    held, admitted = set(), []
+    for k, a, b, _ in sorted(rows, key=lambda x: (x[3] is not None, x[3] or 0, x[0])):
+        keys = {("a", a)} - {("a", None)} | {("b", b)} - {("b", None)}
+        if not keys & held:
+            held |= keys
+            admitted.append(k)
+    df = spark.createDataFrame(rows, "id int, a string, b string, at int")
+    got = Pol.admit_first_per_two_keys(df, "a", "b", ["at", "id"])
+    assert got.count() == len(rows)
+    assert sorted(x.id for x in got.filter("admitted").collect()) == sorted(admitted)
+    assert Pol.admit_first_per_two_keys(df.limit(0), "a", "b", ["at", "id"]).count() == 0
+
+
 def test_waitlist_fill_and_admit(spark):
     rows = [
         ("w1", None, "+1", "A@x", "barber", T(2026, 1, 1, 1)),
