@@ -91,8 +91,20 @@ def authorize_booking_inserts(commands: DataFrame, bookings: DataFrame) -> DataF
 HOT_KEY_ROWS = 100_000
 
 
+def _sharing_a_key(accepted: DataFrame, undecided: DataFrame) -> DataFrame:
+    """The accepted requests with the client or the slot of an undecided one."""
+    clients = undecided.select("ckey").distinct().withColumn("_client", F.lit(True))
+    slots = undecided.select("barber_id", "start_time").distinct().withColumn("_slot", F.lit(True))
+    return (
+        accepted.join(clients, "ckey", "left")
+        .join(slots, ["barber_id", "start_time"], "left")
+        .filter(F.col("_client").isNotNull() | F.col("_slot").isNotNull())
+        .select(*accepted.columns)
+    )
+
+
 def admit_bookings(
-    commands: DataFrame, bookings: DataFrame, checkpoint_every: int = 1, hot_key_rows: int = HOT_KEY_ROWS
+    commands: DataFrame, bookings: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Decide booking requests one at a time in (ts, seq) order.
 
@@ -108,7 +120,8 @@ def admit_bookings(
     so the number of rounds follows the longest chain of true conflicts.
     Each round is a running maximum per client and per slot, computed in
     hour chunks so that a hot client or slot is never sorted in one task; no
-    pairs of rows are formed within a client or a slot.
+    pairs of rows are formed within a client or a slot. A round carries only
+    the accepted requests that share a client or a slot with an undecided one.
     """
     spark = commands.sparkSession
     req = book_requests(commands).select(
@@ -163,15 +176,14 @@ def admit_bookings(
     biggest = sized.agg(F.max("_nc").alias("c"), F.max("_ns").alias("s")).first()
     chunked = max(biggest.c or 0, biggest.s or 0) > hot_key_rows
 
-    accepted = spark.createDataFrame([], open_.schema)
+    accepted = free
+    carried = spark.createDataFrame([], open_.schema)
     undecided = sized.filter(~alone).select(*open_.columns)
     order = ["ts", "seq"]
     hour = F.date_trunc("hour", F.col("ts"))
-    rounds = 0
     while not undecided.isEmpty():
-        rounds += 1
         both = undecided.withColumn("_acc", F.lit(False)).unionByName(
-            accepted.withColumn("_acc", F.lit(True))
+            carried.withColumn("_acc", F.lit(True))
         )
         both = prefix_max_before(
             both, ["ckey"], order, hour,
@@ -201,13 +213,11 @@ def admit_bookings(
         ).checkpoint()
         newly = scored.filter(F.col("_fate") == "a").select(*open_.columns)
         accepted = accepted.unionByName(newly)
-        if rounds % checkpoint_every == 0:
-            accepted = accepted.checkpoint()
         undecided = scored.filter(F.col("_fate").isNull()).select(*open_.columns)
+        carried = _sharing_a_key(carried.unionByName(newly), undecided).checkpoint()
 
     # Label every request that did not get in: the client rule is checked
     # before the slot rule, against the bookings accepted before it.
-    accepted = accepted.unionByName(free)
     losers = open_.join(accepted.select("seq"), "seq", "left_anti").unionByName(
         doomed.select(*open_.columns)
     )
