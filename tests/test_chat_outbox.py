@@ -5,10 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import html
 from collections import Counter
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from chairside.operators.access import access_audit, visible_rows, with_completion, with_owner
 from chairside.plans import reminders, reports
-from chairside.sources.tables import read_table
+from chairside.sources import schemas
+from chairside.sources.tables import conform_table, read_table
+from chairside.streaming import jobs
 
 
 def test_every_message_of_the_day_is_worded_and_stored_once(spark, sf_dir, tmp_path):
@@ -48,3 +53,44 @@ def test_visible_rows_add_up_to_the_audit(spark, sf_dir):
         counts = Counter(r.user_id for r in hidden.select("user_id", "row_id").distinct().collect())
         assert counts == {u: n for (u, t), n in audit.items() if t == table}
     assert visible_rows("secrets", tables["owners"], users).isEmpty()
+
+
+def _town(spark, folder, clients: int, reviews: int) -> dt.datetime:
+    """Made-up linked clients in one file, and reviews of the day before the export."""
+    day = dt.datetime.combine(reminders.REVIEW_DAY, dt.time(8))
+    people = spark.range(clients).select(F.sha2(F.col("id").cast("string"), 256).alias("id"), F.col("id").alias("telegram_chat_id"))
+    said = spark.range(reviews).select(
+        F.concat(F.lit("review-"), "id").alias("id"), F.lit("b").alias("barber_id"), F.lit(5).alias("rating"),
+        F.sha2(F.concat(F.lit("said"), "id"), 512).alias("comment"), F.lit(day).alias("created_at"),
+    )
+    for name, rows in (("client_profiles", people), ("reviews", said)):
+        conform_table(rows, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("barbers", "bookings", "booking_versions"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    return day
+
+
+def _size(folder: str) -> int:
+    return sum(f.stat().st_size for f in Path(folder).rglob("*.parquet"))
+
+
+def test_messages_on_reviews_take_little_room(spark, tmp_path):
+    src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    day = _town(spark, src, 2000, 100)
+    assert reminders.run_chat_outbox(spark, src, day.date(), out=out).count() == 200_000
+    assert _size(f"{out}/outbox") < 5 * 200_000
+
+
+def test_streamed_messages_on_reviews_take_little_room(spark, tmp_path):
+    src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    day = _town(spark, src, 2000, 100)
+    sent = jobs.stream_review_broadcast(spark, src, out, day, day + dt.timedelta(days=1))
+    assert sent.count() == spark.read.parquet(f"{out}/outbox").count() == 200_000
+    assert _size(f"{out}/messages") + _size(f"{out}/outbox") < 5 * 200_000
+
+
+def test_reviews_reach_clients_of_one_file_from_many_tasks(spark, tmp_path):
+    day = _town(spark, f"{tmp_path}/src", 5000, 3)
+    told = reminders.run_review_broadcast(spark, f"{tmp_path}/src", day.date())
+    assert told.count() == 15_000
+    assert told.select(F.spark_partition_id()).distinct().count() > 4
