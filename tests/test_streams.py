@@ -14,6 +14,7 @@ from chairside.operators import notifications as N
 from chairside.operators import payments as P
 from chairside.sources.tables import load_bookings, read_table
 from chairside.streaming import jobs as S
+from chairside.streaming.booking_state import KEPT_WRITES, kept_writes, messages_of_writes, replay_writes
 from chairside.streaming.state import change_state, current_state, folders_before, state_before
 
 SECRET = "demo-sign-secret-41"
@@ -189,6 +190,18 @@ def test_booking_stream_keeps_totals_and_flags_over_batches_and_restarts(spark,
     assert rows(added, ["client_id", "n"]) == rows(S.penalty_totals_so_far(spark, out), ["client_id", "penalty_points"])
 
 
+def test_booking_writes_are_replayed_without_python(spark, sf_dir):
+    writes = read_table(spark, sf_dir, "booking_versions")
+    none = spark.createDataFrame([], KEPT_WRITES)
+    first = replay_writes(writes.filter("seq % 3 > 0"), none)
+    kept = kept_writes(first)
+    # The second part holds repeats of the first, which neither count as late nor are sent again.
+    second = replay_writes(writes, kept)
+    assert second.join(first, "seq", "left_semi").isEmpty() and not second.isEmpty()
+    assert kept.count() == first.select("id").distinct().count()
+    assert "Python" not in messages_of_writes(second)._jdf.queryExecution().toString()
+
+
 def test_booking_stream_raises_acknowledgements(spark, sf_dir, scratch):
     out = f"{scratch}/events-acks"
     S.stream_booking_events(spark, sf_dir, out)
