@@ -22,9 +22,6 @@ from chairside.llm.shared import saved
 from chairside.llm.words import SMALL_SLICE, slices
 
 ORDER = 5
-#: Trusted documents that the model is trained on at most. Each of their bytes adds at most one n-gram per
-#: order, which bounds the tables that every task gets.
-TRUSTED = 4000
 #: Interquartile ranges above the upper quartile at which a text may stop being usual for its language. Each
 #: language takes the one that judges the fewest labelled documents wrongly, of equals the nearest to ``FENCE``.
 FENCES = [k / 4 for k in range(41)]
@@ -130,16 +127,18 @@ def text_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge every document by its perplexity: ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``accepted``.
 
     Reads ``doc_id``, ``text`` and ``lang`` of the documents; ``labels`` tells with ``quality`` 1 which
-    documents are trusted and with 0 which are poor. Half of the trusted ones, at most ``TRUSTED``, train the
-    model, and all other labelled ones set the thresholds. A null language is a language of its own. Null and
+    documents are trusted and with 0 which are poor. Half of the trusted ones train the model, and
+    all other labelled ones set the thresholds. A null language is a language of its own. Null and
     empty texts have no perplexity and are accepted, as are all texts when none is trusted.
     """
     docs = docs.select("doc_id", "text", "lang")
     labels = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     good = docs.filter("length(text) > 0").select("doc_id").distinct().join(labels.filter("quality = 1"), "doc_id").select("doc_id")
     good = saved(good, "good")
-    chosen = saved(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(TRUSTED, (good.count() + 1) // 2)), "trusted")
-    trusted = docs.join(chosen, "doc_id").filter("length(text) > 0")
+    middle = good.agg(F.percentile_approx(F.xxhash64("doc_id"), 0.5, 10000)).first()[0]
+    chosen = good.filter(F.xxhash64("doc_id") <= F.lit(middle))
+    # Only ids travel to the documents: a shuffle would move every text.
+    trusted = docs.join(F.broadcast(chosen), "doc_id").filter("length(text) > 0")
     if trusted.isEmpty():
         return docs.selectExpr(
             "doc_id", "lang", "cast(null as double) perplexity", "cast(null as double) threshold", "true accepted"
