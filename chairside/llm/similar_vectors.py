@@ -26,6 +26,8 @@ PROBED, LEAST = 0.6, 16
 BLOCK, SURE = 16, 2.1
 #: Vectors and queries of a list that one task compares.
 VECTORS, QUERIES = 8192, 1024
+#: Pairs of query and vector compared at a time, and the share of them below which those left are compared one by one.
+PAIRS, FEW = 1 << 18, 0.05
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -74,22 +76,40 @@ def _dealer(centres: np.ndarray, longest: float, probes: int) -> Callable:
     return deal
 
 
-def best_in_list(query: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    """Places of the vectors that may be among the ``count`` nearest; both sides are rotated alike."""
-    width = vectors.shape[1]
-    first = min(len(vectors), 4 * count)
-    limit = np.inf
-    if first >= count:
-        limit = np.partition(((vectors[:first] - query) ** 2).sum(axis=1), count - 1)[count - 1]
-    alive, partial = np.arange(len(vectors)), np.zeros(len(vectors))
-    for begin in range(0, width, BLOCK):
+def best_in_list(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and vector that may be among a query's ``count`` nearest; both sides are rotated alike.
+
+    All queries are compared with all vectors by matrix products, until so few pairs are left that these are
+    cheaper one by one.
+    """
+    width, every = vectors.shape[1], np.arange(len(queries))
+    near = 1e-12 * max(1, (vectors[0] ** 2).sum())
+    partial = np.maximum(0, _squares(queries[:, :BLOCK], vectors[:, :BLOCK]))
+    limit = np.full(len(queries), np.inf)
+    if len(vectors) > count:
+        # The nearest by the first block bound how far the nearest by all columns can be.
+        likely = np.argpartition(partial, count - 1, axis=1)[:, :count]
+        limit = ((vectors[likely] - queries[every, None]) ** 2).sum(axis=2).max(axis=1)
+
+    def allowed(end: int) -> np.ndarray:
+        return limit * ((1 + SURE / np.sqrt(end)) ** 2 * end / width if end < width else 1 + 1e-9) + near
+
+    begin = min(width, BLOCK)
+    alive = partial <= allowed(begin)[:, None]
+    while begin < width and alive.mean() > FEW:
+        end = min(width, begin + BLOCK)
+        partial += _squares(queries[:, begin:end], vectors[:, begin:end])
+        alive &= partial <= allowed(end)[:, None]
+        begin = end
+    asks, at = np.nonzero(alive)
+    partial = partial[asks, at]
+    while begin < width:
         end = min(width, begin + BLOCK)
-        partial = partial + ((vectors[alive, begin:end] - query[begin:end]) ** 2).sum(axis=1)
-        seen = end / width
-        slack = (1 + SURE / np.sqrt(end)) ** 2 * seen if end < width else 1 + 1e-9
-        keep = partial <= limit * slack + 1e-12
-        alive, partial = alive[keep], partial[keep]
-    return alive
+        partial = partial + ((vectors[at, begin:end] - queries[asks, begin:end]) ** 2).sum(axis=1)
+        keep = partial <= allowed(end)[asks]
+        asks, at, partial = asks[keep], at[keep], partial[keep]
+        begin = end
+    return asks, at
 
 
 def _searcher(longest: float, count: int) -> Callable:
@@ -97,15 +117,20 @@ def _searcher(longest: float, count: int) -> Callable:
         found: list[tuple[np.ndarray, ...]] = []
         if len(vectors) and len(queries):
             ids, own = vectors.column("vec_id").to_numpy(), _matrix(vectors.column("embedding"))
-            asked = _matrix(queries.column("embedding"))
+            query_ids, asked = queries.column("vec_id").to_numpy(), _matrix(queries.column("embedding"))
             turn = np.linalg.qr(np.random.default_rng(7).normal(size=(own.shape[1] + 1,) * 2))[0]
             turned, asked_turned = levelled(own, longest) @ turn, np.pad(asked, ((0, 0), (0, 1))) @ turn
-            for query_id, query, t in zip(queries.column("vec_id").to_pylist(), asked, asked_turned, strict=True):
-                at = best_in_list(t, turned, count + 1)
-                at = at[ids[at] != query_id]
-                score = (own[at] * query).sum(axis=1)
-                top = np.lexsort((ids[at], -score))[:count]
-                found.append((np.full(len(top), query_id), ids[at[top]], score[top]))
+            step = max(1, PAIRS // len(own))
+            for begin in range(0, len(asked), step):
+                asks, at = best_in_list(asked_turned[begin : begin + step], turned, count + 1)
+                asks = asks + begin
+                other = ids[at] != query_ids[asks]
+                asks, at = asks[other], at[other]
+                score = (own[at] * asked[asks]).sum(axis=1)
+                order = np.lexsort((ids[at], -score, asks))
+                asks, at, score = asks[order], at[order], score[order]
+                top = np.arange(len(asks)) - np.searchsorted(asks, asks) < count
+                found.append((query_ids[asks[top]], ids[at[top]], score[top]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [[], [], []]
         kinds = pa.int64(), pa.int64(), pa.float64()
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["query_id", "vec_id", "score"])
