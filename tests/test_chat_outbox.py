@@ -81,12 +81,16 @@ def test_messages_on_reviews_take_little_room(spark, tmp_path):
     assert _size(f"{out}/outbox") < 5 * 200_000
 
 
-def test_streamed_messages_on_reviews_take_little_room(spark, tmp_path):
+def test_streamed_messages_on_reviews_take_little_room(spark, tmp_path, monkeypatch):
     src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
     day = _town(spark, src, 2000, 100)
     sent = jobs.stream_review_broadcast(spark, src, out, day, day + dt.timedelta(days=1))
     assert sent.count() == spark.read.parquet(f"{out}/outbox").count() == 200_000
     assert _size(f"{out}/messages") + _size(f"{out}/outbox") < 5 * 200_000
+    assert kept and not any("recipient_id" in columns for columns in kept)
 
 
 def test_reviews_reach_clients_of_one_file_from_many_tasks(spark, tmp_path):
