@@ -6,7 +6,7 @@ there is one place to attend from for each word, whatever number of subwords it
 paid for once per subword. Each round of training takes another part of the documents to learn from: every task goes
 on from the same weights, and the mean of their changes makes the next ones. A text is read in overlapping windows,
 many at a time, and each word is scored once, in the first window that gives it enough context. The plain score
-counts words over the same documents; texts and counts meet in a join on the word.
+counts words over the same documents: frequent words where texts are read, all others by a join with their counts.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chairside.llm.shared import saved
-from chairside.llm.words import slices, words_of
+from chairside.llm.words import Words, slices, words_of
 
-#: How byte-level subwords split a text before merging.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level subwords split a text before merging. A space always begins a part, so that words joined by single
+#: spaces are split like each word alone.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s[^\S ]*(?!\S)|\s[^\S ]*"
 #: Words in a window and how far the next one moves on when scoring; windows to learn from don't overlap.
 WIDTH, STEP = 32, 24
 CLASSES, SIZE = 64, 16
@@ -37,13 +38,26 @@ SIDES = 16
 ROUNDS, RATE = 4, 0.006
 #: Logits are kept within this distance of zero, so that no exponential overflows.
 FAR = 60
+#: Each place attends to itself and those before it.
+BEFORE = np.tri(WIDTH, dtype=np.float32)
 #: Pieces in which the tasks' results are added up.
 BLOCKS = 64
-REMEMBERED = 600_000
+#: Places for words whose subwords are remembered, as a power of two.
+REMEMBERED = 20
+#: Words that make up at least this part of all tokens are counted where texts are read, others by a join.
+FREQUENT = 2.0**-20
 #: Stands for the end of a text among the hashed words.
 END_WORD = 0
 
 
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal values together, where in it each distinct value begins, and how often it occurs."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return order, first, np.diff(first, append=len(values))
+
+
 class Subwords:
     """Words as one number each, made of their first and last subword id; the id after the last one ends a text."""
 
@@ -53,21 +67,39 @@ class Subwords:
         with open(ranks_file, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.end = len(ranks)
+        self.begins_word = np.zeros(self.end, bool)
+        self.begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[bytes, int] = {}
-
-    def of(self, text: str | None) -> np.ndarray:
-        """The lower-cased words, an end before and after them."""
-        words = (text or "").encode().lower().split()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            ids = self.encoding.encode_ordinary(" " + word.decode())
-            self.known[word] = ids[0] << 32 | ids[-1]
-        out = np.full(len(words) + 2, self.end << 32 | self.end, np.int64)
-        out[1:-1] = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        #: Hash and number of the last word met at each place; the first bits of its hash tell the place.
+        self.known = np.zeros((1 << REMEMBERED, 2), np.int64)
+
+    def split(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word, all found in one go."""
+        ids = np.array(self.encoding.encode_ordinary((b" " + b" ".join(words)).decode()), np.int64)
+        first = np.flatnonzero(self.begins_word[ids])
+        return ids[first] << 32 | ids[np.append(first[1:], len(ids)) - 1]
+
+    def numbers(self, words: Words, hashes: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """The numbers of words with these hashes: all ``words``, or those that stand ``at`` these places."""
+        place, hashes = (hashes >> np.uint64(64 - REMEMBERED)).view(np.int64), hashes.view(np.int64)
+        known, out = self.known.take(place, axis=0).T
+        new = np.flatnonzero(known != hashes)
+        if len(new):
+            order, first, times = grouped(hashes[new])
+            new, data = new[order], words.data.tobytes()
+            which = new[first] if at is None else at[new[first]]
+            spans = zip(words.starts[which].tolist(), words.ends[which].tolist(), strict=True)
+            out[new] = np.repeat(self.split([data[a:b] for a, b in spans]), times)
+            self.known[place[new]] = np.stack([hashes[new], out[new]], axis=1)
         return out
 
+    def of(self, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
+        """The words of each text, an end before and after them."""
+        found = self.numbers(words, hashes)
+        out = np.full(len(found) + 2 * len(words), self.end << 32 | self.end, np.int64)
+        out[np.arange(1, len(found) + 1) + 2 * words.document_of_word()] = found
+        return np.split(out, words.first[1:-1] + 2 * np.arange(1, len(words)))
+
 
 @lru_cache(maxsize=1)
 def subwords(ranks_file: str) -> Subwords:
@@ -87,10 +119,22 @@ def windows(texts: list[np.ndarray], step: int = STEP) -> tuple[np.ndarray, np.n
     return joined[at], joined[at + 1], counted, text
 
 
-def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    order = np.argsort(at, kind="stable")
-    which, first = np.unique(at[order], return_index=True)
-    to[which] += np.add.reduceat(rows[order], first)
+def _row_sums(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in ``at`` and the sum of the rows that stand at each."""
+    order, first, _ = grouped(at)
+    # Two neighbouring numbers add up like the parts of a complex one, in half the steps.
+    pairs = rows.take(order, axis=0).view(np.result_type(rows, np.complex64))
+    return at[order[first]], np.add.reduceat(pairs, first).view(rows.dtype)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum over all places of each number on the left times each on the right."""
+    return (left.transpose(0, 2, 1) @ right).sum(axis=0)
+
+
+def _places(classes: np.ndarray) -> np.ndarray:
+    """Where each place's class stands among the logits of all places."""
+    return np.arange(0, classes.size * CLASSES, CLASSES).reshape(classes.shape) + classes
 
 
 @dataclass
@@ -120,46 +164,49 @@ class Attention:
         """Logits of the next word's class at each place, and what the backward pass needs."""
         w = self.weights
         first, last = self.rows(words)
-        x = w["ids"][first]
-        x += w["ids"][last]
+        x = w["ids"].take(first, axis=0)
+        x += w["ids"].take(last, axis=0)
         x += w["places"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        a = (q * np.float32(SIZE**-0.5)) @ k.transpose(0, 2, 1)
+        q, k, v, h = ((x.reshape(-1, SIZE) @ w[name]).reshape(x.shape) for name in ("query", "key", "value", "direct"))
+        q *= np.float32(SIZE**-0.5)
+        a = q @ k.transpose(0, 2, 1)
         np.exp(np.clip(a, -FAR, FAR, out=a), out=a)
-        a *= np.tri(WIDTH, dtype=np.float32)
-        a /= a.sum(axis=2, keepdims=True)
-        h = np.maximum(0, x @ w["direct"] + a @ v)
-        y = h @ w["out"]
+        a *= BEFORE
+        a /= a @ np.ones((WIDTH, 1), a.dtype)
+        seen = a @ v
+        h += seen
+        np.maximum(0, h, out=h)
+        y = (h.reshape(-1, SIZE) @ w["out"]).reshape(*words.shape, -1)
         y += w["bias"]
-        return np.clip(y, -FAR, FAR, out=y), (x, q, k, v, a, h)
+        return np.clip(y, -FAR, FAR, out=y), (x, q, k, v, a, seen, h)
 
     def log_chances(self, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log probability of the class that follows at each place."""
         y = self.forward(words)[0]
-        found = np.take_along_axis(y, classes[..., None], 2)[..., 0]
-        return found - np.log(np.exp(y, out=y).sum(axis=2))
+        found = y.ravel()[_places(classes)]
+        return found - np.log(np.exp(y, out=y) @ np.ones(CLASSES, y.dtype))
 
     def slopes(self, words: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> dict[str, tuple]:
         """By name, the rows of the weights that the mean loss depends on, and its slope there."""
-        w, (dy, (x, q, k, v, a, h)) = self.weights, self.forward(words)
+        w, (dy, (x, q, k, v, a, seen, h)) = self.weights, self.forward(words)
+        part = (counted / counted.sum()).astype(np.float32)
         np.exp(dy, out=dy)
-        dy /= dy.sum(axis=2, keepdims=True)
-        np.put_along_axis(dy, classes[..., None], np.take_along_axis(dy, classes[..., None], 2) - 1, 2)
-        dy *= (counted / counted.sum())[..., None].astype(np.float32)
-        dh = dy @ w["out"].T * (h > 0)
+        dy *= (part / (dy @ np.ones(CLASSES, dy.dtype)))[..., None]
+        dy.ravel()[_places(classes)] -= part
+        dh = (dy.reshape(-1, CLASSES) @ w["out"].T).reshape(h.shape)
+        dh *= h > 0
         ds = dh @ v.transpose(0, 2, 1)
-        ds -= np.einsum("btd,btd->bt", dh, a @ v)[..., None]
+        ds -= np.einsum("btd,btd->bt", dh, seen)[..., None]
         ds *= a
-        ds *= np.float32(SIZE**-0.5)
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        dx = dh @ w["direct"].T + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        of = lambda left, right: (left.transpose(0, 2, 1) @ right).sum(axis=0)
-        own = {"direct": of(x, dh), "query": of(x, dq), "key": of(x, dk), "value": of(x, dv), "out": of(h, dy)}
-        own |= {"places": dx.sum(axis=0), "bias": dy.sum(axis=(0, 1))[None]}
-        seen, at = np.unique(np.concatenate([r.ravel() for r in self.rows(words)]), return_inverse=True)
-        d_ids = np.zeros((len(seen), SIZE), dx.dtype)
-        _add_rows(d_ids, at, np.tile(dx.reshape(-1, SIZE), (2, 1)))
-        return {name: (slice(None), slope) for name, slope in own.items()} | {"ids": (seen, d_ids)}
+        dq *= np.float32(SIZE**-0.5)
+        own, dx = {}, np.zeros((x.size // SIZE, SIZE), x.dtype)
+        for name, slope in (("query", dq), ("key", dk), ("value", dv), ("direct", dh)):
+            own[name] = _products(x, slope)
+            dx += slope.reshape(-1, SIZE) @ w[name].T
+        own |= {"out": _products(h, dy), "places": dx.reshape(x.shape).sum(axis=0), "bias": dy.sum(axis=(0, 1))[None]}
+        ids = _row_sums(np.concatenate([r.ravel() for r in self.rows(words)]), np.concatenate([dx, dx]))
+        return {name: (slice(None), slope) for name, slope in own.items()} | {"ids": ids}
 
 
 def summed(texts: DataFrame, ranks_file: str, work: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray:
@@ -167,8 +214,8 @@ def summed(texts: DataFrame, ranks_file: str, work: Callable[[Iterator[list[np.n
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = subwords(ranks_file)
-        parts = (part for whole in batches for part in slices(whole, size=1 << 19) if len(part))
-        for k, x in enumerate(np.array_split(work([own.of(t) for t in part.column("text").to_pylist()] for part in parts), BLOCKS)):
+        parts = (words_of(part.column("text"), lower=True) for whole in batches for part in slices(whole, size=1 << 19) if len(part))
+        for k, x in enumerate(np.array_split(work(own.of(words, words.hashes()) for words in parts), BLOCKS)):
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([x.astype("<f4").tobytes()])], ["block", "sums"])
 
     def add(rows: pa.Table) -> pa.Table:
@@ -188,8 +235,11 @@ def _neighbours(n_ids: int) -> Callable:
         near = np.zeros((2, n_ids, SIDES), np.float32)
         for texts in parts:
             joined = np.concatenate(texts) >> 32
-            _add_rows(near[0], joined[1:], sides[0][joined[:-1]])
-            _add_rows(near[1], joined[:-1], sides[1][joined[1:]])
+            pairs, n = np.unique(joined[:-1] * n_ids + joined[1:], return_counts=True)
+            before, after = np.divmod(pairs, n_ids)
+            for side, at, other in ((0, after, before), (1, before, after)):
+                which, total = _row_sums(at, sides[side][other] * n[:, None].astype(np.float32))
+                near[side][which] += total
         return near.ravel()
 
     return work
@@ -226,8 +276,9 @@ def _changes(model: Attention, classes: np.ndarray, rate: float) -> Callable:
                 step += 1
                 now = rate * (1 - 0.98**step) ** 0.5 / (1 - 0.9**step)
                 for name, (rows, slope) in own.slopes(words[at], classes[after[at] >> 32], counted[at]).items():
-                    mean = first[name][rows] * np.float32(0.9) + np.float32(0.1) * slope
-                    square = second[name][rows] * np.float32(0.98) + np.float32(0.02) * slope**2
+                    mean, square = (x[name].take(rows, axis=0) if name == "ids" else x[name] for x in (first, second))
+                    mean = mean * np.float32(0.9) + np.float32(0.1) * slope
+                    square = square * np.float32(0.98) + np.float32(0.02) * slope**2
                     first[name][rows], second[name][rows] = mean, square
                     own.weights[name][rows] -= np.float32(now) * mean / (np.sqrt(square) + np.float32(1e-8))
                     if name == "ids":
@@ -262,45 +313,86 @@ def _counts(ranks_file: str) -> Callable:
         own, texts = subwords(ranks_file), 0
         names = ["word", "first", "n"]
         for batch in (part for whole in batches for part in slices(whole)):
-            hashes = words_of(batch.column("text"), lower=True).hashes().view(np.int64)
-            begins = np.concatenate([np.empty(0, np.int64), *(own.of(t)[1:-1] >> 32 for t in batch.column("text").to_pylist())])
-            words, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            words = words_of(batch.column("text"), lower=True)
+            hashes = words.hashes()
+            order, first, n = grouped(hashes)
+            at = order[first]
+            hashes = hashes[at]
+            begins = own.numbers(words, hashes, at) >> 32
             texts += len(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(begins[at]), pa.array(n)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(begins), pa.array(n)], names)
         yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (END_WORD, own.end, texts)], names)
 
     return count
 
 
-def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole)):
-        words = words_of(batch.column("text"), lower=True)
-        document = np.concatenate([words.document_of_word(), np.arange(len(words))])
-        hashes = np.concatenate([words.hashes().view(np.int64), np.full(len(words), END_WORD)])
-        order = np.lexsort((hashes, document))
-        document, hashes = document[order], hashes[order]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(hashes) != 0) | (np.diff(document) != 0)]))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(pa.array(document[first])),
-                pa.array(hashes[first]),
-                pa.array(np.diff(np.append(first, len(hashes))).astype(np.int32)),
-            ],
-            ["doc_id", "word", "times"],
-        )
-
-
-def _scorer(ranks_file: str, model: Attention, classes: np.ndarray, within: np.ndarray) -> Callable:
+class Frequent:
+    """The counts of frequent words by hash. Of words that share a place only one is held; others count as rare."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        self.held = np.zeros((1 << REMEMBERED, 2), np.int64)
+        self.held[self.places(words)] = np.stack([words, counts], axis=1)
+
+    @staticmethod
+    def places(words: np.ndarray) -> np.ndarray:
+        return (words.view(np.uint64) >> np.uint64(64 - REMEMBERED)).view(np.int64)
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        """How often each word occurs, or zero for a rare one."""
+        held, counts = self.held.take(self.places(words), axis=0).T
+        return np.where(held == words, counts, 0)
+
+
+def tokens(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and of each text's end, and the text that it is in."""
+    ends = np.full(len(words), END_WORD)
+    return np.concatenate([hashes.view(np.int64), ends]), np.concatenate([words.document_of_word(), np.arange(len(words))])
+
+
+def _rare_words(frequent: tuple[np.ndarray, np.ndarray]) -> Callable:
+    """How often each word that isn't frequent occurs in each text."""
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Frequent(*frequent)
+        for batch in (part for whole in batches for part in slices(whole)):
+            words = words_of(batch.column("text"), lower=True)
+            hashes, document = tokens(words, words.hashes())
+            left = np.flatnonzero(known.counts(hashes) == 0)
+            hashes, document = hashes[left], document[left]
+            order = np.lexsort((hashes, document))
+            document, hashes = document[order], hashes[order]
+            first = np.flatnonzero(np.append(True, (np.diff(hashes) != 0) | (np.diff(document) != 0))[: len(hashes)])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(document[first])),
+                    pa.array(hashes[first]),
+                    pa.array(np.diff(first, append=len(hashes)).astype(np.int32)),
+                ],
+                ["doc_id", "word", "times"],
+            )
+
+    return rare
+
+
+def _scorer(ranks_file: str, model: Attention, classes: np.ndarray, within: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> Callable:
+    """Each text's tokens, those of them that are frequent, the logarithms of their counts, and the chances of all classes."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = subwords(ranks_file)
+        own, known = subwords(ranks_file), Frequent(*frequent)
         for batch in (part for whole in batches for part in slices(whole, size=1 << 19)):
-            words, after, counted, text = windows([own.of(x) for x in batch.column("text").to_pylist()])
+            read = words_of(batch.column("text"), lower=True)
+            hashes = read.hashes()
+            every, document = tokens(read, hashes)
+            counts = known.counts(every)
+            sums = [np.bincount(document, x, len(batch)) for x in (None, counts > 0, np.log10(counts + 1))]
+            words, after, counted, text = windows(own.of(read, hashes))
             after = classes[after >> 32]
             total = np.zeros(len(batch))
             for at in (slice(k, k + SCORED_AT_ONCE) for k in range(0, len(words), SCORED_AT_ONCE)):
                 chance = model.log_chances(words[at], after[at]) - within[after[at]]
                 total += np.bincount(text[at], np.where(counted[at], chance, 0).sum(axis=1, dtype=np.float64), len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total / np.log(10))], ["doc_id", "classes"])
+            columns = [*(pa.array(x.astype(np.int64)) for x in sums[:2]), pa.array(sums[2]), pa.array(total / np.log(10))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "n_known", "found", "classes"])
 
     return score
 
@@ -336,17 +428,22 @@ def attention_scores(docs: DataFrame, learned: DataFrame, ranks_file: str) -> Da
     model = train(learned, ranks_file, classes, by_class + 0.1)
     within = np.log(by_class + np.bincount(classes, distinct, CLASSES) + 1).astype(np.float32)
 
-    by_words = (
-        docs.mapInArrow(_document_words, "doc_id long, word long, times int").join(counts.select("word", "c"), "word", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum("times").alias("n_tokens"),
-            F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("found"),
-        )
+    often = counts.filter(F.col("c") >= total * FREQUENT).select("word", "c").toArrow()
+    frequent = often.column("word").to_numpy(), often.column("c").to_numpy()
+    read = docs.mapInArrow(
+        _scorer(ranks_file, model, classes, within, frequent),
+        "doc_id long, n_tokens long, n_known long, found double, classes double",
+    )
+    # Rare words that were never learned add nothing to what is found.
+    rare = docs.mapInArrow(_rare_words(frequent), "doc_id long, word long, times int").join(counts.select("word", "c"), "word")
+    by_words = rare.groupBy("doc_id").agg(
+        F.lit(0).cast("long").alias("n_tokens"),
+        F.sum("times").alias("n_known"),
+        F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("found"),
+        F.lit(0.0).alias("classes"),
     )
-    by_attention = docs.mapInArrow(_scorer(ranks_file, model, classes, within), "doc_id long, classes double")
-    return by_words.join(by_attention.groupBy("doc_id").agg(F.sum("classes").alias("classes")), "doc_id").select(
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "found", "classes")]
+    return read.unionByName(by_words).filter("doc_id is not null").groupBy("doc_id").agg(*sums).select(
         "doc_id",
         "n_tokens",
         "n_known",
