@@ -32,8 +32,10 @@ WIDE = re.compile(r" (?!\S)")
 BORDER = re.compile(r"(?<=\S)(?=\s)")
 #: How byte-level tokens write a space, and how many new pieces are encoded in one go.
 SPACE, TOGETHER = "Ġ", 2000
-#: Pieces of text whose ids one Python worker remembers.
-REMEMBERED = 700_000
+#: Pieces of text whose ids one Python worker remembers, and how often a piece must be met for that.
+REMEMBERED, OFTEN = 300_000, 3
+#: Places where a worker counts how often it has met a piece; some pieces share one.
+PLACES = 1 << 22
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -79,7 +81,11 @@ def curve_place(texts: pa.Array) -> pa.Array:
 
 
 class TokenIds:
-    """Ids of texts as unsigned little-endian 32-bit numbers; ids of pieces seen before are looked up."""
+    """Ids of texts as unsigned little-endian 32-bit numbers; ids of pieces that are met often are looked up.
+
+    Most of the different pieces in a corpus are rare. They would fill the memory for nothing, so their ids are
+    forgotten after each call and only their meetings are counted.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -88,6 +94,7 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
+        self.met = np.zeros(PLACES, np.uint8)
         self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.begins[number] = token.startswith(SPACE)
@@ -95,8 +102,8 @@ class TokenIds:
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces; those without white space are encoded many at a time.
+    def _learn(self, pieces: set[str]) -> set[str]:
+        """Find the ids of pieces and return what was learned; those without white space are encoded many at a time.
 
         In a row of such pieces, each begins at the only token of it that begins with a space. White space
         after a visible character begins a new token too, so the other pieces are put together from parts.
@@ -114,16 +121,30 @@ class TokenIds:
             self.known.update(zip(row, (data[i:j] for i, j in zip(ends, ends[1:])), strict=True))
         for piece, (head, *rest) in spaced.items():
             self.known[piece] = self.known[head] + b"".join(map(self.tails.__getitem__, rest))
+        return pieces.union(spaced)
+
+    def _forget_rare(self, pieces: set[str]) -> None:
+        """Count a meeting of each of these new pieces, and drop those that weren't met often."""
+        new = list(pieces)
+        places = np.fromiter(map(hash, new), np.int64, len(new)) & (PLACES - 1)
+        met = np.minimum(self.met[places] + 1, OFTEN)
+        self.met[places] = met
+        for k in np.flatnonzero(met < OFTEN).tolist():
+            del self.known[new[k]]
 
     def of(self, texts: list[str]) -> list[bytes]:
         pieces = [CUT.split(text) if WIDE.search(text) else text.split(" ") for text in texts]
         heads = self._encoded([x[0] for x in pieces])
         if len(self.known) + len(self.tails) > REMEMBERED:
             self.known, self.tails = {}, {}
+            # Frequent pieces come back when next met; rare ones start again, or they would add up to often in the end.
+            self.met = np.where(self.met < OFTEN, 0, OFTEN - 1).astype(np.uint8)
         rest = [x[1:] for x in pieces]
-        self._learn(set().union(*rest).difference(self.known))
+        new = self._learn(set().union(*rest).difference(self.known))
         find = self.known.__getitem__
-        return [head.tobytes() + b"".join(map(find, x)) for head, x in zip(heads, rest, strict=True)]
+        found = [head.tobytes() + b"".join(map(find, x)) for head, x in zip(heads, rest, strict=True)]
+        self._forget_rare(new)
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chairside.llm.packing import hilbert_keys, pack_documents, token_ids
+from chairside.llm.packing import TokenIds, hilbert_keys, pack_documents, token_ids
 from chairside.llm.pieces import encode_documents, transducer
 
 TEXT = st.text(st.sampled_from("ab the's12 \n\t▁ 　é漢."), max_size=40)
@@ -74,3 +74,11 @@ def test_remembered_pieces_give_the_tokenizers_own_ids():
     for _ in range(2):
         found = own.of(texts)
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == [own.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+
+
+def test_only_pieces_that_are_met_often_stay_in_memory():
+    own = TokenIds(_file("byte_bpe_50k.json"))
+    for k in range(5):
+        text = "it is often said " + " ".join(f"rare{k}x{n} line{k}x{n}\nbreak" for n in range(2000))
+        assert np.frombuffer(own.of([text])[0], "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"is", "often", "said"} <= own.known.keys() and len(own.known) < 200
