@@ -24,20 +24,51 @@ from chairside.llm.shared import saved
 from chairside.llm.words import slices, words_of
 
 DIMENSIONS, DEPTH = 4, 15
-#: A space before a visible character always begins a new token, so the text can be cut there.
-CUT = re.compile(r" (?=\S)")
-#: A space that does not begin a token.
-WIDE = re.compile(r" (?!\S)")
-#: Where white space follows a visible character.
-BORDER = re.compile(r"(?<=\S)(?=\s)")
-#: How byte-level tokens write a space, and how many new pieces are encoded in one go.
-SPACE, TOGETHER = "Ġ", 2000
+#: Pieces of text that keep their ids when they are encoded in one row with line feeds between them.
+ALONE = re.compile(r" ?\S(?:[^\n]*\S)?")
+#: How many new pieces are encoded in one go; far longer rows take more time.
+TOGETHER = 100
 #: Pieces of text whose ids one Python worker remembers, and how often a piece must be met for that.
 REMEMBERED, OFTEN = 300_000, 3
 #: Places where a worker counts how often it has met a piece; some pieces share one.
 PLACES = 1 << 22
 
 
+def _borders() -> np.ndarray:
+    """For each two neighbouring bytes, whether a new token always begins between them.
+
+    Byte-level tokens hold letters, digits, signs or white space; only one space may stand before the others,
+    and an apostrophe may take letters along. Bytes outside ASCII and rare control characters tell too little.
+    """
+    letter, digit, sign, white = np.zeros((4, 256), bool)
+    sign[33:127] = True
+    digit[48:58] = True
+    letter[65:91] = letter[97:123] = True
+    sign &= ~letter & ~digit
+    white[[9, 10, 13, 32]] = True
+    other = sign.copy()
+    other[ord("'")] = False
+    return (
+        np.outer(letter, digit | sign | white)
+        | np.outer(digit, letter | sign | white)
+        | np.outer(sign, white)
+        | np.outer(other, letter | digit)
+    ).ravel()
+
+
+def _shown() -> np.ndarray:
+    """For each two neighbouring bytes, whether a visible character surely begins with them."""
+    shown = np.zeros((256, 256), bool)
+    shown[33:127] = shown[0xC2:] = True
+    for white in (0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380):
+        shown[white >> 8, white & 255] = False
+    return shown.ravel()
+
+
+BORDERS, SHOWN = _borders(), _shown()
+VISIBLE = np.array([32 < x < 127 for x in range(256)])
+
+
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     """The place along the Hilbert curve of each row of whole coordinates below ``2 ** bits``.
 
@@ -81,10 +112,11 @@ def curve_place(texts: pa.Array) -> pa.Array:
 
 
 class TokenIds:
-    """Ids of texts as unsigned little-endian 32-bit numbers; ids of pieces that are met often are looked up.
+    """Ids of texts as unsigned little-endian 32-bit numbers, found once for each different piece of some texts.
 
-    Most of the different pieces in a corpus are rare. They would fill the memory for nothing, so their ids are
-    forgotten after each call and only their meetings are counted.
+    Texts are cut into pieces whose ids don't depend on what stands around them. Most of the different pieces in
+    a corpus are rare. They would fill the memory for nothing, so only their meetings are counted, and the ids of
+    pieces that are met often are looked up.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -92,59 +124,85 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # pieces that begin with a space, by what follows it
+        self.others: dict[str, bytes] = {}
         self.met = np.zeros(PLACES, np.uint8)
-        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, number in self.tokenizer.get_vocab().items():
-            self.begins[number] = token.startswith(SPACE)
-
-    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.added = [re.compile(re.escape(x.content.encode())) for x in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _pieces(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts in one row, and where those of each text begin and end there."""
+        column = pa.array(texts, pa.large_string())
+        _, offsets, buffer = column.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+        data = np.frombuffer(buffer or b"", np.uint8)[: offsets[-1]]
+        cut = np.zeros(len(data) + 1, bool)
+        pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
+        # A space before a visible character always begins a new token, but not if that belongs to the next text.
+        spaces = np.flatnonzero(data[:-2] == 32)
+        cut[spaces[SHOWN[pairs[spaces + 1]]]] = True
+        cut[offsets[1:] - 1] = False
+        cut[1:-1] |= BORDERS[pairs]
+        # A line feed between visible characters is a token of its own.
+        feeds = np.flatnonzero(data[1:-1] == 10) + 1
+        cut[feeds[VISIBLE[data[feeds - 1]] & VISIBLE[data[feeds + 1]]] + 1] = True
+        for added in self.added:
+            for found in added.finditer(data):
+                cut[found.start() + 1 : found.end()] = False
+        cut[offsets] = True
+        places = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(places) - 1, [None, pa.py_buffer(places), buffer])
+        return pieces, np.searchsorted(places, offsets)
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces; most are encoded many at a time, which is faster."""
+        ids = dict.fromkeys(pieces, b"")
+        row = [x for x in pieces if ALONE.fullmatch(x)]
+        for k in range(0, len(row), TOGETHER):
+            part = row[k : k + TOGETHER]
+            together = self._tokens(["\n".join(part) + "\n"])[0]
+            ends = np.flatnonzero(together == self.line_feed) * 4
+            data, ends = together.tobytes(), ends.tolist()
+            ids.update(zip(part, (data[i:j] for i, j in zip([0, *(x + 4 for x in ends)], ends)), strict=True))
+        rest = [x for x in pieces if not ids[x]]
+        ids.update(zip(rest, (x.tobytes() for x in self._tokens(rest)), strict=True))
+        return list(ids.values())
+
+    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> set[str]:
-        """Find the ids of pieces and return what was learned; those without white space are encoded many at a time.
-
-        In a row of such pieces, each begins at the only token of it that begins with a space. White space
-        after a visible character begins a new token too, so the other pieces are put together from parts.
-        """
-        spaced = {x: BORDER.split(x) for x in pieces if len(x.split()) != 1 or x[-1].isspace()}
-        tails = list({tail for x in spaced.values() for tail in x[1:]}.difference(self.tails))
-        self.tails.update(zip(tails, (x.tobytes() for x in self._encoded(tails)), strict=True))
-        pieces = pieces.difference(spaced).union(x[0] for x in spaced.values()).difference(self.known)
-        plain = list(pieces)
-        for k in range(0, len(plain), TOGETHER):
-            row = plain[k : k + TOGETHER]
-            ids = self._encoded([" " + " ".join(row)])[0]
-            ends = np.append(np.flatnonzero(self.begins[ids]), len(ids)) * 4
-            data, ends = ids.tobytes(), ends.tolist()
-            self.known.update(zip(row, (data[i:j] for i, j in zip(ends, ends[1:])), strict=True))
-        for piece, (head, *rest) in spaced.items():
-            self.known[piece] = self.known[head] + b"".join(map(self.tails.__getitem__, rest))
-        return pieces.union(spaced)
-
-    def _forget_rare(self, pieces: set[str]) -> None:
-        """Count a meeting of each of these new pieces, and drop those that weren't met often."""
-        new = list(pieces)
-        places = np.fromiter(map(hash, new), np.int64, len(new)) & (PLACES - 1)
+    def _remember(self, pieces: list[str], ids: list[bytes]) -> None:
+        """Count a meeting of each of these new pieces, and keep the ids of those that were met often."""
+        if len(self.known) + len(self.others) > REMEMBERED:
+            self.known, self.others = {}, {}
+            # Frequent pieces come back when next met; rare ones start again, or they would add up to often in the end.
+            self.met = np.where(self.met < OFTEN, 0, OFTEN - 1).astype(np.uint8)
+        places = np.fromiter(map(hash, pieces), np.int64, len(pieces)) & (PLACES - 1)
         met = np.minimum(self.met[places] + 1, OFTEN)
         self.met[places] = met
-        for k in np.flatnonzero(met < OFTEN).tolist():
-            del self.known[new[k]]
+        for k in np.flatnonzero(met == OFTEN).tolist():
+            if pieces[k][0] == " ":
+                self.known[pieces[k][1:]] = ids[k]
+            else:
+                self.others[pieces[k]] = ids[k]
 
     def of(self, texts: list[str]) -> list[bytes]:
-        pieces = [CUT.split(text) if WIDE.search(text) else text.split(" ") for text in texts]
-        heads = self._encoded([x[0] for x in pieces])
-        if len(self.known) + len(self.tails) > REMEMBERED:
-            self.known, self.tails = {}, {}
-            # Frequent pieces come back when next met; rare ones start again, or they would add up to often in the end.
-            self.met = np.where(self.met < OFTEN, 0, OFTEN - 1).astype(np.uint8)
-        rest = [x[1:] for x in pieces]
-        new = self._learn(set().union(*rest).difference(self.known))
-        find = self.known.__getitem__
-        found = [head.tobytes() + b"".join(map(find, x)) for head, x in zip(heads, rest, strict=True)]
-        self._forget_rare(new)
-        return found
+        pieces, first = self._pieces(texts)
+        coded = pieces.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        known, others = self.known, self.others
+        ids = [known.get(x[1:]) if x[0] == " " else others.get(x) for x in different]
+        missing = [k for k, x in enumerate(ids) if x is None]
+        new = [different[k] for k in missing]
+        found = self._encoded(new)
+        for k, x in zip(missing, found, strict=True):
+            ids[k] = x
+        self._remember(new, found)
+        laid = pa.array(ids, pa.large_binary()).take(coded.indices)
+        _, offsets, data = laid.buffers()
+        ends = np.frombuffer(offsets, np.int64)[first].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[i:j]) for i, j in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -168,7 +226,7 @@ def _packer(tokenizer_file: str, length: int, end_id: int) -> Callable:
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-        for part in (x for whole in batches for x in slices(whole, size=1 << 20)):
+        for part in (x for whole in batches for x in slices(whole)):
             texts = [x or "" for x in part.column("text").to_pylist()]
             for doc_id, found in zip(part.column("doc_id").to_pylist(), ids.of(texts), strict=True):
                 found += end

@@ -82,3 +82,22 @@ def test_only_pieces_that_are_met_often_stay_in_memory():
         text = "it is often said " + " ".join(f"rare{k}x{n} line{k}x{n}\nbreak" for n in range(2000))
         assert np.frombuffer(own.of([text])[0], "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
     assert {"is", "often", "said"} <= own.known.keys() and len(own.known) < 200
+
+
+def test_a_word_is_looked_up_apart_from_the_signs_around_it():
+    own = TokenIds(_file("byte_bpe_50k.json"))
+    for _ in range(3):
+        own.of(["it was said, he said. (They said) said: said\nsaid; said!", "а мир, за мир"])
+    assert {"said", "мир"} <= own.known.keys()
+    assert not {x for x in own.known if "said" in x} - {"said"}
+
+
+#: Made-up bits of text on which cuts could go wrong: odd white space, several scripts, apostrophes and a special token.
+BITS = [*"abT's12 \n\t\r\x0b\x1c\x00.,-\x85\xa0\u2003\u3000\u200b漢—²", "  ", "\n\n", " the", "'re", " мир", "e\u0301", "<|endoftext|>", "<|", "text|>"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(BITS), max_size=12).map("".join), max_size=6))
+def test_texts_looked_up_together_get_the_tokenizers_own_ids(texts):
+    own = token_ids(_file("byte_bpe_50k.json"))
+    assert [np.frombuffer(x, "<u4").tolist() for x in own.of(texts)] == [own.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
